@@ -79,7 +79,7 @@ def with_previous(
     last = (
         df.withColumn(b, bucket)
         .groupBy(*group, b)
-        .agg(F.max(F.struct(*order, *values)).alias("_last"))
+        .agg(F.max(F.struct(*dict.fromkeys([*order, *values]))).alias("_last"))
     )
     wb = Window.partitionBy(*group).orderBy(b)
     carry = last.select(*group, b, F.lag("_last").over(wb).alias("_carry"))

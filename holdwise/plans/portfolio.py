@@ -23,7 +23,7 @@ EXPORT = ["export_id"]
 POOLED: list[str] = []
 
 # Accounts used by the scoped examples when none are given.
-EXAMPLE_SCOPE = ("*1001", "1002", "*****1004")
+EXAMPLE_SCOPE = ("*9893", "0118", "*****2137")
 
 
 # --- allocation ------------------------------------------------------------
