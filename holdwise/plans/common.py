@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.operators.history import first_deliveries, latest_exports
 from holdwise.operators.lines import flag_cash, holding_lines
-from holdwise.sources.tables import read_cash_list, read_exports, read_positions
+from holdwise.operators.dimensions import BROADCAST_ROW_LIMIT
+from holdwise.sources.tables import read_cash_list, read_exports, read_nicknames, read_positions
 
 
 def lines_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +34,15 @@ def latest_lines_of(spark: SparkSession, folder: str, lines: DataFrame) -> DataF
     """``lines`` of each household's latest export, with ``household_id`` added."""
     latest = latest_of(spark, folder).select("household_id", "export_id")
     return lines.join(latest, "export_id")
+
+
+def labelled_accounts(spark: SparkSession, folder: str) -> list[str]:
+    """The raw account ids that have a nickname, as a scope list.
+
+    The nicknames table is a small dimension; more rows than a broadcast may
+    hold is refused rather than brought to the driver.
+    """
+    rows = read_nicknames(spark, folder).select("account").distinct().limit(BROADCAST_ROW_LIMIT + 1).collect()
+    if len(rows) > BROADCAST_ROW_LIMIT:
+        raise ValueError(f"more than {BROADCAST_ROW_LIMIT} nicknames; pass the scope explicitly")
+    return sorted(r["account"] for r in rows if r["account"] is not None)

@@ -16,14 +16,12 @@ from holdwise.operators import accounts as acc
 from holdwise.operators import allocation as alloc
 from holdwise.operators import cash
 from holdwise.operators import lines as ln
-from holdwise.plans.common import flagged_lines_of, lines_of
+from holdwise.plans.common import flagged_lines_of, labelled_accounts, lines_of
 from holdwise.sources.tables import read_cash_list, read_nicknames, read_positions
 
 EXPORT = ["export_id"]
 POOLED: list[str] = []
 
-# Accounts used by the scoped examples when none are given.
-EXAMPLE_SCOPE = ("*9893", "0118", "*****2137")
 
 
 # --- allocation ------------------------------------------------------------
@@ -100,7 +98,7 @@ def allocation_by_account(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_bond_split_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Category dollars and shares of each account's non-cash lines per export."""
-    flagged = _account_lines(flagged_lines_of(spark, folder))
+    flagged = _account_lines(flagged_lines_of(spark, folder)).where(~F.col("is_cash"))
     return alloc.category_allocation(flagged, ["export_id", "account_key"])
 
 
@@ -187,9 +185,14 @@ def holding_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scoped_lines(
-    spark: SparkSession, folder: str, accounts: Sequence[str] = EXAMPLE_SCOPE
+    spark: SparkSession, folder: str, accounts: Sequence[str] | None = None
 ) -> DataFrame:
-    """Holding lines of the requested accounts (matched after unmasking)."""
+    """Holding lines of the requested accounts (matched after unmasking).
+
+    Without ``accounts``, the accounts that have a configured nickname are
+    requested: the accounts a household has chosen to label.
+    """
+    accounts = list(accounts) if accounts else labelled_accounts(spark, folder)
     return ln.scoped_lines(lines_of(spark, folder), accounts).select(
         "export_id", "row_ord", "symbol", "account"
     )

@@ -21,15 +21,25 @@ SESSION_SETTINGS = {
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "holdwise"
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "holdwise",
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
-    """A session for local runs and tests, with the web UI off."""
+    """A session for local runs and tests, with the web UI off.
+
+    ``checkpoint_dir`` becomes ``spark.checkpoint.dir`` (a static setting,
+    fixed when the session starts).
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -60,7 +70,6 @@ def shared_root(spark: SparkSession) -> str:
             f"({master}); set it to a path every executor can reach"
         )
     root = tempfile.mkdtemp(prefix="holdwise-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     log.warning("spark.checkpoint.dir was unset; using local folder %s", root)
     return root
