@@ -145,7 +145,10 @@ def export_redeliveries(exports: DataFrame) -> DataFrame:
 
 def empty_exports(exports: DataFrame, positions: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Delivered exports with nothing to analyse: ``no_lines`` or ``no_holdings``."""
-    delivered = exports.groupBy("export_id").agg(F.min("layout").alias("layout"))
+    # An id delivered twice is judged by the layout of its first delivery.
+    delivered = exports.groupBy("export_id").agg(
+        F.min(F.struct("received_at", "layout"))["layout"].alias("layout")
+    )
     table_stats = positions.groupBy("export_id").agg(
         F.count_if(F.col("symbol").isNotNull()).alias("holding_rows")
     )

@@ -295,7 +295,8 @@ EXPORT_REDELIVERIES_SQL = """SELECT export_id, count(*) AS deliveries,
        count(DISTINCT (household_id, file_name, layout, exported_at, received_at)) = 1 AS identical
 FROM exports GROUP BY export_id HAVING count(*) > 1"""
 
-EMPTY_EXPORTS_SQL = """WITH e AS (SELECT DISTINCT export_id, layout FROM exports),
+EMPTY_EXPORTS_SQL = """WITH e AS (SELECT export_id, arg_min(layout, (received_at, layout)) AS layout
+           FROM exports GROUP BY export_id),
 p AS (SELECT export_id, count(*) FILTER (WHERE symbol IS NOT NULL) AS holding FROM positions GROUP BY export_id),
 s AS (SELECT DISTINCT export_id FROM sheet_rows WHERE row_ord >= 2)
 SELECT e.export_id, e.layout,
