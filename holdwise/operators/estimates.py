@@ -63,14 +63,25 @@ def frequent_values(lines: DataFrame, column: str, min_share: float = 0.01) -> D
     )
 
 
-def sampled_allocation(lines: DataFrame, fraction: float = 0.3, seed: int = 17) -> DataFrame:
+# Lines a sampled estimate aims to read: enough for class shares within a
+# fraction of a point even with heavy-tailed amounts. Smaller tables are
+# read whole.
+SAMPLE_LINES = 200_000
+
+
+def sampled_allocation(lines: DataFrame, sample_lines: int = SAMPLE_LINES, seed: int = 17) -> DataFrame:
     """Pooled class dollars and shares estimated from a Bernoulli sample of lines.
 
-    A line is in the sample when a hash of its id and the seed falls below
-    ``fraction``, so the sample is the same on every rerun and on recomputed
-    partitions. Sampled sums are scaled by ``1 / fraction`` (Horvitz-Thompson);
-    shares are ratios of the sampled sums.
+    The sampling fraction is ``sample_lines / n`` (at most 1), with ``n``
+    the number of lines as a scalar subquery, so the sample size stays
+    fixed however large the table grows. A line is in the sample when a hash
+    of its id and the seed falls below the fraction, so the sample is the
+    same on every rerun and on recomputed partitions. Sampled sums are scaled
+    by ``1 / fraction`` (Horvitz-Thompson); shares are ratios of the sampled
+    sums.
     """
+    n = lines.select(F.count(F.lit(1)).alias("n"))
+    fraction = F.least(F.lit(1.0), F.lit(float(sample_lines)) / F.greatest(n.scalar(), F.lit(1)))
     u = (F.abs(F.xxhash64("export_id", "row_ord", F.lit(seed))) % 1_000_000) / 1_000_000.0
     sample = lines.where(u < fraction)
     sums = sample.agg(
@@ -90,4 +101,3 @@ def sampled_allocation(lines: DataFrame, fraction: float = 0.3, seed: int = 17)
         for i, label, col in class_items()
     ]
     return scaled.select(F.inline(F.array(*structs)))
-
