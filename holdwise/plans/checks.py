@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from holdwise.operators import estimates as est
 from holdwise.operators import quality as qc
 from holdwise.plans.common import lines_of
+from holdwise.session import fresh_dir
 from holdwise.sources.tables import read_cash_list, read_exports, read_positions, read_sheet_rows
 
 
-def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Positions delivered more than once at one sheet position."""
+def repeated_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
+    """Positions delivered more than once at one sheet position.
+
+    The rows found at repeated positions are first written to a quarantine
+    side table (a fresh folder unless ``quarantine_path`` is given).
+    """
+    quarantine_repeats(spark, folder, quarantine_path or f"{fresh_dir(spark, 'repeat_quarantine')}/rows")
     return qc.repeated_lines(read_positions(spark, folder))
 
 
 def quarantine_repeats(spark: SparkSession, folder: str, out_path: str) -> str:
-    """Write the distinct rows at repeated positions, with delivery counts, to ``out_path``."""
-    qc.repeat_quarantine(read_positions(spark, folder)).write.mode("overwrite").parquet(out_path)
+    """Write the distinct rows at repeated positions, with delivery counts, to a new ``out_path``."""
+    qc.repeat_quarantine(read_positions(spark, folder)).write.mode("errorifexists").parquet(out_path)
     return out_path
 
 
