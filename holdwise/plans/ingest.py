@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,21 @@ def ingest_sheets(
     replaces their lines rather than adding copies. Rejected sheets, with
     the reason, go to ``out_dir/rejected`` the same way.
     """
-    headers = sheets.sheet_headers(sheet_rows)
-    arrival = first_deliveries(exports).select(
-        "export_id", F.to_date("received_at").alias("received_date")
+    # One small row per sheet and per delivered export, used by both writes.
+    headers = sheets.sheet_headers(sheet_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    arrival = (
+        first_deliveries(exports)
+        .select("export_id", F.to_date("received_at").alias("received_date"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    lines = sheets.sheet_lines(sheet_rows, headers).join(arrival, "export_id", "left")
-    write_replacing_partitions(lines, f"{out_dir}/lines", ["received_date"])
-    rejected = sheets.rejected_sheets(headers).join(arrival, "export_id", "left")
-    write_replacing_partitions(rejected, f"{out_dir}/rejected", ["received_date"])
+    try:
+        lines = sheets.sheet_lines(sheet_rows, headers).join(arrival, "export_id", "left")
+        write_replacing_partitions(lines, f"{out_dir}/lines", ["received_date"])
+        rejected = sheets.rejected_sheets(headers).join(arrival, "export_id", "left")
+        write_replacing_partitions(rejected, f"{out_dir}/rejected", ["received_date"])
+    finally:
+        headers.unpersist()
+        arrival.unpersist()
     return spark.read.parquet(f"{out_dir}/lines").drop("received_date")
 
 

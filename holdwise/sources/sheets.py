@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdwise.functions import strip_space
+from holdwise.operators.dimensions import checked_broadcast
 from holdwise.schema import IDENTITY_HEADERS, NULL_TOKENS, SHEET_AMOUNT
 
 # A plain decimal number: sign, digits, an optional fraction, an optional
@@ -45,10 +46,26 @@ def sheet_headers(sheet_rows: DataFrame) -> DataFrame:
     and ``bad_name`` (a null, blank or repeated name). ``classes`` lists the
     other names in header order, skipping null and blank ones.
     """
-    per_sheet = sheet_rows.groupBy("export_id").agg(
-        F.first(F.when(F.col("row_ord") == 1, F.col("cells")), ignorenulls=True).alias("header"),
-        F.count_if(F.col("row_ord") >= 2).cast("bigint").alias("data_rows"),
+    # Only row 1 carries cell arrays into the header; the row counts read
+    # the ids alone, so no data row's cells are shuffled.
+    counts = sheet_rows.groupBy("export_id").agg(
+        F.count_if(F.col("row_ord") >= 2).cast("bigint").alias("data_rows")
     )
+    per_sheet = counts.join(header_rows(sheet_rows), "export_id", "left")
+    return _with_status(per_sheet)
+
+
+def header_rows(sheet_rows: DataFrame) -> DataFrame:
+    """``export_id, header``: the raw cells of each sheet's row 1."""
+    return (
+        sheet_rows.where(F.col("row_ord") == 1)
+        .select("export_id", F.col("cells").alias("header"))
+        .dropDuplicates(["export_id"])
+    )
+
+
+def _with_status(per_sheet: DataFrame) -> DataFrame:
+    """Add ``names``, ``status`` and ``classes`` to rows of ``export_id, header[, data_rows]``."""
     names = F.transform(F.col("header"), lambda x: strip_space(x))
     has_identity = None
     for name in IDENTITY_HEADERS:
@@ -71,8 +88,9 @@ def sheet_headers(sheet_rows: DataFrame) -> DataFrame:
         ),
         F.array().cast("array<string>"),
     )
+    extra = ["data_rows"] if "data_rows" in per_sheet.columns else []
     return per_sheet.withColumn("names", names).select(
-        "export_id", status.alias("status"), classes.alias("classes"), "data_rows", "names"
+        "export_id", status.alias("status"), classes.alias("classes"), *extra, "names"
     )
 
 
@@ -102,7 +120,8 @@ def sheet_lines(sheet_rows: DataFrame, headers: DataFrame | None = None) -> Data
     rows with a null symbol are dropped, disclaimer rows are kept. Missing
     trailing cells read as null. Identity cells are kept as read, untrimmed.
     """
-    headers = headers if headers is not None else sheet_headers(sheet_rows)
+    if headers is None:
+        headers = _with_status(header_rows(sheet_rows))
     usable = headers.where(F.col("status") == "ok").select(
         "export_id",
         F.array_position("names", "Symbol").cast("int").alias("sym_i"),
@@ -111,7 +130,9 @@ def sheet_lines(sheet_rows: DataFrame, headers: DataFrame | None = None) -> Data
         _class_columns(F.col("names")).alias("class_columns"),
     )
     data = sheet_rows.where(F.col("row_ord") >= 2)
-    joined = data.join(usable, "export_id")
+    # One row per usable sheet: broadcast when proven small, otherwise a
+    # shuffle join on the export id (a sheet's rows are bounded).
+    joined = data.join(checked_broadcast(usable), "export_id")
 
     def cell(i: Column) -> Column:
         return _null_token(F.try_element_at(F.col("cells"), i))
