@@ -73,15 +73,15 @@ def sampled_allocation(lines: DataFrame, sample_lines: int = SAMPLE_LINES, seed:
     """Pooled class dollars and shares estimated from a Bernoulli sample of lines.
 
     The sampling fraction is ``sample_lines / n`` (at most 1), with ``n``
-    the number of lines as a scalar subquery, so the sample size stays
-    fixed however large the table grows. A line is in the sample when a hash
+    the number of lines counted first (a single number on the driver), so
+    the sample size stays fixed however large the table grows. A line is in the sample when a hash
     of its id and the seed falls below the fraction, so the sample is the
     same on every rerun and on recomputed partitions. Sampled sums are scaled
     by ``1 / fraction`` (Horvitz-Thompson); shares are ratios of the sampled
     sums.
     """
-    n = lines.select(F.count(F.lit(1)).alias("n"))
-    fraction = F.least(F.lit(1.0), F.lit(float(sample_lines)) / F.greatest(n.scalar(), F.lit(1)))
+    n = lines.count()
+    fraction = F.lit(min(1.0, sample_lines / max(n, 1)))
     u = (F.abs(F.xxhash64("export_id", "row_ord", F.lit(seed))) % 1_000_000) / 1_000_000.0
     sample = lines.where(u < fraction)
     sums = sample.agg(
