@@ -383,6 +383,16 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY dollars DESC, household_id, CAST(a
              AS rank, household_id, account, CAST(dollars AS DECIMAL(38,2)) AS dollars FROM g)
 SELECT * FROM r WHERE rank <= 100"""
 
+ACCOUNT_VALUE_HISTORY_SQL = f"""WITH {_LINES}, {_DELIVERIES},
+per AS (SELECT export_id, {_KEY} AS account_key, sum({_TOTAL}) AS dollars FROM lines
+        WHERE account IS NOT NULL GROUP BY ALL),
+h AS (SELECT d.household_id, p.account_key, p.export_id, d.exported_at, p.dollars
+      FROM per p JOIN deliveries d USING (export_id))
+SELECT household_id, account_key, export_id, exported_at, CAST(dollars AS DECIMAL(38,2)) AS dollars,
+  CAST(lag(dollars) OVER w AS DECIMAL(38,2)) AS previous_dollars,
+  CAST(dollars - lag(dollars) OVER w AS DECIMAL(38,2)) AS change
+FROM h WINDOW w AS (PARTITION BY household_id, account_key ORDER BY exported_at, export_id)"""
+
 EXPORT_STREAM_INGEST_SQL = f"""WITH {_DELIVERIES},
 lines AS (SELECT DISTINCT * FROM positions)
 SELECT l.export_id, l.row_ord, d.household_id, d.exported_at, d.received_at, l.symbol, l.description,
@@ -444,6 +454,7 @@ def oracle_queries() -> dict[str, str]:
         "empty_exports": EMPTY_EXPORTS_SQL,
         "orphan_lines": ORPHAN_LINES_SQL,
         "sheet_header_check": SHEET_HEADER_CHECK_SQL,
+        "account_value_history": ACCOUNT_VALUE_HISTORY_SQL,
         "export_stream_ingest": EXPORT_STREAM_INGEST_SQL,
         "latest_snapshot_upsert": LATEST_SNAPSHOT_UPSERT_SQL,
         "latest_household_allocation": LATEST_HOUSEHOLD_ALLOCATION_SQL,

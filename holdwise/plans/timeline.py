@@ -136,3 +136,36 @@ def linked_account_groups(spark: SparkSession, folder: str) -> DataFrame:
         "household_id", "export_id", account_key("account").alias("account_key")
     )
     return acc.linked_account_groups(members)
+
+
+def account_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's value export by export within its household, with the change.
+
+    Accounts are unmasked keys. An account's previous value is from the
+    household's latest earlier export in which the account has holding lines
+    (by ``exported_at``, ties by export id). Per-account sums are one row per
+    export and account before the history is built, and the previous row is
+    found per (household, account, day) with a carry table, so a household
+    with a large share of the exports is never gathered into one task.
+    """
+    lines = lines_of(spark, folder).where(F.col("account").isNotNull())
+    per_account = lines.groupBy("export_id", account_key("account").alias("account_key")).agg(
+        sum0(line_total()).alias("dollars")
+    )
+    owners = deliveries_of(spark, folder).select("export_id", "household_id", "exported_at")
+    history = hist.with_previous(
+        per_account.join(owners, "export_id"),
+        ["household_id", "account_key"],
+        ["exported_at", "export_id"],
+        ["dollars"],
+        F.to_date("exported_at"),
+    )
+    return history.select(
+        "household_id",
+        "account_key",
+        "export_id",
+        "exported_at",
+        "dollars",
+        "previous_dollars",
+        (F.col("dollars") - F.col("previous_dollars")).cast("decimal(38,2)").alias("change"),
+    )

@@ -315,3 +315,11 @@ def test_household_clusters_assign_nearest_centre(spark, small):
         own = [getattr(r, f"p{i}") for i in range(1, 9)]
         dists = {c: sum((a - b) ** 2 for a, b in zip(own, v)) for c, v in centres.items()}
         assert dists[r.cluster] <= min(dists.values()) + 1e-9
+
+
+def test_household_report_is_the_report_of_latest_exports(spark, small):
+    household = reporting.household_report_run(spark, small)
+    latest = streaming.latest_snapshot_upsert(spark, small).select("household_id", "export_id")
+    full = reporting.allocation_report_run(spark, small).join(latest, "export_id")
+    columns = household.columns
+    assert rows_of(household.collect()) == rows_of(full.select(*columns).collect())
