@@ -10,13 +10,17 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-# Settings every job here relies on: UTC timestamps and adaptive execution
-# (coalescing small shuffle partitions, splitting skewed ones at joins).
+# Settings every job here relies on: UTC timestamps, adaptive execution
+# (coalescing small shuffle partitions, splitting skewed ones at joins), and
+# a streaming state store that keeps state on local disk instead of the JVM
+# heap, so de-duplication state can grow beyond executor memory.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
