@@ -137,7 +137,12 @@ def allocation(
     lines: DataFrame, keys: Sequence[str] = ("export_id",), total_row: bool = False
 ) -> DataFrame:
     """Dollars and share of every class, cash included."""
-    return class_rows(class_sums(lines, keys), keys, share=True, total_row=total_row)
+    return allocation_rows(class_sums(lines, keys), keys, total_row)
+
+
+def allocation_rows(wide: DataFrame, keys: Sequence[str], total_row: bool = False) -> DataFrame:
+    """Dollars and share of every class from wide per-portfolio class sums."""
+    return class_rows(wide, keys, share=True, total_row=total_row)
 
 
 def allocation_ex_cash(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.operators.history import first_deliveries, latest_exports
 from holdwise.operators.lines import flag_cash, holding_lines
-from holdwise.operators.dimensions import BROADCAST_ROW_LIMIT
+from holdwise.operators.dimensions import BROADCAST_ROW_LIMIT, checked_broadcast
 from holdwise.sources.tables import read_cash_list, read_exports, read_nicknames, read_positions
 
 
@@ -32,7 +32,9 @@ def latest_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_lines_of(spark: SparkSession, folder: str, lines: DataFrame) -> DataFrame:
     """``lines`` of each household's latest export, with ``household_id`` added."""
-    latest = latest_of(spark, folder).select("household_id", "export_id")
+    # One row per household: broadcast when proven small, so a very large
+    # latest export is never gathered by a shuffle join on its id.
+    latest = checked_broadcast(latest_of(spark, folder).select("household_id", "export_id"))
     return lines.join(latest, "export_id")
 
 

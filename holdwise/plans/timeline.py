@@ -10,7 +10,7 @@ from holdwise.operators import accounts as acc
 from holdwise.operators import allocation as alloc
 from holdwise.operators import history as hist
 from holdwise.operators.estimates import approx_distinct
-from holdwise.plans.common import deliveries_of, flagged_lines_of, latest_lines_of, latest_of, lines_of
+from holdwise.plans.common import deliveries_of, flagged_lines_of, latest_of, lines_of
 from holdwise.schema import CLASS_COLUMNS
 
 
@@ -81,34 +81,58 @@ def allocation_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _latest_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """``export_id, household_id`` of each household's latest export."""
+    return latest_of(spark, folder).select("export_id", "household_id")
+
+
 def latest_household_allocation(spark: SparkSession, folder: str) -> DataFrame:
-    """Class dollars and shares of each household's latest export."""
-    lines = latest_lines_of(spark, folder, lines_of(spark, folder))
-    return alloc.allocation(lines, ["household_id", "export_id"])
+    """Class dollars and shares of each household's latest export.
+
+    Class sums are taken per export first, so the join to the latest
+    exports meets one row per export, however large an export is.
+    """
+    wide = alloc.class_sums(lines_of(spark, folder), ["export_id"])
+    latest = wide.join(_latest_exports(spark, folder), "export_id")
+    return alloc.allocation_rows(latest, ["household_id", "export_id"])
 
 
 def symbol_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    """Dollars, households and lines per symbol over every household's latest export."""
-    lines = latest_lines_of(spark, folder, lines_of(spark, folder))
-    return lines.groupBy("symbol").agg(
-        sum0(line_total()).alias("dollars"),
+    """Dollars, households and lines per symbol over every household's latest export.
+
+    Lines are first reduced to one row per export and symbol (partial
+    aggregation handles a ticker on a large share of the lines), then joined
+    to the latest exports and summed per symbol.
+    """
+    per_export = lines_of(spark, folder).groupBy("export_id", "symbol").agg(
+        sum0(line_total()).alias("dollars"), F.count(F.lit(1)).alias("lines")
+    )
+    latest = per_export.join(_latest_exports(spark, folder), "export_id")
+    return latest.groupBy("symbol").agg(
+        sum0("dollars").alias("dollars"),
         F.count_distinct("household_id").cast("bigint").alias("households"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum("lines").cast("bigint").alias("lines"),
     )
 
 
 def top_cash_accounts(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
     """The ``top`` accounts with the most cash across every household's latest export.
 
-    Groups are aggregated first; the ranking is a global top-k (each task
-    keeps its best ``top`` rows, then they are merged), and the rank numbers
-    are given to those ``top`` rows only.
+    Cash is summed per export and raw account before the join to the latest
+    exports; the ranking is a global top-k (each task keeps its best ``top``
+    rows, then they are merged), and the rank numbers are given to those
+    ``top`` rows only.
     """
-    lines = latest_lines_of(spark, folder, flagged_lines_of(spark, folder))
+    flagged = flagged_lines_of(spark, folder)
+    per_export = (
+        flagged.where(F.col("is_cash") & F.col("account").isNotNull())
+        .groupBy("export_id", "account")
+        .agg(sum0(line_total()).alias("dollars"))
+    )
     groups = (
-        lines.where(F.col("is_cash") & F.col("account").isNotNull())
+        per_export.join(_latest_exports(spark, folder), "export_id")
         .groupBy("household_id", "account")
-        .agg(sum0(line_total()).alias("dollars"))
+        .agg(sum0("dollars").alias("dollars"))
     )
     order = [F.col("dollars").desc(), F.col("household_id").asc(), F.col("account").asc()]
     best = groups.orderBy(*order).limit(top)
@@ -120,22 +144,31 @@ def top_cash_accounts(spark: SparkSession, folder: str, top: int = 100) -> DataF
     )
 
 
+def _export_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """``household_id, export_id, account_key``: distinct accounts of each export with its owner.
+
+    The distinct pairs are formed before the join to the owners, so an
+    export with a very large number of lines reaches the join as a handful
+    of rows.
+    """
+    pairs = (
+        lines_of(spark, folder)
+        .where(F.col("account").isNotNull())
+        .select("export_id", account_key("account").alias("account_key"))
+        .distinct()
+    )
+    owners = deliveries_of(spark, folder).select("export_id", "household_id")
+    return pairs.join(owners, "export_id").select("household_id", "export_id", "account_key")
+
+
 def approx_distinct_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct account keys per household across its exports."""
-    lines = lines_of(spark, folder).where(F.col("account").isNotNull())
-    owners = deliveries_of(spark, folder).select("export_id", "household_id")
-    keyed = lines.join(owners, "export_id").withColumn("account_key", account_key("account"))
-    return approx_distinct(keyed, ["household_id"], "account_key")
+    return approx_distinct(_export_accounts(spark, folder), ["household_id"], "account_key")
 
 
 def linked_account_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts of a household linked by appearing together in an export."""
-    lines = lines_of(spark, folder).where(F.col("account").isNotNull())
-    owners = deliveries_of(spark, folder).select("export_id", "household_id")
-    members = lines.join(owners, "export_id").select(
-        "household_id", "export_id", account_key("account").alias("account_key")
-    )
-    return acc.linked_account_groups(members)
+    return acc.linked_account_groups(_export_accounts(spark, folder))
 
 
 def account_value_history(spark: SparkSession, folder: str) -> DataFrame:
