@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdwise.operators.history import first_deliveries
 from holdwise.session import fresh_dir
 from holdwise.sources import settings, sheets
-from holdwise.sources.sinks import write_replacing_partitions
-from holdwise.sources.tables import read_exports, read_settings_docs, read_sheet_rows
+from holdwise.sources.sheet_store import SheetStore
+from holdwise.sources.tables import read_settings_docs, read_sheet_rows
 
 
 class UnreadableInput(RuntimeError):
@@ -32,39 +29,22 @@ def sheet_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.header_check(_read_sheet_rows(spark, folder))
 
 
-def ingest_sheets(
-    spark: SparkSession, sheet_rows: DataFrame, exports: DataFrame, out_dir: str
-) -> DataFrame:
-    """Write typed lines and rejected sheets under ``out_dir``; return the lines.
+def ingest_sheets(spark: SparkSession, sheet_rows: DataFrame, out_dir: str) -> DataFrame:
+    """Type the sheets of ``sheet_rows`` into the sheet store at ``out_dir``; return its lines.
 
-    Lines go to ``out_dir/lines``, partitioned by the UTC date their export
-    was first received (sheets with no delivery fall in the null date). The
-    write replaces only the dates it holds, so re-ingesting the same exports
-    replaces their lines rather than adding copies. Rejected sheets, with
-    the reason, go to ``out_dir/rejected`` the same way.
+    Lines and rejected sheets (with the reason) are kept by export: a rerun
+    over the same sheets writes a new batch that replaces their earlier
+    lines, so nothing is duplicated, and other sheets stay as they were.
     """
-    # One small row per sheet and per delivered export, used by both writes.
-    headers = sheets.sheet_headers(sheet_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    arrival = (
-        first_deliveries(exports)
-        .select("export_id", F.to_date("received_at").alias("received_date"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        lines = sheets.sheet_lines(sheet_rows, headers).join(arrival, "export_id", "left")
-        write_replacing_partitions(lines, f"{out_dir}/lines", ["received_date"])
-        rejected = sheets.rejected_sheets(headers).join(arrival, "export_id", "left")
-        write_replacing_partitions(rejected, f"{out_dir}/rejected", ["received_date"])
-    finally:
-        headers.unpersist()
-        arrival.unpersist()
-    return spark.read.parquet(f"{out_dir}/lines").drop("received_date")
+    store = SheetStore(out_dir)
+    store.write(sheet_rows, store.next_batch(spark))
+    return store.lines(spark)
 
 
 def sheet_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed long lines of all usable sheets, written to a fresh table and read back."""
+    """Typed long lines of all usable sheets, written to a fresh sheet store and read back."""
     out_dir = fresh_dir(spark, "sheet_export_ingest")
-    return ingest_sheets(spark, _read_sheet_rows(spark, folder), read_exports(spark, folder), out_dir)
+    return ingest_sheets(spark, _read_sheet_rows(spark, folder), out_dir)
 
 
 def cash_list_load(spark: SparkSession, folder: str) -> DataFrame:

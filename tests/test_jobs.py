@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from holdwise.plans import checks, ingest, models, portfolio, reporting, timeline
 from holdwise.plans.common import labelled_accounts
 from holdwise.sources import sheets
+from holdwise.sources.sheet_store import SheetStore
 from holdwise.sources.tables import read_sheet_rows
 from holdwise.streaming import jobs as streaming
 
@@ -128,10 +129,18 @@ def test_sheet_ingest_only_from_usable_headers(spark, small):
 
 def test_sheet_rerun_replaces_lines(spark, small, tmp_path):
     rows = read_sheet_rows(spark, small)
-    exports = spark.read.parquet(f"{small}/exports.parquet")
-    first = ingest.ingest_sheets(spark, rows, exports, str(tmp_path)).count()
-    second = ingest.ingest_sheets(spark, rows, exports, str(tmp_path)).count()
-    assert first == second > 0
+    first = ingest.ingest_sheets(spark, rows, str(tmp_path)).collect()
+    # A rerun over part of the sheets replaces those and keeps the others.
+    some = rows.where(F.col("export_id") % 2 == 0)
+    second = ingest.ingest_sheets(spark, some, str(tmp_path)).collect()
+    assert len(first) > 0
+    assert rows_of(first) == rows_of(second)
+    store = SheetStore(str(tmp_path))
+    rejected = store.rejected(spark).collect()
+    assert len(rejected) == len({r.export_id for r in rejected})
+    assert {r.export_id for r in rejected} == {
+        r.export_id for r in ingest.sheet_header_check(spark, small).where("status != 'ok'").collect()
+    }
 
 
 def test_amount_parsing(spark):
