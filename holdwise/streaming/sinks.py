@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +24,13 @@ from pyspark.sql import types as T
 BATCH = "_batch"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 class BatchLog:
     """An append-only table with one partition per micro-batch id."""
 
@@ -46,12 +52,9 @@ class BatchLog:
     def read(self, spark: SparkSession) -> DataFrame:
         """Every batch's rows, with ``_batch``; empty before the first write."""
         with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        try:
-            return spark.read.schema(with_batch).parquet(self.path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
+        if not path_exists(spark, self.path):
             return spark.createDataFrame([], with_batch)
+        return spark.read.schema(with_batch).parquet(self.path)
 
     def compact(self, merged: DataFrame, batch_id: int, target: str) -> "BatchLog":
         """Write ``merged`` (the log's merged state) as one batch of a new log at ``target``."""
