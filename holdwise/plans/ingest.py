@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.session import fresh_dir
-from holdwise.sources import settings, sheets
+from holdwise.sources import settings, sheets, workbooks
 from holdwise.sources.sheet_store import SheetStore
 from holdwise.sources.tables import read_settings_docs, read_sheet_rows
 
@@ -41,6 +41,19 @@ def ingest_sheets(spark: SparkSession, sheet_rows: DataFrame, out_dir: str) -> D
     return store.lines(spark)
 
 
+def ingest_workbooks(
+    spark: SparkSession, workbook_path: str, exports: DataFrame, out_dir: str
+) -> DataFrame:
+    """Type delivered ``.xlsx`` workbooks under ``workbook_path`` into the sheet store.
+
+    Each file is matched to its export by file name in the delivery log;
+    the grids then go through the same header checks and typing as
+    ``sheet_rows``. An unreadable file fails the job, naming the file.
+    """
+    rows = workbooks.workbook_sheet_rows(workbooks.read_workbooks(spark, workbook_path), exports)
+    return ingest_sheets(spark, rows, out_dir)
+
+
 def sheet_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed long lines of all usable sheets, written to a fresh sheet store and read back."""
     out_dir = fresh_dir(spark, "sheet_export_ingest")
