@@ -393,6 +393,18 @@ SELECT household_id, account_key, export_id, exported_at, CAST(dollars AS DECIMA
   CAST(dollars - lag(dollars) OVER w AS DECIMAL(38,2)) AS change
 FROM h WINDOW w AS (PARTITION BY household_id, account_key ORDER BY exported_at, export_id)"""
 
+ACCOUNT_ALLOCATION_HISTORY_SQL = f"""WITH alloc AS ({ALLOCATION_BY_ACCOUNT_SQL}), {_DELIVERIES},
+accts AS (SELECT DISTINCT export_id, account_key FROM alloc),
+seq AS (SELECT d.household_id, a.account_key, a.export_id,
+               lag(a.export_id) OVER (PARTITION BY d.household_id, a.account_key
+                                      ORDER BY d.exported_at, a.export_id) AS previous_export_id
+        FROM accts a JOIN deliveries d USING (export_id))
+SELECT s.household_id, s.account_key, s.export_id, s.previous_export_id, a.class_ord, a.percentage,
+       p.percentage AS previous_percentage, a.percentage - p.percentage AS drift
+FROM seq s JOIN alloc a ON a.export_id = s.export_id AND a.account_key = s.account_key
+JOIN alloc p ON p.export_id = s.previous_export_id AND p.account_key = s.account_key
+     AND p.class_ord = a.class_ord"""
+
 EXPORT_STREAM_INGEST_SQL = f"""WITH {_DELIVERIES},
 lines AS (SELECT DISTINCT * FROM positions)
 SELECT l.export_id, l.row_ord, d.household_id, d.exported_at, d.received_at, l.symbol, l.description,
@@ -455,6 +467,7 @@ def oracle_queries() -> dict[str, str]:
         "orphan_lines": ORPHAN_LINES_SQL,
         "sheet_header_check": SHEET_HEADER_CHECK_SQL,
         "account_value_history": ACCOUNT_VALUE_HISTORY_SQL,
+        "account_allocation_history": ACCOUNT_ALLOCATION_HISTORY_SQL,
         "export_stream_ingest": EXPORT_STREAM_INGEST_SQL,
         "latest_snapshot_upsert": LATEST_SNAPSHOT_UPSERT_SQL,
         "latest_household_allocation": LATEST_HOUSEHOLD_ALLOCATION_SQL,

@@ -49,21 +49,18 @@ def cash_share_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def allocation_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Change of each class share between a household's consecutive exports.
-
-    The eight shares travel with each export as one wide row, so the previous
-    export's shares come along with it and no join on the previous id is needed.
-    """
-    wide = alloc.class_sums(lines_of(spark, folder), ["export_id"])
+def _class_shares(wide: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """``keys`` plus the eight class shares ``p1`` .. ``p8`` of wide class sums."""
     total = None
     for c in CLASS_COLUMNS:
         total = F.col(c) if total is None else total + F.col(c)
-    shares = wide.select(
-        "export_id", *[percent_of(F.col(c), total).alias(f"p{i + 1}") for i, c in enumerate(CLASS_COLUMNS)]
-    )
     names = [f"p{i + 1}" for i in range(len(CLASS_COLUMNS))]
-    seq = hist.export_sequence(deliveries_of(spark, folder), shares, names)
+    shares = wide.select(*keys, *[percent_of(F.col(c), total).alias(n) for c, n in zip(CLASS_COLUMNS, names)])
+    return shares, names
+
+
+def _drift_rows(seq: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    """One row per class of every row that has a previous one: shares then and now."""
     rows = F.array(
         *[
             F.struct(
@@ -76,11 +73,49 @@ def allocation_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
     return (
         seq.where(F.col("previous_export_id").isNotNull())
-        .select("household_id", "export_id", "previous_export_id", F.inline(rows))
+        .select(*keys, "export_id", "previous_export_id", F.inline(rows))
         .withColumn("drift", (F.col("percentage") - F.col("previous_percentage")).cast("double"))
     )
 
 
+def allocation_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each class share between a household's consecutive exports.
+
+    The eight shares travel with each export as one wide row, so the previous
+    export's shares come along with it and no join on the previous id is needed.
+    """
+    wide = alloc.class_sums(lines_of(spark, folder), ["export_id"])
+    shares, names = _class_shares(wide, ["export_id"])
+    seq = hist.export_sequence(deliveries_of(spark, folder), shares, names)
+    return _drift_rows(seq, ["household_id"], names)
+
+
+def account_allocation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each class share of an account between its consecutive exports.
+
+    Accounts are unmasked keys within their household. An account's previous
+    export is the household's latest earlier export in which the account has
+    holding lines (by ``exported_at``, ties by export id); shares are of the
+    account's own total, as in the allocation by account. Class sums are one
+    wide row per export and account, and the previous row is found per
+    (household, account, day) with a carry table, so no household or account
+    is gathered into one task.
+    """
+    lines = lines_of(spark, folder).where(F.col("account").isNotNull())
+    keyed = lines.withColumn("account_key", account_key("account"))
+    wide = alloc.class_sums(keyed, ["export_id", "account_key"])
+    shares, names = _class_shares(wide, ["export_id", "account_key"])
+    owners = deliveries_of(spark, folder).select("export_id", "household_id", "exported_at")
+    seq = hist.with_previous(
+        shares.join(owners, "export_id"),
+        ["household_id", "account_key"],
+        ["exported_at", "export_id"],
+        ["export_id", *names],
+        F.to_date("exported_at"),
+    )
+    return _drift_rows(seq, ["household_id", "account_key"], names)
+
+
 def _latest_exports(spark: SparkSession, folder: str) -> DataFrame:
     """``export_id, household_id`` of each household's latest export."""
     return latest_of(spark, folder).select("export_id", "household_id")
