@@ -405,6 +405,16 @@ FROM seq s JOIN alloc a ON a.export_id = s.export_id AND a.account_key = s.accou
 JOIN alloc p ON p.export_id = s.previous_export_id AND p.account_key = s.account_key
      AND p.class_ord = a.class_ord"""
 
+CASH_SWEEP_DRIFT_SQL = f"""WITH shares AS ({ACCOUNT_CASH_SHARE_SQL}), {_DELIVERIES},
+seq AS (SELECT d.household_id, s.account_key, s.export_id, s.cash, s.percentage,
+               lag(s.export_id) OVER w AS previous_export_id, lag(s.cash) OVER w AS previous_cash,
+               lag(s.percentage) OVER w AS previous_percentage
+        FROM shares s JOIN deliveries d USING (export_id)
+        WINDOW w AS (PARTITION BY d.household_id, s.account_key ORDER BY d.exported_at, s.export_id))
+SELECT household_id, account_key, export_id, previous_export_id, cash, previous_cash,
+       CAST(cash - previous_cash AS DECIMAL(38,2)) AS cash_change, percentage, previous_percentage
+FROM seq WHERE percentage > previous_percentage"""
+
 EXPORT_STREAM_INGEST_SQL = f"""WITH {_DELIVERIES},
 lines AS (SELECT DISTINCT * FROM positions)
 SELECT l.export_id, l.row_ord, d.household_id, d.exported_at, d.received_at, l.symbol, l.description,
@@ -468,6 +478,7 @@ def oracle_queries() -> dict[str, str]:
         "sheet_header_check": SHEET_HEADER_CHECK_SQL,
         "account_value_history": ACCOUNT_VALUE_HISTORY_SQL,
         "account_allocation_history": ACCOUNT_ALLOCATION_HISTORY_SQL,
+        "cash_sweep_drift": CASH_SWEEP_DRIFT_SQL,
         "export_stream_ingest": EXPORT_STREAM_INGEST_SQL,
         "latest_snapshot_upsert": LATEST_SNAPSHOT_UPSERT_SQL,
         "latest_household_allocation": LATEST_HOUSEHOLD_ALLOCATION_SQL,

@@ -237,3 +237,38 @@ def account_value_history(spark: SparkSession, folder: str) -> DataFrame:
         "previous_dollars",
         (F.col("dollars") - F.col("previous_dollars")).cast("decimal(38,2)").alias("change"),
     )
+
+
+def cash_sweep_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose uninvested-cash share rose since their previous export.
+
+    Per household and unmasked account: the account's cash and total dollars
+    in each export where it has holding lines, its cash share (as in the
+    account cash share), and the same from the household's latest earlier
+    export in which the account appears. Rows are kept where the share rose;
+    ``cash_change`` is the dollars that moved into cash. The sums are one row
+    per export and account, and the previous row is found per (household,
+    account, day) with a carry table.
+    """
+    flagged = flagged_lines_of(spark, folder).where(F.col("account").isNotNull())
+    keyed = flagged.withColumn("account_key", account_key("account"))
+    shares = alloc.cash_share(keyed, ["export_id", "account_key"])
+    owners = deliveries_of(spark, folder).select("export_id", "household_id", "exported_at")
+    seq = hist.with_previous(
+        shares.join(owners, "export_id"),
+        ["household_id", "account_key"],
+        ["exported_at", "export_id"],
+        ["export_id", "cash", "percentage"],
+        F.to_date("exported_at"),
+    )
+    return seq.where(F.col("percentage") > F.col("previous_percentage")).select(
+        "household_id",
+        "account_key",
+        "export_id",
+        "previous_export_id",
+        "cash",
+        "previous_cash",
+        (F.col("cash") - F.col("previous_cash")).cast("decimal(38,2)").alias("cash_change"),
+        "percentage",
+        "previous_percentage",
+    )
