@@ -415,6 +415,23 @@ SELECT household_id, account_key, export_id, previous_export_id, cash, previous_
        CAST(cash - previous_cash AS DECIMAL(38,2)) AS cash_change, percentage, previous_percentage
 FROM seq WHERE percentage > previous_percentage"""
 
+SYMBOL_TURNOVER_SQL = f"""WITH {_LINES}, {_DELIVERIES},
+per AS (SELECT export_id, symbol, sum({_TOTAL}) AS dollars FROM lines GROUP BY ALL),
+seq AS (SELECT d.household_id, e.export_id,
+               lag(e.export_id) OVER (PARTITION BY d.household_id ORDER BY d.exported_at, e.export_id)
+                 AS previous_export_id
+        FROM (SELECT DISTINCT export_id FROM per) e JOIN deliveries d USING (export_id)),
+pairs AS (SELECT * FROM seq WHERE previous_export_id IS NOT NULL)
+SELECT p.household_id, p.export_id, p.previous_export_id, c.symbol, 'entered' AS change,
+       CAST(c.dollars AS DECIMAL(38,2)) AS dollars
+FROM pairs p JOIN per c ON c.export_id = p.export_id
+WHERE NOT EXISTS (SELECT 1 FROM per b WHERE b.export_id = p.previous_export_id AND b.symbol = c.symbol)
+UNION ALL
+SELECT p.household_id, p.export_id, p.previous_export_id, b.symbol, 'left',
+       CAST(b.dollars AS DECIMAL(38,2))
+FROM pairs p JOIN per b ON b.export_id = p.previous_export_id
+WHERE NOT EXISTS (SELECT 1 FROM per c WHERE c.export_id = p.export_id AND c.symbol = b.symbol)"""
+
 EXPORT_STREAM_INGEST_SQL = f"""WITH {_DELIVERIES},
 lines AS (SELECT DISTINCT * FROM positions)
 SELECT l.export_id, l.row_ord, d.household_id, d.exported_at, d.received_at, l.symbol, l.description,
@@ -479,6 +496,7 @@ def oracle_queries() -> dict[str, str]:
         "account_value_history": ACCOUNT_VALUE_HISTORY_SQL,
         "account_allocation_history": ACCOUNT_ALLOCATION_HISTORY_SQL,
         "cash_sweep_drift": CASH_SWEEP_DRIFT_SQL,
+        "symbol_turnover": SYMBOL_TURNOVER_SQL,
         "export_stream_ingest": EXPORT_STREAM_INGEST_SQL,
         "latest_snapshot_upsert": LATEST_SNAPSHOT_UPSERT_SQL,
         "latest_household_allocation": LATEST_HOUSEHOLD_ALLOCATION_SQL,

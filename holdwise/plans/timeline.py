@@ -272,3 +272,40 @@ def cash_sweep_drift(spark: SparkSession, folder: str) -> DataFrame:
         "percentage",
         "previous_percentage",
     )
+
+
+def symbol_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols that entered or left each household's holdings between consecutive exports.
+
+    Exports take part when they have holding lines; a household's previous
+    export is the one before by ``exported_at``, ties by export id. A symbol
+    (exact text) held in an export but not in the previous one ``entered``,
+    with its dollars in the export; one held in the previous export but not
+    in this one ``left``, with its dollars in the previous export. Lines are
+    summed per export and symbol first, and both sides of each comparison are
+    anti joins on ``(export, symbol)``.
+    """
+    per_symbol = lines_of(spark, folder).groupBy("export_id", "symbol").agg(
+        sum0(line_total()).alias("dollars")
+    )
+    taking_part = per_symbol.select("export_id").distinct()
+    seq = hist.export_sequence(deliveries_of(spark, folder), taking_part, []).where(
+        F.col("previous_export_id").isNotNull()
+    ).select("household_id", "export_id", "previous_export_id")
+    held_before = per_symbol.select(
+        F.col("export_id").alias("previous_export_id"), "symbol", F.col("dollars").alias("previous_dollars")
+    )
+    entered = (
+        per_symbol.join(seq, "export_id")
+        .join(held_before, ["previous_export_id", "symbol"], "left_anti")
+        .select("household_id", "export_id", "previous_export_id", "symbol",
+                F.lit("entered").alias("change"), "dollars")
+    )
+    held_now = per_symbol.select("export_id", "symbol")
+    left = (
+        held_before.join(seq, "previous_export_id")
+        .join(held_now, ["export_id", "symbol"], "left_anti")
+        .select("household_id", "export_id", "previous_export_id", "symbol",
+                F.lit("left").alias("change"), F.col("previous_dollars").alias("dollars"))
+    )
+    return entered.unionByName(left)
