@@ -332,3 +332,70 @@ def test_household_report_is_the_report_of_latest_exports(spark, small):
     full = reporting.allocation_report_run(spark, small).join(latest, "export_id")
     columns = household.columns
     assert rows_of(household.collect()) == rows_of(full.select(*columns).collect())
+
+
+def test_delivery_log_jobs_survive_restart(spark, small, tmp_path):
+    exports = spark.read.parquet(f"{small}/exports.parquet")
+    early = exports.where(F.col("received_at") < "2025-07-01")
+    late = exports.where(F.col("received_at") >= "2025-07-01")
+    # Deliver a few early files again in the later file: redeliveries.
+    late = late.unionByName(early.limit(5))
+    src = tmp_path / "log"
+    early.write.parquet(str(src / "part1"))
+
+    def stream():
+        return spark.readStream.schema(exports.schema).parquet(str(src / "*"))
+
+    dedup_out, daily_out, latest_out = (str(tmp_path / n) for n in ("dedup", "daily", "latest"))
+    streaming.run_export_dedup(spark, stream(), dedup_out)
+    streaming.run_daily_arrivals(spark, stream(), daily_out)
+    streaming.run_latest_export(spark, stream(), latest_out)
+    late.write.parquet(str(src / "part2"))
+    dedup = streaming.run_export_dedup(spark, stream(), dedup_out).deliveries(spark).collect()
+    daily = streaming.run_daily_arrivals(spark, stream(), daily_out).collect()
+    latest = streaming.run_latest_export(spark, stream(), latest_out).current(spark).collect()
+
+    from holdwise.plans.oracles import (
+        LATEST_SNAPSHOT_UPSERT_SQL,
+        STREAMING_DAILY_ARRIVALS_SQL,
+        STREAMING_EXPORT_DEDUP_SQL,
+    )
+
+    con = duck(small)
+    con.execute(f"CREATE OR REPLACE VIEW exports AS SELECT * FROM read_parquet('{src}/*/*.parquet')")
+    assert rows_of(dedup) == rows_of(con.execute(STREAMING_EXPORT_DEDUP_SQL).fetchall())
+    assert rows_of(daily) == rows_of(con.execute(STREAMING_DAILY_ARRIVALS_SQL).fetchall())
+    assert rows_of(latest) == rows_of(con.execute(LATEST_SNAPSHOT_UPSERT_SQL).fetchall())
+
+
+def test_workbook_ingest_writes_sheet_store(spark, tmp_path):
+    from test_workbooks import write_xlsx
+
+    # Made-up workbook: banner, header, two holdings, one disclaimer row.
+    rows = {
+        0: ["Holdings export"],
+        1: ["Symbol", "Description", "Account", "Domestic Stock", "Bonds"],
+        2: ["VTI", "Total Market", "*1234", "1,000.00", None],
+        3: ["BND", "Bond Index", "*1234", None, "250.5"],
+        5: ["Prices are delayed."],
+    }
+    books = tmp_path / "books"
+    books.mkdir()
+    write_xlsx(books / "h1.xlsx", rows)
+    exports = spark.createDataFrame(
+        [(7, 1, "h1.xlsx", "sheet", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2))],
+        "export_id long, household_id long, file_name string, layout string, "
+        "exported_at timestamp, received_at timestamp",
+    )
+    lines = ingest.ingest_workbooks(spark, str(books), exports, str(tmp_path / "store")).collect()
+    got = sorted((r.row_ord, r.symbol, r.asset_class, r.amount) for r in lines)
+    from decimal import Decimal
+
+    assert got == [
+        (2, "VTI", "Bonds", None),
+        (2, "VTI", "Domestic Stock", None),
+        (3, "BND", "Bonds", Decimal("250.500000")),
+        (3, "BND", "Domestic Stock", None),
+        (5, "Prices are delayed.", "Bonds", None),
+        (5, "Prices are delayed.", "Domestic Stock", None),
+    ]
