@@ -84,8 +84,19 @@ def in_scope(accounts: Sequence[str] | None):
     return F.coalesce(account_key("account").isin(requested_keys(accounts)), F.lit(False))
 
 
-def scoped_lines(lines: DataFrame, accounts: Sequence[str] | None) -> DataFrame:
-    """Holding lines of the requested accounts, matched after unmasking."""
+def scoped_lines(lines: DataFrame, accounts: Sequence[str] | DataFrame | None) -> DataFrame:
+    """Holding lines of the requested accounts, matched after unmasking.
+
+    ``accounts`` is a list of ids, or a one-column DataFrame of ids for long
+    lists; the DataFrame form is a semi join on the account key, broadcast
+    when the list is proven small.
+    """
+    if isinstance(accounts, DataFrame):
+        requested = accounts.select(
+            F.replace(F.col(accounts.columns[0]), F.lit("*"), F.lit("")).alias("_key")
+        ).distinct()
+        keyed = lines.withColumn("_key", account_key("account"))
+        return keyed.join(checked_broadcast(requested), "_key", "left_semi").drop("_key")
     return lines.where(in_scope(accounts))
 
 

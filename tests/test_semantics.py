@@ -125,6 +125,8 @@ def test_scope_matches_unmasked_ids(positions):
     assert scoped_lines(lines, ["1234"]).count() == 4
     assert scoped_lines(lines, ["*5678"]).count() == 1
     assert scoped_lines(lines, None).count() == lines.count()
+    requested = lines.sparkSession.createDataFrame([("*1234",), ("1234",), ("5678",)], "id string")
+    assert scoped_lines(lines, requested).count() == 5  # four of 1234, one of 5678
 
 
 def test_report_sections_and_empty_cash(flagged, nicknames):
