@@ -432,6 +432,16 @@ SELECT p.household_id, p.export_id, p.previous_export_id, b.symbol, 'left',
 FROM pairs p JOIN per b ON b.export_id = p.previous_export_id
 WHERE NOT EXISTS (SELECT 1 FROM per c WHERE c.export_id = p.export_id AND c.symbol = b.symbol)"""
 
+CLASS_DRIFT_ALERTS_SQL = f"""WITH cats AS ({CATEGORY_ALLOCATION_SQL}), {_DELIVERIES},
+stock AS (SELECT export_id, percentage AS stock_share FROM cats WHERE category_ord = 1),
+seq AS (SELECT d.household_id, s.export_id, s.stock_share,
+               lag(s.export_id) OVER w AS previous_export_id, lag(s.stock_share) OVER w AS previous_stock_share
+        FROM stock s JOIN deliveries d USING (export_id)
+        WINDOW w AS (PARTITION BY d.household_id ORDER BY d.exported_at, s.export_id))
+SELECT household_id, export_id, previous_export_id, stock_share, previous_stock_share,
+       stock_share - previous_stock_share AS drift
+FROM seq WHERE previous_export_id IS NOT NULL AND abs(stock_share - previous_stock_share) > 5.0"""
+
 EXPORT_STREAM_INGEST_SQL = f"""WITH {_DELIVERIES},
 lines AS (SELECT DISTINCT * FROM positions)
 SELECT l.export_id, l.row_ord, d.household_id, d.exported_at, d.received_at, l.symbol, l.description,
@@ -497,6 +507,7 @@ def oracle_queries() -> dict[str, str]:
         "account_allocation_history": ACCOUNT_ALLOCATION_HISTORY_SQL,
         "cash_sweep_drift": CASH_SWEEP_DRIFT_SQL,
         "symbol_turnover": SYMBOL_TURNOVER_SQL,
+        "class_drift_alerts": CLASS_DRIFT_ALERTS_SQL,
         "export_stream_ingest": EXPORT_STREAM_INGEST_SQL,
         "latest_snapshot_upsert": LATEST_SNAPSHOT_UPSERT_SQL,
         "latest_household_allocation": LATEST_HOUSEHOLD_ALLOCATION_SQL,

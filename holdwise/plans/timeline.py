@@ -309,3 +309,40 @@ def symbol_turnover(spark: SparkSession, folder: str) -> DataFrame:
                 F.lit("left").alias("change"), F.col("previous_dollars").alias("dollars"))
     )
     return entered.unionByName(left)
+
+
+# Points of stock share a household may drift between consecutive exports
+# before it is flagged for rebalancing.
+DRIFT_ALERT_POINTS = 5.0
+
+
+def class_drift_alerts(spark: SparkSession, folder: str, points: float = DRIFT_ALERT_POINTS) -> DataFrame:
+    """Households whose stock share moved more than ``points`` since their previous export.
+
+    The stock share is the Stock category's share of the export's non-cash
+    holdings (as in the category allocation). Exports take part when they
+    have holding lines; the previous export is the one before by
+    ``exported_at``, ties by export id. A share that is null (no non-cash
+    dollars) on either side raises no alert.
+    """
+    flagged = flagged_lines_of(spark, folder)
+    wide = alloc.class_sums(flagged, ["export_id"], where=~F.col("is_cash"))
+    total = None
+    for c in CLASS_COLUMNS:
+        total = F.col(c) if total is None else total + F.col(c)
+    stock = percent_of(F.col("domestic_stock") + F.col("foreign_stock"), total)
+    shares = wide.select("export_id", stock.alias("stock_share"))
+    seq = hist.export_sequence(deliveries_of(spark, folder), shares, ["stock_share"])
+    drift = (F.col("stock_share") - F.col("previous_stock_share")).cast("double")
+    return (
+        seq.where(F.col("previous_export_id").isNotNull())
+        .select(
+            "household_id",
+            "export_id",
+            "previous_export_id",
+            "stock_share",
+            "previous_stock_share",
+            drift.alias("drift"),
+        )
+        .where(F.abs(F.col("drift")) > points)
+    )
