@@ -442,6 +442,17 @@ SELECT household_id, export_id, previous_export_id, stock_share, previous_stock_
        stock_share - previous_stock_share AS drift
 FROM seq WHERE previous_export_id IS NOT NULL AND abs(stock_share - previous_stock_share) > 5.0"""
 
+HOUSEHOLD_CONCENTRATION_SQL = f"""WITH {_DELIVERIES}, {_LATEST},
+lines AS (SELECT DISTINCT p.* FROM positions p JOIN latest l USING (export_id) WHERE p.symbol IS NOT NULL),
+per AS (SELECT export_id, symbol, sum({_TOTAL}) AS dollars FROM lines GROUP BY ALL),
+ranked AS (SELECT export_id, symbol, dollars,
+                  row_number() OVER (PARTITION BY export_id ORDER BY dollars DESC, CAST(symbol AS BLOB)) AS rn,
+                  sum(dollars) OVER (PARTITION BY export_id) AS total
+           FROM per)
+SELECT l.household_id, r.export_id, r.symbol, CAST(r.dollars AS DECIMAL(38,2)) AS dollars,
+       CAST(r.total AS DECIMAL(38,2)) AS total, {_pct("r.dollars", "r.total")} AS percentage
+FROM ranked r JOIN latest l USING (export_id) WHERE r.rn = 1"""
+
 EXPORT_STREAM_INGEST_SQL = f"""WITH {_DELIVERIES},
 lines AS (SELECT DISTINCT * FROM positions)
 SELECT l.export_id, l.row_ord, d.household_id, d.exported_at, d.received_at, l.symbol, l.description,
@@ -508,6 +519,7 @@ def oracle_queries() -> dict[str, str]:
         "cash_sweep_drift": CASH_SWEEP_DRIFT_SQL,
         "symbol_turnover": SYMBOL_TURNOVER_SQL,
         "class_drift_alerts": CLASS_DRIFT_ALERTS_SQL,
+        "household_concentration": HOUSEHOLD_CONCENTRATION_SQL,
         "export_stream_ingest": EXPORT_STREAM_INGEST_SQL,
         "latest_snapshot_upsert": LATEST_SNAPSHOT_UPSERT_SQL,
         "latest_household_allocation": LATEST_HOUSEHOLD_ALLOCATION_SQL,

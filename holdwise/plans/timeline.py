@@ -346,3 +346,33 @@ def class_drift_alerts(spark: SparkSession, folder: str, points: float = DRIFT_A
         )
         .where(F.abs(F.col("drift")) > points)
     )
+
+
+def household_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each household's largest single-symbol holding in its latest export, as a share.
+
+    Dollars are summed per export and symbol (exact text) over holding lines,
+    cash included; the largest symbol wins, ties by symbol code point. The
+    share is of the export's whole total, null when that total is 0. Lines
+    are reduced to one row per export and symbol before the join to the
+    latest exports, and the winner is a grouped minimum, so no group is
+    sorted.
+    """
+    per_symbol = lines_of(spark, folder).groupBy("export_id", "symbol").agg(
+        sum0(line_total()).alias("dollars")
+    )
+    latest = per_symbol.join(_latest_exports(spark, folder), "export_id")
+    # The smallest (negated dollars, symbol) is the largest holding, ties by symbol.
+    order = F.struct((-F.col("dollars")).alias("neg_dollars"), F.col("symbol").alias("symbol"))
+    ranked = latest.groupBy("household_id", "export_id").agg(
+        F.min(order).alias("top"), sum0("dollars").alias("total")
+    )
+    top_dollars = (-F.col("top.neg_dollars")).cast("decimal(38,2)")
+    return ranked.select(
+        "household_id",
+        "export_id",
+        F.col("top.symbol").alias("symbol"),
+        top_dollars.alias("dollars"),
+        "total",
+        percent_of(top_dollars, F.col("total")).alias("percentage"),
+    )
