@@ -453,6 +453,27 @@ SELECT l.household_id, r.export_id, r.symbol, CAST(r.dollars AS DECIMAL(38,2)) A
        CAST(r.total AS DECIMAL(38,2)) AS total, {_pct("r.dollars", "r.total")} AS percentage
 FROM ranked r JOIN latest l USING (export_id) WHERE r.rn = 1"""
 
+EXPORT_COMPLETENESS_SQL = f"""WITH {_LINES}, {_DELIVERIES},
+totals AS (SELECT export_id, sum({_TOTAL}) AS dollars FROM lines GROUP BY export_id),
+pairs AS (SELECT DISTINCT export_id, {_KEY} AS account_key FROM lines WHERE account IS NOT NULL),
+counts AS (SELECT export_id, count(*) AS accounts FROM pairs GROUP BY export_id),
+per AS (SELECT t.export_id, t.dollars, coalesce(c.accounts, 0) AS accounts
+        FROM totals t LEFT JOIN counts c USING (export_id)),
+seq AS (SELECT d.household_id, p.export_id, p.dollars, p.accounts,
+               lag(p.export_id) OVER w AS previous_export_id, lag(p.dollars) OVER w AS previous_dollars,
+               lag(p.accounts) OVER w AS previous_accounts
+        FROM per p JOIN deliveries d USING (export_id)
+        WINDOW w AS (PARTITION BY d.household_id ORDER BY d.exported_at, p.export_id)),
+missing AS (SELECT s.export_id, count(*) AS missing_accounts
+            FROM seq s JOIN pairs b ON b.export_id = s.previous_export_id
+            WHERE NOT EXISTS (SELECT 1 FROM pairs c WHERE c.export_id = s.export_id
+                              AND c.account_key = b.account_key)
+            GROUP BY s.export_id)
+SELECT s.household_id, s.export_id, s.previous_export_id, s.accounts, s.previous_accounts,
+       m.missing_accounts, CAST(s.dollars AS DECIMAL(38,2)) AS dollars,
+       CAST(s.previous_dollars AS DECIMAL(38,2)) AS previous_dollars
+FROM seq s JOIN missing m USING (export_id)"""
+
 EXPORT_STREAM_INGEST_SQL = f"""WITH {_DELIVERIES},
 lines AS (SELECT DISTINCT * FROM positions)
 SELECT l.export_id, l.row_ord, d.household_id, d.exported_at, d.received_at, l.symbol, l.description,
@@ -520,6 +541,7 @@ def oracle_queries() -> dict[str, str]:
         "symbol_turnover": SYMBOL_TURNOVER_SQL,
         "class_drift_alerts": CLASS_DRIFT_ALERTS_SQL,
         "household_concentration": HOUSEHOLD_CONCENTRATION_SQL,
+        "export_completeness": EXPORT_COMPLETENESS_SQL,
         "export_stream_ingest": EXPORT_STREAM_INGEST_SQL,
         "latest_snapshot_upsert": LATEST_SNAPSHOT_UPSERT_SQL,
         "latest_household_allocation": LATEST_HOUSEHOLD_ALLOCATION_SQL,

@@ -376,3 +376,49 @@ def household_concentration(spark: SparkSession, folder: str) -> DataFrame:
         "total",
         percent_of(top_dollars, F.col("total")).alias("percentage"),
     )
+
+
+def export_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports missing accounts that the household's previous export reported.
+
+    Exports take part when they have holding lines; the previous export is
+    the one before by ``exported_at``, ties by export id. Accounts are
+    unmasked keys of holding lines with an account. One row per export that
+    lacks at least one account key of its previous export: how many accounts
+    each export has, how many went missing, and both exports' total dollars,
+    so a file delivered with accounts cut off stands out. Lines are reduced
+    to distinct (export, account) pairs before the comparison, which is an
+    anti join on those pairs.
+    """
+    lines = lines_of(spark, folder)
+    totals = lines.groupBy("export_id").agg(sum0(line_total()).alias("dollars"))
+    pairs = (
+        lines.where(F.col("account").isNotNull())
+        .select("export_id", account_key("account").alias("account_key"))
+        .distinct()
+    )
+    counts = pairs.groupBy("export_id").agg(F.count(F.lit(1)).alias("accounts"))
+    per_export = totals.join(counts, "export_id", "left").select(
+        "export_id", "dollars", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts")
+    )
+    seq = hist.export_sequence(deliveries_of(spark, folder), per_export, ["dollars", "accounts"]).where(
+        F.col("previous_export_id").isNotNull()
+    )
+    before = pairs.select(F.col("export_id").alias("previous_export_id"), "account_key")
+    missing = (
+        seq.select("export_id", "previous_export_id")
+        .join(before, "previous_export_id")
+        .join(pairs, ["export_id", "account_key"], "left_anti")
+        .groupBy("export_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("missing_accounts"))
+    )
+    return seq.join(missing, "export_id").select(
+        "household_id",
+        "export_id",
+        "previous_export_id",
+        "accounts",
+        F.col("previous_accounts"),
+        "missing_accounts",
+        "dollars",
+        "previous_dollars",
+    )
