@@ -82,3 +82,17 @@ class KeyedTable:
         log = self.log.read(spark)
         latest = log.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
         return log.join(latest, [*self.keys, BATCH], "left_semi").drop(BATCH)
+
+    def compact(self, spark: SparkSession, target: str) -> "KeyedTable":
+        """Write the current rows as a single batch of a new table at ``target``.
+
+        Reads of the compacted table scan only live rows. The batch id is the
+        latest one written, so later upserts (with greater ids) still win.
+        Switching readers and writers to ``target`` is the caller's step; the
+        old log is left in place.
+        """
+        last = self.log.read(spark).agg(F.max(BATCH)).first()[0]
+        compacted = KeyedTable(target, self.log.schema, self.keys)
+        if last is not None:
+            compacted.upsert(self.current(spark), last)
+        return compacted

@@ -399,3 +399,22 @@ def test_workbook_ingest_writes_sheet_store(spark, tmp_path):
         (5, "Prices are delayed.", "Bonds", None),
         (5, "Prices are delayed.", "Domestic Stock", None),
     ]
+
+
+def test_keyed_table_upserts_and_compacts(spark, tmp_path):
+    from holdwise.streaming.sinks import KeyedTable
+
+    schema = "k long, v string"
+    table = KeyedTable(str(tmp_path / "t"), spark.createDataFrame([], schema).schema, ["k"])
+    assert table.current(spark).count() == 0
+    table.upsert(spark.createDataFrame([(1, "a"), (2, "b"), (2, "b2")], schema), 0)
+    table.upsert(spark.createDataFrame([(2, "c")], schema), 1)
+    # A replayed batch replaces its own earlier attempt.
+    table.upsert(spark.createDataFrame([(3, "x")], schema), 2)
+    table.upsert(spark.createDataFrame([(3, "d")], schema), 2)
+    expected = [(1, "a"), (2, "c"), (3, "d")]
+    assert sorted(map(tuple, table.current(spark).collect())) == expected
+    compacted = table.compact(spark, str(tmp_path / "compacted"))
+    assert sorted(map(tuple, compacted.current(spark).collect())) == expected
+    compacted.upsert(spark.createDataFrame([(1, "e")], schema), 3)
+    assert sorted(map(tuple, compacted.current(spark).collect())) == [(1, "e"), (2, "c"), (3, "d")]
