@@ -10,6 +10,7 @@ from holdwise.functions.columns import (
     shown_account,
     strip_space,
     sum0,
+    utc_date,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "shown_account",
     "strip_space",
     "sum0",
+    "utc_date",
 ]

@@ -44,6 +44,12 @@ def normal_form(c: Column | str = "symbol") -> Column:
     return F.upper(F.regexp_replace(_col(c), r"[^\p{L}\p{N}]", ""))
 
 
+def utc_date(c: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(c))
+    return F.date_from_unix_date(F.floor(seconds / 86_400).cast("int"))
+
+
 def sum0(c: Column | str) -> Column:
     """Exact sum that skips nulls and is 0, not null, over nothing."""
     return F.coalesce(F.sum(_col(c)), F.lit(0)).cast(DOLLARS)
