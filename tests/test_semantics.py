@@ -150,3 +150,20 @@ def test_scoped_report_with_no_match_reports_zeros(flagged, nicknames):
     sec1 = report.where("export_id = 1 AND section_ord = 1 AND NOT is_total").collect()
     assert all(r.dollars == D("0.00") and r.percentage is None for r in sec1)
     assert report.where("export_id = 1 AND section_ord = 7").count() == 3
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from holdwise.functions import utc_date
+
+    # 2026-01-01 23:30 and 2026-01-02 00:00 UTC, as epoch seconds.
+    df = spark.createDataFrame([(1767310200,), (1767312000,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Asia/Tokyo", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            got = [r.d for r in df.select(utc_date("t").alias("d")).collect()]
+            assert got == [dt.date(2026, 1, 1), dt.date(2026, 1, 2)], name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
