@@ -9,7 +9,8 @@ Subpackages:
 
 - ``holdwise.functions``: Column expressions (account keys, line totals,
   percentage rounding, display text).
-- ``holdwise.sources``: table readers, settings documents, spreadsheet grids,
+- ``holdwise.sources``: table readers, the ``.xlsx`` workbook scan,
+  spreadsheet grids to typed lines and the sheet store, settings documents,
   and the report/history sinks.
 - ``holdwise.operators``: the allocation, cash, account, history, quality,
   estimate and model operators.
