@@ -418,3 +418,22 @@ def test_keyed_table_upserts_and_compacts(spark, tmp_path):
     assert sorted(map(tuple, compacted.current(spark).collect())) == expected
     compacted.upsert(spark.createDataFrame([(1, "e")], schema), 3)
     assert sorted(map(tuple, compacted.current(spark).collect())) == [(1, "e"), (2, "c"), (3, "d")]
+
+
+def test_scoped_report_keeps_exports_without_scoped_lines(spark, small):
+    scope = labelled_accounts(spark, small)
+    report = reporting.scoped_allocation_report_run(spark, small, scope).cache()
+    in_scope = {r.export_id for r in portfolio.scoped_lines(spark, small, scope).select("export_id").distinct().collect()}
+    all_exports = {r.export_id for r in portfolio.portfolio_totals(spark, small).collect()}
+    outside = all_exports - in_scope
+    assert outside, "the small tables should have exports without labelled accounts"
+    rows = report.where(F.col("export_id").isin(list(outside))).collect()
+    for export_id in outside:
+        mine = [r for r in rows if r.export_id == export_id]
+        sections = {r.section_ord for r in mine}
+        assert {1, 2, 3, 4, 5, 6} <= sections
+        for r in mine:
+            if r.section_ord in (1, 2, 3, 6) and not r.is_total:
+                assert r.dollars == 0 and r.percentage is None
+            if r.section_ord in (4, 5):
+                assert r.label == "No cash positions"
