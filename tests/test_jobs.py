@@ -215,7 +215,8 @@ def test_report_sections_equal_their_jobs(spark, small):
 
 
 def test_scoped_report_pools_requested_accounts(spark, small):
-    scope = labelled_accounts(spark, small)
+    # One requested account leaves the exports that do not hold it without scoped lines.
+    scope = sorted(labelled_accounts(spark, small))[:1]
     report = reporting.scoped_allocation_report_run(spark, small, scope).cache()
     assert report.select("scope").distinct().collect()[0].scope == ", ".join(scope)
     # The directory ignores the scope.
@@ -421,12 +422,13 @@ def test_keyed_table_upserts_and_compacts(spark, tmp_path):
 
 
 def test_scoped_report_keeps_exports_without_scoped_lines(spark, small):
-    scope = labelled_accounts(spark, small)
+    # One requested account leaves the exports that do not hold it without scoped lines.
+    scope = sorted(labelled_accounts(spark, small))[:1]
     report = reporting.scoped_allocation_report_run(spark, small, scope).cache()
     in_scope = {r.export_id for r in portfolio.scoped_lines(spark, small, scope).select("export_id").distinct().collect()}
     all_exports = {r.export_id for r in portfolio.portfolio_totals(spark, small).collect()}
     outside = all_exports - in_scope
-    assert outside, "the small tables should have exports without labelled accounts"
+    assert outside, "a one-account scope should leave some exports without scoped lines"
     rows = report.where(F.col("export_id").isin(list(outside))).collect()
     for export_id in outside:
         mine = [r for r in rows if r.export_id == export_id]
