@@ -9,12 +9,13 @@ Sets in one list are mostly near copies of each other. Comparing all pairs would
 of the group, so answers are derived from those of a similar set: every round, the first sets of
 each list act as pivots and only sets of other components are compared with them. Members linked
 to a pivot share its component from then on and are never compared with each other. The number of
-pivots doubles each round, and a list is done when one component is left or all its sets were pivots.
+pivots grows eightfold each round, and a list is done when one component is left or all its sets were pivots.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from holdwise.session import shared_root
 WORDS, PERCENT = 5, 80
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
+PIVOT_GROWTH = 8
 
 
 def _shingle_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -162,28 +164,27 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["id", "pivot"]).filter(pa.array(keep, pa.bool_()))
 
     kind = pairs.schema["id"].dataType.simpleString()
+    pairs = pairs.checkpoint()
+    # Few sets are in doubt; only those move.
+    asked = pairs.select("id").union(pairs.select("pivot")).distinct()
+    sets = sets.join(checked_broadcast(asked), "id", "left_semi")
     full = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("items").alias("others")), "pivot")
     return full.select("id", "pivot", "items", "others").mapInArrow(compare, f"id {kind}, pivot {kind}")
 
 
-def _components(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` (id, component) after joining the components that ``links`` connect."""
-    side = lambda name, to: labels.select(F.col("id").alias(name), F.col("component").alias(to))
-    edges = links.join(side("id", "u"), "id").join(side("pivot", "v"), "pivot").select("u", "v").filter("u != v").distinct().checkpoint()
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    roots = both.select(F.col("u").alias("node"), F.col("u").alias("root")).distinct().checkpoint()
+def _components(links: DataFrame) -> DataFrame:
+    """Smallest id that each linked id reaches: id, component."""
+    both = links.unionByName(links.select(F.col("pivot").alias("id"), F.col("id").alias("pivot"))).distinct().checkpoint()
+    roots = both.groupBy("id").agg(F.min("pivot").alias("near")).select("id", F.least("id", "near").alias("component")).checkpoint()
     while True:
-        near = both.join(roots, both["v"] == roots["node"]).groupBy("u").agg(F.min("root").alias("near"))
-        now = roots.join(near, roots["node"] == near["u"]).select("node", F.least("root", "near").alias("root"))
+        near = both.join(roots.withColumnRenamed("id", "pivot"), "pivot").groupBy("id").agg(F.min("component").alias("near"))
+        now = roots.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("root"))
         # Taking the root's root as well makes the rounds logarithmic in the longest chain.
-        jump = now.select(F.col("node").alias("root"), F.col("root").alias("far"))
-        now = now.join(jump, "root").select("node", F.col("far").alias("root")).checkpoint()
-        settled = now.join(roots.select("node", F.col("root").alias("old")), "node").filter("root != old").isEmpty()
-        roots = now
-        if settled:
-            break
-    renamed = roots.select(F.col("node").alias("component"), F.col("root").alias("joined"))
-    return labels.join(renamed, "component", "left").select("id", F.coalesce("joined", "component").alias("component")).checkpoint()
+        now = now.join(roots.select(F.col("id").alias("root"), F.col("component").alias("far")), "root")
+        now = now.select("id", "old", F.least("root", "far").alias("component")).checkpoint()
+        roots = now.drop("old")
+        if now.filter("component != old").isEmpty():
+            return roots
 
 
 def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -207,14 +208,15 @@ def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERC
     sets = _sets(documents, n).join(checked_broadcast(members), "id", "left_semi").checkpoint()
     labels = members.withColumn("component", F.col("id"))
 
-    low, high = 0, 1
+    low, high, found = 0, 1, []
     while True:
-        pairs = _open_pairs(index, labels, low, high, percent).checkpoint()
-        links = _linked(pairs, sets, percent).checkpoint()
-        if not links.isEmpty():
-            labels = _components(labels, links)
-        low, high = high, 2 * high + 1
-        # Lists with one component, or without sets that have yet to act as pivots, are done.
+        links = _linked(_open_pairs(index, labels, low, high, percent), sets, percent).checkpoint()
+        found.append(links)
+        # A linked set takes over its pivot's label, so equal labels always mean one component.
+        taken = links.join(labels.select(F.col("id").alias("pivot"), "component"), "pivot").groupBy("id").agg(F.min("component").alias("new"))
+        labels = labels.join(taken, "id", "left").select("id", F.least("component", "new").alias("component")).checkpoint()
+        low, high = high, PIVOT_GROWTH * high + 1
+        # Lists with one label, or without sets that have yet to act as pivots, are done.
         state = index.join(labels, "id").groupBy("token").agg(
             F.min("component").alias("first"), F.max("component").alias("last"), F.max("rank").alias("most")
         )
@@ -223,6 +225,7 @@ def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERC
         if index.isEmpty():
             break
 
+    labels = _components(reduce(DataFrame.unionByName, found))
     joined = classes.join(labels, "id", "left").select("a", "b", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return named.join(joined, ["a", "b", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
