@@ -34,7 +34,7 @@ _REACH = LENGTH - _SAMPLE + 1
 _MOST = 64
 _FLUSH_ENTRIES = 1 << 20
 _BROADCAST_BYTES = 32 << 20
-_SAMPLES = np.dtype([("name", "u8"), ("around", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "i4")])
+_SAMPLES = np.dtype([("name", "u8"), ("around", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "i4"), ("twice", "?")])
 _STRINGS = np.dtype([("name", "u8"), ("check", "u4"), ("doc", "i8"), ("start", "i4")])
 _SPANS = "doc long, start long, size long"
 
@@ -76,7 +76,10 @@ def _samples(data: np.ndarray, offsets: np.ndarray, documents: np.ndarray) -> np
     least, width = short, 1
     while 2 * width <= _REACH:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    least = np.minimum(least[:len(long)], least[_REACH - width:][:len(long)])
+    size, rest = len(long), least[_REACH - width:]
+    # Where the least name comes twice in one string, the text may repeat itself at a short distance.
+    twice = short[:size] == np.minimum(least[1:size + 1], rest[:size])
+    least = np.minimum(least[:size], rest[:size])
     ends = np.repeat(offsets[1:], np.diff(offsets))[:len(long)]
     at = np.flatnonzero(np.arange(LENGTH, LENGTH + len(long)) <= ends)
     if not len(at):
@@ -94,6 +97,7 @@ def _samples(data: np.ndarray, offsets: np.ndarray, documents: np.ndarray) -> np
     found = np.zeros(len(first), _SAMPLES)
     found["name"], found["count"] = name[first], count
     found["around"] = w.mix(long[start] * w.SALTS[0] + long[last] + count.astype(np.uint64))
+    found["twice"] = np.logical_or.reduceat(twice[at], first)
     found["doc"], found["start"] = documents[doc], start - offsets[doc]
     return found
 
@@ -156,7 +160,7 @@ def _exchange(source: DataFrame, make: Callable[[pa.RecordBatch], Iterator[np.nd
 
 
 def _settle_samples(entries: np.ndarray, done: bool) -> pa.RecordBatch:
-    """Spans of repeated surroundings, and open samples: equal names with different surroundings."""
+    """Spans of repeated surroundings, and open samples: equal names with different surroundings, or doubled ones."""
     if done:
         return _spans(entries["doc"], entries["start"], entries["count"] + LENGTH - 1, open=np.zeros(len(entries), bool))
     entries, repeats = _later(entries, "name", "around")
@@ -164,7 +168,7 @@ def _settle_samples(entries: np.ndarray, done: bool) -> pa.RecordBatch:
     alike = np.zeros(len(first) + 1, bool)
     alike[1:-1] = first[1:] == first[:-1]
     unsure = np.zeros(len(entries), bool)
-    unsure[~repeats] = alike[1:] | alike[:-1]
+    unsure[~repeats] = alike[1:] | alike[:-1] | entries["twice"][~repeats]
     keep = repeats | unsure
     entries = entries[keep]
     return _spans(entries["doc"], entries["start"], entries["count"] + LENGTH - 1, open=unsure[keep])
@@ -179,7 +183,7 @@ def _settle_strings(entries: np.ndarray, done: bool) -> pa.RecordBatch:
     new = np.ones(len(entries), bool)
     new[1:] = (entries["doc"][1:] != entries["doc"][:-1]) | (np.diff(entries["start"]) > 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(entries)) - 1
+    last = np.append(first, len(entries))[1:] - 1
     return _spans(entries["doc"][first], entries["start"][first], entries["start"][last] - entries["start"][first] + LENGTH)
 
 
@@ -263,7 +267,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     100 bytes repeat nothing. Columns named starts or sizes are not allowed.
     """
     shared_root(documents.sparkSession)
-    joined = _with_spans(documents, repeated_spans(documents).checkpoint(), "left")
+    joined, names = _with_spans(documents, repeated_spans(documents).checkpoint(), "left"), documents.columns
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,10 +276,10 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
                 if starts:
                     text = texts[i].encode()
                     texts[i] = _rest(text, _whole_characters(text, _merged(starts, sizes))).decode()
-            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in documents.columns]
-            yield pa.RecordBatch.from_arrays(columns, documents.columns)
+            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    return joined.select(*documents.columns, "starts", "sizes").mapInArrow(cut, documents.schema)
+    return joined.select(*names, "starts", "sizes").mapInArrow(cut, documents.schema)
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:
