@@ -26,15 +26,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.llm import words as w
-from holdwise.session import shared_root
+from holdwise.session import fresh_dir, shared_root
 
 LENGTH = 100
-_SAMPLE = 27
+_SAMPLE = 50
 _REACH = LENGTH - _SAMPLE + 1
-_MOST = 64
+_MOST = _REACH - 1
 _FLUSH_ENTRIES = 1 << 20
-_BROADCAST_BYTES = 32 << 20
-_SAMPLES = np.dtype([("name", "u8"), ("around", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "i4"), ("twice", "?")])
+_BROADCAST_BYTES = 48 << 20
+_SAMPLES = np.dtype([("name", "u8"), ("around", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "u1"), ("twice", "?")])
 _STRINGS = np.dtype([("name", "u8"), ("check", "u4"), ("doc", "i8"), ("start", "i4")])
 _SPANS = "doc long, start long, size long"
 
@@ -47,14 +47,17 @@ def _triple(names: np.ndarray, step: int) -> np.ndarray:
 
 
 def _names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of all strings of 27 and of 100 bytes."""
+    """Names of all strings of 50 and of 100 bytes."""
     names = data.astype(np.uint64)
     for step in (1, 3, 9):
         names = _triple(names, step)
-    long = _triple(names, _SAMPLE)
-    size = max(len(data) - LENGTH + 1, 0)
-    ahead = LENGTH - 3 * _SAMPLE
-    return names, w.mix(long[:size] * w.SALTS[1] + long[ahead:ahead + size])
+
+    def pair(size: int, part: np.ndarray, length: int) -> np.ndarray:
+        """Two overlapping stretches of ``length`` bytes name one of ``size``."""
+        count = max(len(data) - size + 1, 0)
+        return w.mix(part[:count] * w.SALTS[1] + part[size - length:size - length + count])
+
+    return pair(_SAMPLE, names, 27), pair(LENGTH, _triple(names, 27), 81)
 
 
 def _checks(data: np.ndarray) -> np.ndarray:
@@ -69,7 +72,7 @@ def _checks(data: np.ndarray) -> np.ndarray:
 
 
 def _samples(data: np.ndarray, offsets: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Sampled suffixes of a block: each stands for the strings of 100 bytes whose least 27-byte name is its own."""
+    """Sampled suffixes of a block: each stands for the strings of 100 bytes whose least 50-byte name is its own."""
     short, long = _names(data)
     if not len(long):
         return np.zeros(0, _SAMPLES)
@@ -95,7 +98,8 @@ def _samples(data: np.ndarray, offsets: np.ndarray, documents: np.ndarray) -> np
     start, last = at[first], at[first + count - 1]
     doc = np.searchsorted(offsets, start, "right") - 1
     found = np.zeros(len(first), _SAMPLES)
-    found["name"], found["count"] = name[first], count
+    # The last bytes are dropped to save traffic; a chance match of names costs a comparison, no more.
+    found["name"], found["count"] = name[first] & ~np.uint64(0xFFFF), count
     found["around"] = w.mix(long[start] * w.SALTS[0] + long[last] + count.astype(np.uint64))
     found["twice"] = np.logical_or.reduceat(twice[at], first)
     found["doc"], found["start"] = documents[doc], start - offsets[doc]
@@ -116,6 +120,22 @@ def _spans(doc: np.ndarray, start: np.ndarray, size: np.ndarray, **more: np.ndar
     return pa.RecordBatch.from_pydict({k: pa.array(np.ascontiguousarray(v)) for k, v in columns.items()})
 
 
+def _planes(entries: np.ndarray) -> bytes:
+    """Entries with their first bytes together, then their second, and so on, which compresses well."""
+    return np.ascontiguousarray(entries).view(np.uint8).reshape(len(entries), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to the shared folder and read back; smaller than a checkpoint."""
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def _exchange(source: DataFrame, make: Callable[[pa.RecordBatch], Iterator[np.ndarray]], kind: np.dtype, same: tuple[str, ...], settle: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
     """Deal the entries that ``make`` finds by their name, and settle each bucket.
 
@@ -131,9 +151,9 @@ def _exchange(source: DataFrame, make: Callable[[pa.RecordBatch], Iterator[np.nd
         bucket = (w.mix(found["name"]) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(1, buckets))
-        rows = [(i, x.tobytes()) for i, x in enumerate(np.split(found[order], cuts)) if len(x)]
+        rows = [(i, _planes(x)) for i, x in enumerate(np.split(found[order], cuts)) if len(x)]
         # Settled entries go anywhere; spread them.
-        rows += [(-1 - i, x.tobytes()) for i, x in enumerate(np.array_split(settled, 1 + len(settled) // 50_000)) if len(x)]
+        rows += [(-1 - i, _planes(x)) for i, x in enumerate(np.array_split(settled, 1 + len(settled) // 50_000)) if len(x)]
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["bucket", "entries"])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +171,7 @@ def _exchange(source: DataFrame, make: Callable[[pa.RecordBatch], Iterator[np.nd
         found: dict[bool, list[np.ndarray]] = {True: [], False: []}
         for batch in batches:
             for bucket, entries in zip(batch.column("bucket").to_pylist(), batch.column("entries").to_pylist(), strict=True):
-                found[bucket < 0].append(np.frombuffer(entries, kind))
+                found[bucket < 0].append(_from_planes(entries, kind))
         for done, entries in found.items():
             if entries:
                 yield settle(np.concatenate(entries), done)
@@ -162,7 +182,7 @@ def _exchange(source: DataFrame, make: Callable[[pa.RecordBatch], Iterator[np.nd
 def _settle_samples(entries: np.ndarray, done: bool) -> pa.RecordBatch:
     """Spans of repeated surroundings, and open samples: equal names with different surroundings, or doubled ones."""
     if done:
-        return _spans(entries["doc"], entries["start"], entries["count"] + LENGTH - 1, open=np.zeros(len(entries), bool))
+        return _spans(entries["doc"], entries["start"], entries["count"].astype(np.int64) + LENGTH - 1, open=np.zeros(len(entries), bool))
     entries, repeats = _later(entries, "name", "around")
     first = entries["name"][~repeats]
     alike = np.zeros(len(first) + 1, bool)
@@ -171,7 +191,7 @@ def _settle_samples(entries: np.ndarray, done: bool) -> pa.RecordBatch:
     unsure[~repeats] = alike[1:] | alike[:-1] | entries["twice"][~repeats]
     keep = repeats | unsure
     entries = entries[keep]
-    return _spans(entries["doc"], entries["start"], entries["count"] + LENGTH - 1, open=unsure[keep])
+    return _spans(entries["doc"], entries["start"], entries["count"].astype(np.int64) + LENGTH - 1, open=unsure[keep])
 
 
 def _settle_strings(entries: np.ndarray, done: bool) -> pa.RecordBatch:
@@ -187,12 +207,28 @@ def _settle_strings(entries: np.ndarray, done: bool) -> pa.RecordBatch:
     return _spans(entries["doc"][first], entries["start"][first], entries["start"][last] - entries["start"][first] + LENGTH)
 
 
+def _by_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
+
+
 def _with_spans(documents: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Join each document with its spans; they are broadcast only if measured to be small."""
-    packed = spans.groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")).checkpoint()
-    size = packed.agg(F.sum(F.size("starts") * 16 + 64)).first()[0] or 0
-    packed = packed.withColumnRenamed("doc", "doc_id")
-    return documents.join(F.broadcast(packed) if size <= _BROADCAST_BYTES else packed, "doc_id", how)
+    spans = _stored(spans, "spans")
+    size = spans.agg(F.sum(F.size("starts") * 16 + 64)).first()[0] or 0
+    return documents.join(F.broadcast(spans) if size <= _BROADCAST_BYTES else spans, "doc_id", how)
+
+
+def _runs(spans: DataFrame) -> DataFrame:
+    """Each document's spans joined to maximal runs."""
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("starts").to_pylist(), batch.column("sizes").to_pylist(), strict=True)
+            runs = [_merged(starts, sizes) for starts, sizes in pairs]
+            lists = [[[a for a, _ in r] for r in runs], [[b - a for a, b in r] for r in runs]]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], ["doc_id", "starts", "sizes"])
+
+    return _by_document(spans).mapInArrow(join, "doc_id long, starts array<long>, sizes array<long>")
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -207,7 +243,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         for rows, data, offsets in w.blocks(batch):
             yield _samples(data, offsets, ids[rows])
 
-    found = _exchange(texts, sample, _SAMPLES, ("name", "around"), _settle_samples, f"{_SPANS}, open boolean").checkpoint()
+    found = _exchange(texts, sample, _SAMPLES, ("name", "around"), _settle_samples, f"{_SPANS}, open boolean")
+    found = _stored(found, "samples")
 
     def strings(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         ids = batch.column("doc_id").to_numpy()
@@ -226,7 +263,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
             entries["doc"], entries["start"] = ids[rows][doc], start
             yield entries
 
-    unsure = _with_spans(texts, found.filter("open").drop("open"), "inner")
+    unsure = _with_spans(texts, _by_document(found.filter("open")), "inner")
     merged = _exchange(unsure, strings, _STRINGS, ("name", "check"), _settle_strings, _SPANS)
     return found.filter("not open").drop("open").unionByName(merged)
 
@@ -267,7 +304,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     100 bytes repeat nothing. Columns named starts or sizes are not allowed.
     """
     shared_root(documents.sparkSession)
-    joined, names = _with_spans(documents, repeated_spans(documents).checkpoint(), "left"), documents.columns
+    joined, names = _with_spans(documents, _runs(repeated_spans(documents)), "left"), documents.columns
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -285,7 +322,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
 def repeat_report(documents: DataFrame) -> DataFrame:
     """Bytes, removed bytes and runs, and the checksum of what stays, for every document."""
     shared_root(documents.sparkSession)
-    joined = _with_spans(documents.select("doc_id", "text"), repeated_spans(documents).checkpoint(), "left")
+    joined = _with_spans(documents.select("doc_id", "text"), _runs(repeated_spans(documents)), "left")
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
