@@ -149,7 +149,7 @@ def _sets(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(build, f"id {kind}, items binary")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
     """The ``pairs`` (id, pivot) whose sets are similar enough, compared exactly."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,10 +165,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     kind = pairs.schema["id"].dataType.simpleString()
     pairs = pairs.checkpoint()
-    # Few sets are in doubt; only those move.
-    asked = pairs.select("id").union(pairs.select("pivot")).distinct()
-    sets = sets.join(checked_broadcast(asked), "id", "left_semi")
-    full = pairs.join(sets, "id").join(sets.select(F.col("id").alias("pivot"), F.col("items").alias("others")), "pivot")
+    # Few sets are in doubt; only those are built and moved.
+    asked = pairs.select(F.col("id").alias("doc_id")).union(pairs.select("pivot")).distinct()
+    sets = _sets(documents.join(checked_broadcast(asked), "doc_id", "left_semi"), n)
+    full = sets.join(checked_broadcast(pairs), "id").join(sets.select(F.col("id").alias("pivot"), F.col("items").alias("others")), "pivot")
     return full.select("id", "pivot", "items", "others").mapInArrow(compare, f"id {kind}, pivot {kind}")
 
 
@@ -204,20 +204,18 @@ def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERC
     copies = named.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(F.col("doc_id").alias("id"))
     entries = _index(documents, n, percent, _frequency_sketch(documents, n)).join(checked_broadcast(copies), "id", "left_anti")
     index = _shared_entries(entries).checkpoint()
-    members = index.select("id").distinct().checkpoint()
-    sets = _sets(documents, n).join(checked_broadcast(members), "id", "left_semi").checkpoint()
-    labels = members.withColumn("component", F.col("id"))
+    labels = index.select("id").distinct().withColumn("component", F.col("id")).checkpoint()
 
     low, high, found = 0, 1, []
     while True:
-        links = _linked(_open_pairs(index, labels, low, high, percent), sets, percent).checkpoint()
+        links = _linked(_open_pairs(index, labels, low, high, percent), documents, n, percent).checkpoint()
         found.append(links)
         # A linked set takes over its pivot's label, so equal labels always mean one component.
         taken = links.join(labels.select(F.col("id").alias("pivot"), "component"), "pivot").groupBy("id").agg(F.min("component").alias("new"))
         labels = labels.join(taken, "id", "left").select("id", F.least("component", "new").alias("component")).checkpoint()
         low, high = high, PIVOT_GROWTH * high + 1
         # Lists with one label, or without sets that have yet to act as pivots, are done.
-        state = index.join(labels, "id").groupBy("token").agg(
+        state = index.join(checked_broadcast(labels), "id").groupBy("token").agg(
             F.min("component").alias("first"), F.max("component").alias("last"), F.max("rank").alias("most")
         )
         live = state.filter((F.col("first") != F.col("last")) & (F.col("most") >= low)).select("token")
@@ -244,7 +242,7 @@ def _open_pairs(index: DataFrame, labels: DataFrame, low: int, high: int, percen
 
     The position of a shared shingle bounds the overlap that is still possible after it.
     """
-    marked = index.join(labels, "id")
+    marked = index.join(checked_broadcast(labels), "id")
     pivots = marked.filter((F.col("rank") >= low) & (F.col("rank") < high)).select(
         "token", *(F.col(c).alias(f"pivot_{c}") for c in ("id", "size", "position", "rank", "component"))
     )
