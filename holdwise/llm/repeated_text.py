@@ -31,7 +31,7 @@ from holdwise.session import fresh_dir, shared_root
 LENGTH = 100
 _SAMPLE = 50
 _REACH = LENGTH - _SAMPLE + 1
-_MOST = _REACH - 1
+_MOST = _REACH
 _FLUSH_ENTRIES = 1 << 20
 _BROADCAST_BYTES = 48 << 20
 _SAMPLES = np.dtype([("name", "u8"), ("around", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "u1"), ("twice", "?")])
