@@ -210,9 +210,9 @@ def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERC
     while True:
         links = _linked(_open_pairs(index, labels, low, high, percent), documents, n, percent).checkpoint()
         found.append(links)
-        # A linked set takes over its pivot's label, so equal labels always mean one component.
-        taken = links.join(labels.select(F.col("id").alias("pivot"), "component"), "pivot").groupBy("id").agg(F.min("component").alias("new"))
-        labels = labels.join(taken, "id", "left").select("id", F.least("component", "new").alias("component")).checkpoint()
+        linked = _components(reduce(DataFrame.unionByName, found))
+        labels = labels.select("id").join(checked_broadcast(linked), "id", "left")
+        labels = labels.select("id", F.coalesce("component", "id").alias("component")).checkpoint()
         low, high = high, PIVOT_GROWTH * high + 1
         # Lists with one label, or without sets that have yet to act as pivots, are done.
         state = index.join(checked_broadcast(labels), "id").groupBy("token").agg(
@@ -223,7 +223,6 @@ def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERC
         if index.isEmpty():
             break
 
-    labels = _components(reduce(DataFrame.unionByName, found))
     joined = classes.join(labels, "id", "left").select("a", "b", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return named.join(joined, ["a", "b", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
