@@ -182,13 +182,14 @@ def invested_vs_cash(
 def rounding_gaps(lines: DataFrame, keys: Sequence[str] = ("export_id",)) -> DataFrame:
     """Portfolios whose eight rounded class shares do not add to exactly 100.00.
 
-    A zero total has null shares and is left out.
+    A zero total has null shares and is left out. Amounts of opposite sign can
+    make single shares huge, so they are added wide; only their sum is narrow.
     """
     wide = class_sums(lines, keys)
     total = _sum_columns([F.col(c) for c in CLASS_COLUMNS])
     pct_sum = None
     for c in CLASS_COLUMNS:
-        term = percent_of(F.col(c), total).cast("decimal(10,2)")
+        term = percent_of(F.col(c), total).cast("decimal(30,2)")
         pct_sum = term if pct_sum is None else pct_sum + term
     return (
         wide.where(total != 0)

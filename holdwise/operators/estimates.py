@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 
 from holdwise.functions import percent_of
 from holdwise.operators.allocation import class_items
+from holdwise.operators.lines import holding_lines
 from holdwise.schema import CLASS_COLUMNS
 
-# Relative standard deviation of the HyperLogLog++ distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the entries a distinct-count sketch keeps: it is exact up
+# to about that many values and then within a few percent.
+DISTINCT_LOG_ENTRIES = 12
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``keys`` plus an estimate of the distinct values of ``column`` (HyperLogLog++)."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(column, rsd).cast("bigint").alias("accounts"))
+def approx_distinct(df: DataFrame, keys: Sequence[str], column: str, log_entries: int = DISTINCT_LOG_ENTRIES) -> DataFrame:
+    """``keys`` plus an estimate of the distinct values of ``column`` (theta sketch)."""
+    sketch = F.theta_sketch_agg(column, log_entries)
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("accounts"))
 
 
 def class_amounts(lines: DataFrame) -> DataFrame:
@@ -63,31 +66,35 @@ def frequent_values(lines: DataFrame, column: str, min_share: float = 0.01) -> D
     )
 
 
-# Lines a sampled estimate aims to read: enough for class shares within a
-# fraction of a point even with heavy-tailed amounts. Smaller tables are
-# read whole.
-SAMPLE_LINES = 200_000
+# A line is read for certain when its absolute class amounts reach this many
+# dollars, and with proportionally smaller probability below.
+CERTAIN_DOLLARS = 20_000
 
 
-def sampled_allocation(lines: DataFrame, sample_lines: int = SAMPLE_LINES, seed: int = 17) -> DataFrame:
-    """Pooled class dollars and shares estimated from a Bernoulli sample of lines.
+def sampled_lines(positions: DataFrame, certain: float = CERTAIN_DOLLARS, seed: int = 17) -> DataFrame:
+    """Holding lines drawn with probability proportional to size, and that ``chance``.
 
-    The sampling fraction is ``sample_lines / n`` (at most 1), with ``n``
-    the number of lines counted first (a single number on the driver), so
-    the sample size stays fixed however large the table grows. A line is in the sample when a hash
-    of its id and the seed falls below the fraction, so the sample is the
-    same on every rerun and on recomputed partitions. Sampled sums are scaled
-    by ``1 / fraction`` (Horvitz-Thompson); shares are ratios of the sampled
-    sums.
+    The draw hashes the line's key at full 64-bit resolution, so copies of a
+    line share its fate, reruns draw the same lines, and small lines drop
+    out before the de-duplication. The chance depends on the line alone, so
+    the estimate behaves alike for any number of lines.
     """
-    n = lines.count()
-    fraction = F.lit(min(1.0, sample_lines / max(n, 1)))
-    u = (F.abs(F.xxhash64("export_id", "row_ord", F.lit(seed))) % 1_000_000) / 1_000_000.0
-    sample = lines.where(u < fraction)
+    gross = sum((F.abs(F.coalesce(F.col(c), F.lit(0))).cast("double") for c in CLASS_COLUMNS), F.lit(0.0))
+    draw = F.xxhash64("export_id", "row_ord", F.lit(seed)).cast("double") / 2.0**64 + 0.5
+    drawn = positions.withColumn("chance", F.least(F.lit(1.0), gross / certain)).where(draw < F.col("chance"))
+    return holding_lines(drawn)
+
+
+def sampled_allocation(positions: DataFrame, certain: float = CERTAIN_DOLLARS, seed: int = 17) -> DataFrame:
+    """Pooled class dollars and shares estimated from :func:`sampled_lines`.
+
+    Each sampled amount is divided by its line's chance (Horvitz-Thompson);
+    shares are ratios of the scaled sums.
+    """
+    sample = sampled_lines(positions, certain, seed)
     sums = sample.agg(
-        *[F.coalesce(F.sum(F.col(c).cast("double")), F.lit(0.0)).alias(c) for c in CLASS_COLUMNS]
+        *[F.coalesce(F.sum(F.col(c).cast("double") / F.col("chance")), F.lit(0.0)).alias(c) for c in CLASS_COLUMNS]
     )
-    scaled = sums.select(*[(F.col(c) / fraction).alias(c) for c in CLASS_COLUMNS])
     total = None
     for c in CLASS_COLUMNS:
         total = F.col(c) if total is None else total + F.col(c)
@@ -100,4 +107,4 @@ def sampled_allocation(lines: DataFrame, sample_lines: int = SAMPLE_LINES, seed:
         )
         for i, label, col in class_items()
     ]
-    return scaled.select(F.inline(F.array(*structs)))
+    return sums.select(F.inline(F.array(*structs)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.functions import line_total, normal_form, sum0
@@ -29,19 +29,11 @@ def repeated_lines(positions: DataFrame) -> DataFrame:
 
 
 def repeat_quarantine(positions: DataFrame) -> DataFrame:
-    """Every distinct row found at a repeated position, with how often it was delivered.
-
-    The rows are grouped by all their columns, so a line delivered many times
-    becomes one row with ``deliveries``; ``extra`` is the number of copies
-    beyond the one the holdings keep at that position.
-    """
-    variants = positions.groupBy(*_POSITION_COLUMNS).agg(F.count(F.lit(1)).alias("deliveries"))
-    repeated = repeated_lines(positions).select(*LINE_KEY, "copies")
-    return variants.join(repeated, list(LINE_KEY)).select(
-        *_POSITION_COLUMNS,
-        F.col("deliveries").cast("bigint"),
-        (F.col("copies") - 1).cast("bigint").alias("extra_at_position"),
-    )
+    """Every copy at a repeated position beyond the one that stays, one row each."""
+    repeated = positions.groupBy(*LINE_KEY).count().where(F.col("count") > 1).select(*LINE_KEY)
+    order = Window.partitionBy(*LINE_KEY).orderBy(*[c for c in _POSITION_COLUMNS if c not in LINE_KEY])
+    copies = positions.select(*_POSITION_COLUMNS).join(repeated, list(LINE_KEY), "left_semi")
+    return copies.withColumn("copy", F.row_number().over(order)).where(F.col("copy") > 1)
 
 
 def near_miss_cash_symbols(lines: DataFrame, cash_list: DataFrame) -> DataFrame:

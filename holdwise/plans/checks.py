@@ -14,15 +14,15 @@ from holdwise.sources.tables import read_cash_list, read_exports, read_positions
 def repeated_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Positions delivered more than once at one sheet position.
 
-    The rows found at repeated positions are first written to a quarantine
-    side table (a fresh folder unless ``quarantine_path`` is given).
+    The extra copies are first written to a quarantine side table (a fresh
+    folder unless ``quarantine_path`` is given).
     """
     quarantine_repeats(spark, folder, quarantine_path or f"{fresh_dir(spark, 'repeat_quarantine')}/rows")
     return qc.repeated_lines(read_positions(spark, folder))
 
 
 def quarantine_repeats(spark: SparkSession, folder: str, out_path: str) -> str:
-    """Write the distinct rows at repeated positions, with delivery counts, to a new ``out_path``."""
+    """Write every extra copy of a repeated position to a new ``out_path``."""
     qc.repeat_quarantine(read_positions(spark, folder)).write.mode("errorifexists").parquet(out_path)
     return out_path
 
@@ -78,4 +78,4 @@ def approx_frequent_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_allocation_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled class shares estimated from a sample of the holding lines."""
-    return est.sampled_allocation(lines_of(spark, folder))
+    return est.sampled_allocation(read_positions(spark, folder))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdwise.operators.history import first_deliveries, latest_exports
 from holdwise.operators.lines import flag_cash, holding_lines
-from holdwise.operators.dimensions import BROADCAST_ROW_LIMIT, checked_broadcast
+from holdwise.operators.dimensions import cash_symbols, checked_broadcast
 from holdwise.sources.tables import read_cash_list, read_exports, read_nicknames, read_positions
 
 
@@ -39,12 +40,16 @@ def latest_lines_of(spark: SparkSession, folder: str, lines: DataFrame) -> DataF
 
 
 def labelled_accounts(spark: SparkSession, folder: str) -> list[str]:
-    """The raw account ids that have a nickname, as a scope list.
+    """The raw account ids that have a nickname, as the scope that a report run stores with its rows."""
+    rows = read_nicknames(spark, folder).select("account").where(F.col("account").isNotNull()).distinct().collect()
+    return sorted(r["account"] for r in rows)
 
-    The nicknames table is a small dimension; more rows than a broadcast may
-    hold is refused rather than brought to the driver.
+
+def cash_lines_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Holding lines on the folder's cash list, flagged ``is_cash``.
+
+    Copies of a line have one symbol, so the others are dropped before the
+    de-duplication and never shuffled.
     """
-    rows = read_nicknames(spark, folder).select("account").distinct().limit(BROADCAST_ROW_LIMIT + 1).collect()
-    if len(rows) > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"more than {BROADCAST_ROW_LIMIT} nicknames; pass the scope explicitly")
-    return sorted(r["account"] for r in rows if r["account"] is not None)
+    cash = checked_broadcast(cash_symbols(read_cash_list(spark, folder)))
+    return holding_lines(read_positions(spark, folder).join(cash, "symbol"))

@@ -16,7 +16,7 @@ from holdwise.operators import accounts as acc
 from holdwise.operators import allocation as alloc
 from holdwise.operators import cash
 from holdwise.operators import lines as ln
-from holdwise.plans.common import flagged_lines_of, labelled_accounts, lines_of
+from holdwise.plans.common import cash_lines_of, flagged_lines_of, lines_of
 from holdwise.sources.tables import read_cash_list, read_nicknames, read_positions
 
 EXPORT = ["export_id"]
@@ -124,12 +124,12 @@ def report_amount_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def cash_by_account_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Cash per export, raw account and cash ticker."""
-    return cash.cash_by_account_symbol(flagged_lines_of(spark, folder), EXPORT)
+    return cash.cash_by_account_symbol(cash_lines_of(spark, folder), EXPORT)
 
 
 def cash_by_account(spark: SparkSession, folder: str) -> DataFrame:
     """Cash per export and raw account."""
-    return cash.cash_by_account(flagged_lines_of(spark, folder), EXPORT)
+    return cash.cash_by_account(cash_lines_of(spark, folder), EXPORT)
 
 
 def cash_positions_ordered(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,12 +190,14 @@ def scoped_lines(
     """Holding lines of the requested accounts (matched after unmasking).
 
     Without ``accounts``, the accounts that have a configured nickname are
-    requested: the accounts a household has chosen to label.
+    requested: the accounts a household has chosen to label. An empty list
+    means every holding line.
     """
-    accounts = list(accounts) if accounts else labelled_accounts(spark, folder)
-    return ln.scoped_lines(lines_of(spark, folder), accounts).select(
-        "export_id", "row_ord", "symbol", "account"
-    )
+    if accounts is None:
+        accounts = read_nicknames(spark, folder).select("account")
+    # Copies of a line have one account, so the scope applies before the de-duplication.
+    scoped = ln.scoped_lines(read_positions(spark, folder), accounts)
+    return ln.holding_lines(scoped).select("export_id", "row_ord", "symbol", "account")
 
 
 def holdings_detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +212,7 @@ def line_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def cash_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Holding lines on the cash list, with totals."""
-    return ln.cash_lines(lines_of(spark, folder), read_cash_list(spark, folder))
+    return ln.line_totals(cash_lines_of(spark, folder))
 
 
 def non_cash_lines(spark: SparkSession, folder: str) -> DataFrame:

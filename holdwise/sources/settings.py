@@ -30,8 +30,13 @@ def parse_documents(docs: DataFrame, kind: str) -> DataFrame:
     (:data:`DUPLICATE_KEYS_SETTING`); :func:`load_cash_lists` and
     :func:`load_nicknames` set it.
     """
+    # The parser stops at the end of the first value. A body that is one value and
+    # nothing else also parses as the only element of a list and as a member.
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"d":'), "body", F.lit("}")))
+    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & member.isNotNull()
     return docs.where(F.col("kind") == kind).select(
-        "doc_id", "path", F.try_parse_json(F.col("body")).alias("v")
+        "doc_id", "path", F.when(alone, F.try_parse_json(F.col("body"))).alias("v")
     )
 
 
@@ -43,11 +48,11 @@ def cash_lists(docs: DataFrame) -> DataFrame:
     document gives one row with a null symbol and ``ok`` false.
     """
     parsed = parse_documents(docs, "config")
-    member = F.variant_get(F.col("v"), "$.cash_symbols", "array<variant>")
+    member = F.try_variant_get(F.col("v"), "$.cash_symbols", "array<variant>")
     all_strings = F.forall(member, lambda x: F.coalesce(F.schema_of_variant(x) == "STRING", F.lit(False)))
     valid = _is_object(F.col("v")) & member.isNotNull() & F.coalesce(all_strings, F.lit(False))
     checked = parsed.withColumn("ok", valid).withColumn(
-        "tickers", F.when(F.col("ok"), F.variant_get(F.col("v"), "$.cash_symbols", "array<string>"))
+        "tickers", F.when(F.col("ok"), F.try_variant_get(F.col("v"), "$.cash_symbols", "array<string>"))
     )
     good = (
         checked.where("ok")

@@ -74,7 +74,14 @@ class SheetStore:
             headers.unpersist()
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        return self.lines_table.current(spark)
+        """Lines of each sheet's latest batch.
+
+        Every written sheet has a verdict, also one without lines, so the
+        verdicts tell which batch counts: a sheet that comes back rejected or
+        empty loses its earlier lines.
+        """
+        latest = self.verdicts_table.log.read(spark).groupBy("export_id").agg(F.max(BATCH).alias(BATCH))
+        return self.lines_table.log.read(spark).join(latest, ["export_id", BATCH], "left_semi").drop(BATCH)
 
     def rejected(self, spark: SparkSession) -> DataFrame:
         """Sheets currently rejected, with the reason."""
