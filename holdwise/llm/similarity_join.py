@@ -172,6 +172,21 @@ def _linked(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> Dat
     return full.select("id", "pivot", "items", "others").mapInArrow(compare, f"id {kind}, pivot {kind}")
 
 
+def _merged_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` after most of the components that ``links`` connect were merged.
+
+    Equal labels always mean one component. Some components may still have several labels, which
+    costs comparisons and no links.
+    """
+    side = lambda name, label: labels.select(F.col("id").alias(name), F.col("component").alias(label))
+    met = links.join(side("id", "u"), "id").join(side("pivot", "v"), "pivot").filter("u != v")
+    lower = met.groupBy(F.greatest("u", "v").alias("component")).agg(F.min(F.least("u", "v")).alias("lower"))
+    lower = checked_broadcast(lower.checkpoint())
+    for _ in range(3):
+        labels = labels.join(lower, "component", "left").select("id", F.coalesce("lower", "component").alias("component"))
+    return labels.checkpoint()
+
+
 def _components(links: DataFrame) -> DataFrame:
     """Smallest id that each linked id reaches: id, component."""
     both = links.unionByName(links.select(F.col("pivot").alias("id"), F.col("id").alias("pivot"))).distinct().checkpoint()
@@ -210,9 +225,7 @@ def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERC
     while True:
         links = _linked(_open_pairs(index, labels, low, high, percent), documents, n, percent).checkpoint()
         found.append(links)
-        linked = _components(reduce(DataFrame.unionByName, found))
-        labels = labels.select("id").join(checked_broadcast(linked), "id", "left")
-        labels = labels.select("id", F.coalesce("component", "id").alias("component")).checkpoint()
+        labels = _merged_labels(labels, links)
         low, high = high, PIVOT_GROWTH * high + 1
         # Lists with one label, or without sets that have yet to act as pivots, are done.
         state = index.join(checked_broadcast(labels), "id").groupBy("token").agg(
@@ -223,6 +236,7 @@ def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERC
         if index.isEmpty():
             break
 
+    labels = _components(reduce(DataFrame.unionByName, found))
     joined = classes.join(labels, "id", "left").select("a", "b", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return named.join(joined, ["a", "b", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
