@@ -19,11 +19,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.llm import words as w
-from holdwise.operators.dimensions import checked_broadcast
+from holdwise.operators.dimensions import BROADCAST_ROW_LIMIT, checked_broadcast
 from holdwise.session import shared_root
 
 WORDS, PERCENT = 5, 80
@@ -32,6 +32,19 @@ SKETCH_PARTS = 64
 PIVOT_GROWTH = 8
 
 
+def _saved(df: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """``df`` checkpointed, and its number of rows (or of ``counted`` ones), taken while it is written."""
+    seen = Observation()
+    rows = F.count_if(F.lit(True) if counted is None else counted)
+    saved = df.observe(seen, rows.alias("rows")).checkpoint()
+    return saved, seen.get["rows"]
+
+
+def _small(df: DataFrame, bound: int) -> DataFrame:
+    """``df`` broadcast if ``bound``, a number of rows it can't exceed, or else a count, proves it small."""
+    return F.broadcast(df) if bound <= BROADCAST_ROW_LIMIT else checked_broadcast(df)
+
+
 def _shingle_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Distinct shingle fingerprints of each document: rows, fingerprints (ascending per row), offsets."""
     for rows, data, offsets in w.blocks(batch):
@@ -149,8 +162,8 @@ def _sets(documents: DataFrame, n: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(build, f"id {kind}, items binary")
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """The ``pairs`` (id, pivot) whose sets are similar enough, compared exactly."""
+def _linked(pairs: DataFrame, count: int, documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """Those of the ``count`` ``pairs`` (id, pivot) whose sets are similar enough, compared exactly."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,24 +177,23 @@ def _linked(pairs: DataFrame, documents: DataFrame, n: int, percent: int) -> Dat
             yield batch.select(["id", "pivot"]).filter(pa.array(keep, pa.bool_()))
 
     kind = pairs.schema["id"].dataType.simpleString()
-    pairs = pairs.checkpoint()
     # Few sets are in doubt; only those are built and moved.
     asked = pairs.select(F.col("id").alias("doc_id")).union(pairs.select("pivot")).distinct()
-    sets = _sets(documents.join(checked_broadcast(asked), "doc_id", "left_semi"), n)
-    full = sets.join(checked_broadcast(pairs), "id").join(sets.select(F.col("id").alias("pivot"), F.col("items").alias("others")), "pivot")
+    sets = _sets(documents.join(_small(asked, 2 * count), "doc_id", "left_semi"), n)
+    full = sets.join(_small(pairs, count), "id").join(sets.select(F.col("id").alias("pivot"), F.col("items").alias("others")), "pivot")
     return full.select("id", "pivot", "items", "others").mapInArrow(compare, f"id {kind}, pivot {kind}")
 
 
-def _merged_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` after most of the components that ``links`` connect were merged.
+def _merged_labels(labels: DataFrame, members: int, links: DataFrame) -> DataFrame:
+    """``labels`` (``members`` rows) after most of the components that ``links`` connect were merged.
 
     Equal labels always mean one component. Some components may still have several labels, which
     costs comparisons and no links.
     """
-    side = lambda name, label: labels.select(F.col("id").alias(name), F.col("component").alias(label))
+    side = lambda name, label: _small(labels.select(F.col("id").alias(name), F.col("component").alias(label)), members)
     met = links.join(side("id", "u"), "id").join(side("pivot", "v"), "pivot").filter("u != v")
-    lower = met.groupBy(F.greatest("u", "v").alias("component")).agg(F.min(F.least("u", "v")).alias("lower"))
-    lower = checked_broadcast(lower.checkpoint())
+    lower, count = _saved(met.groupBy(F.greatest("u", "v").alias("component")).agg(F.min(F.least("u", "v")).alias("lower")))
+    lower = _small(lower, count)
     for _ in range(3):
         labels = labels.join(lower, "component", "left").select("id", F.coalesce("lower", "component").alias("component"))
     return labels.checkpoint()
@@ -189,17 +201,17 @@ def _merged_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 def _components(links: DataFrame) -> DataFrame:
     """Smallest id that each linked id reaches: id, component."""
-    both = links.unionByName(links.select(F.col("pivot").alias("id"), F.col("id").alias("pivot"))).distinct().checkpoint()
+    both, ends = _saved(links.unionByName(links.select(F.col("pivot").alias("id"), F.col("id").alias("pivot"))).distinct())
     roots = both.groupBy("id").agg(F.min("pivot").alias("near")).select("id", F.least("id", "near").alias("component")).checkpoint()
-    while True:
-        near = both.join(roots.withColumnRenamed("id", "pivot"), "pivot").groupBy("id").agg(F.min("component").alias("near"))
-        now = roots.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("root"))
+    changed = ends
+    while changed:
+        near = both.join(_small(roots.withColumnRenamed("id", "pivot"), ends), "pivot").groupBy("id").agg(F.min("component").alias("near"))
+        now = near.join(_small(roots, ends), "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("root"))
         # Taking the root's root as well makes the rounds logarithmic in the longest chain.
-        now = now.join(roots.select(F.col("id").alias("root"), F.col("component").alias("far")), "root")
-        now = now.select("id", "old", F.least("root", "far").alias("component")).checkpoint()
+        now = now.join(_small(roots.select(F.col("id").alias("root"), F.col("component").alias("far")), ends), "root")
+        now, changed = _saved(now.select("id", "old", F.least("root", "far").alias("component")), F.col("component") != F.col("old"))
         roots = now.drop("old")
-        if now.filter("component != old").isEmpty():
-            return roots
+    return roots
 
 
 def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -212,31 +224,33 @@ def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERC
     spark = documents.sparkSession
     shared_root(spark)
     documents = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    named = _classes(documents, n).checkpoint()
+    named, total = _saved(_classes(documents, n))
     classes = named.filter("n_shingles > 0").groupBy("a", "b", "n_shingles").agg(F.min("doc_id").alias("id"))
-    classes = classes.checkpoint()
+    classes, different = _saved(classes)
 
     copies = named.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(F.col("doc_id").alias("id"))
-    entries = _index(documents, n, percent, _frequency_sketch(documents, n)).join(checked_broadcast(copies), "id", "left_anti")
-    index = _shared_entries(entries).checkpoint()
-    labels = index.select("id").distinct().withColumn("component", F.col("id")).checkpoint()
+    entries = _index(documents, n, percent, _frequency_sketch(documents, n))
+    index, left = _saved(_shared_entries(entries.join(_small(copies, total - different), "id", "left_anti")))
+    labels, members = _saved(index.select("id").distinct().withColumn("component", F.col("id")))
 
     low, high, found = 0, 1, []
-    while True:
-        links = _linked(_open_pairs(index, labels, low, high, percent), documents, n, percent).checkpoint()
-        found.append(links)
-        labels = _merged_labels(labels, links)
+    while left:
+        pairs, count = _saved(_open_pairs(index, _small(labels, members), low, high, percent))
+        if count:
+            links, linked = _saved(_linked(pairs, count, documents, n, percent))
+            if linked:
+                found.append(links)
+                labels = _merged_labels(labels, members, links)
         low, high = high, PIVOT_GROWTH * high + 1
         # Lists with one label, or without sets that have yet to act as pivots, are done.
-        state = index.join(checked_broadcast(labels), "id").groupBy("token").agg(
+        state = index.join(_small(labels, members), "id").groupBy("token").agg(
             F.min("component").alias("first"), F.max("component").alias("last"), F.max("rank").alias("most")
         )
         live = state.filter((F.col("first") != F.col("last")) & (F.col("most") >= low)).select("token")
-        index = index.join(live, "token", "left_semi").checkpoint()
-        if index.isEmpty():
-            break
+        index, left = _saved(index.join(live, "token", "left_semi"))
 
-    labels = _components(reduce(DataFrame.unionByName, found))
+    if found:
+        labels = _components(reduce(DataFrame.unionByName, found))
     joined = classes.join(labels, "id", "left").select("a", "b", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return named.join(joined, ["a", "b", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -255,7 +269,7 @@ def _open_pairs(index: DataFrame, labels: DataFrame, low: int, high: int, percen
 
     The position of a shared shingle bounds the overlap that is still possible after it.
     """
-    marked = index.join(checked_broadcast(labels), "id")
+    marked = index.join(labels, "id")
     pivots = marked.filter((F.col("rank") >= low) & (F.col("rank") < high)).select(
         "token", *(F.col(c).alias(f"pivot_{c}") for c in ("id", "size", "position", "rank", "component"))
     )

@@ -86,6 +86,13 @@ def test_similarity_join_matches_all_pairs(spark, n, percent):
     assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("texts", [[], [None, "", " \n"], ["a b c d e f", "u v w x y z", "a b c d e f"]])
+def test_similarity_join_without_candidates(spark, texts):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similarity_join.similar_components(frame).collect()}
+    assert found == {i: i if not (t or "").strip() else texts.index(t) for i, t in enumerate(texts)}
+
+
 def test_reordered_passages_are_found_and_others_not(spark):
     word = lambda i: f"w{i}"
     passage = " ".join(map(word, range(40)))
