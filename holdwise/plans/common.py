@@ -31,12 +31,15 @@ def latest_of(spark: SparkSession, folder: str) -> DataFrame:
     return latest_exports(deliveries_of(spark, folder))
 
 
-def latest_lines_of(spark: SparkSession, folder: str, lines: DataFrame) -> DataFrame:
-    """``lines`` of each household's latest export, with ``household_id`` added."""
+def latest_lines_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Holding lines of each household's latest export, with ``household_id`` added.
+
+    Lines of other exports are dropped before the de-duplication and never shuffled.
+    """
     # One row per household: broadcast when proven small, so a very large
     # latest export is never gathered by a shuffle join on its id.
     latest = checked_broadcast(latest_of(spark, folder).select("household_id", "export_id"))
-    return lines.join(latest, "export_id")
+    return holding_lines(read_positions(spark, folder).join(latest, "export_id"))
 
 
 def labelled_accounts(spark: SparkSession, folder: str) -> list[str]:

@@ -10,20 +10,12 @@ from holdwise.operators import accounts as acc
 from holdwise.operators import allocation as alloc
 from holdwise.operators import history as hist
 from holdwise.operators.estimates import approx_distinct
-from holdwise.plans.common import deliveries_of, flagged_lines_of, latest_of, lines_of
+from holdwise.operators.lines import flag_cash
+from holdwise.plans.common import deliveries_of, flagged_lines_of, latest_lines_of, lines_of
+from holdwise.sources.tables import read_cash_list
 from holdwise.schema import CLASS_COLUMNS
 
 
-def latest_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Each household's latest export over the whole delivery log.
-
-    The incremental, merge-per-batch form of this job is
-    :func:`holdwise.streaming.latest.run_latest_snapshot`; its final state
-    equals this result.
-    """
-    return latest_of(spark, folder)
-
-
 def portfolio_value_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each household's total value export by export, with the change since the previous."""
     totals = alloc.portfolio_totals(lines_of(spark, folder), ["export_id"]).select(
@@ -116,34 +108,23 @@ def account_allocation_history(spark: SparkSession, folder: str) -> DataFrame:
     return _drift_rows(seq, ["household_id", "account_key"], names)
 
 
-def _latest_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """``export_id, household_id`` of each household's latest export."""
-    return latest_of(spark, folder).select("export_id", "household_id")
-
-
 def latest_household_allocation(spark: SparkSession, folder: str) -> DataFrame:
-    """Class dollars and shares of each household's latest export.
-
-    Class sums are taken per export first, so the join to the latest
-    exports meets one row per export, however large an export is.
-    """
-    wide = alloc.class_sums(lines_of(spark, folder), ["export_id"])
-    latest = wide.join(_latest_exports(spark, folder), "export_id")
-    return alloc.allocation_rows(latest, ["household_id", "export_id"])
+    """Class dollars and shares of each household's latest export."""
+    keys = ["household_id", "export_id"]
+    return alloc.allocation_rows(alloc.class_sums(latest_lines_of(spark, folder), keys), keys)
 
 
 def symbol_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Dollars, households and lines per symbol over every household's latest export.
 
-    Lines are first reduced to one row per export and symbol (partial
-    aggregation handles a ticker on a large share of the lines), then joined
-    to the latest exports and summed per symbol.
+    Lines are first reduced to one row per household and symbol (partial
+    aggregation handles a ticker on a large share of the lines), then summed
+    per symbol.
     """
-    per_export = lines_of(spark, folder).groupBy("export_id", "symbol").agg(
+    per_household = latest_lines_of(spark, folder).groupBy("household_id", "symbol").agg(
         sum0(line_total()).alias("dollars"), F.count(F.lit(1)).alias("lines")
     )
-    latest = per_export.join(_latest_exports(spark, folder), "export_id")
-    return latest.groupBy("symbol").agg(
+    return per_household.groupBy("symbol").agg(
         sum0("dollars").alias("dollars"),
         F.count_distinct("household_id").cast("bigint").alias("households"),
         F.sum("lines").cast("bigint").alias("lines"),
@@ -153,21 +134,15 @@ def symbol_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def top_cash_accounts(spark: SparkSession, folder: str, top: int = 100) -> DataFrame:
     """The ``top`` accounts with the most cash across every household's latest export.
 
-    Cash is summed per export and raw account before the join to the latest
-    exports; the ranking is a global top-k (each task keeps its best ``top``
-    rows, then they are merged), and the rank numbers are given to those
-    ``top`` rows only.
+    The ranking is a global top-k (each task keeps its best ``top`` rows,
+    then they are merged), and the rank numbers are given to those ``top``
+    rows only.
     """
-    flagged = flagged_lines_of(spark, folder)
-    per_export = (
-        flagged.where(F.col("is_cash") & F.col("account").isNotNull())
-        .groupBy("export_id", "account")
-        .agg(sum0(line_total()).alias("dollars"))
-    )
+    flagged = flag_cash(latest_lines_of(spark, folder), read_cash_list(spark, folder))
     groups = (
-        per_export.join(_latest_exports(spark, folder), "export_id")
+        flagged.where(F.col("is_cash") & F.col("account").isNotNull())
         .groupBy("household_id", "account")
-        .agg(sum0("dollars").alias("dollars"))
+        .agg(sum0(line_total()).alias("dollars"))
     )
     order = [F.col("dollars").desc(), F.col("household_id").asc(), F.col("account").asc()]
     best = groups.orderBy(*order).limit(top)
@@ -353,15 +328,12 @@ def household_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
     Dollars are summed per export and symbol (exact text) over holding lines,
     cash included; the largest symbol wins, ties by symbol code point. The
-    share is of the export's whole total, null when that total is 0. Lines
-    are reduced to one row per export and symbol before the join to the
-    latest exports, and the winner is a grouped minimum, so no group is
-    sorted.
+    share is of the export's whole total, null when that total is 0. The
+    winner is a grouped minimum, so no group is sorted.
     """
-    per_symbol = lines_of(spark, folder).groupBy("export_id", "symbol").agg(
+    latest = latest_lines_of(spark, folder).groupBy("household_id", "export_id", "symbol").agg(
         sum0(line_total()).alias("dollars")
     )
-    latest = per_symbol.join(_latest_exports(spark, folder), "export_id")
     # The smallest (negated dollars, symbol) is the largest holding, ties by symbol.
     order = F.struct((-F.col("dollars")).alias("neg_dollars"), F.col("symbol").alias("symbol"))
     ranked = latest.groupBy("household_id", "export_id").agg(

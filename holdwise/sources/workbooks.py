@@ -2,7 +2,7 @@
 
 A folder of delivered workbooks is scanned with Spark's ``binaryFile``
 source; each task decodes the workbooks of its own files with
-``mapInArrow`` and emits one row per sheet row: the file's name, the row's
+``mapInArrow`` and emits one row per sheet row: the file's path below the folder, the row's
 position (from 0) and its cell texts, left to right, with empty cells null
 and trailing empty cells cut. That is the layout of ``sheet_rows``, so the
 header checks and typed-line jobs of :mod:`holdwise.sources.sheets` apply
@@ -104,6 +104,7 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple[int, list[str | N
         try:
             shared = _shared_strings(archive)
             part = _first_sheet_part(archive)
+            row_ord = -1
             with archive.open(part) as sheet:
                 for _, element in ElementTree.iterparse(sheet):
                     if element.tag != f"{MAIN_NS}row":
@@ -115,7 +116,8 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple[int, list[str | N
                         text = _cell_text(cell, shared)
                         if text is not None and text != "":
                             cells[col] = text
-                    row_ord = int(element.get("r")) - 1
+                    # The row number is optional; without it the row follows the one before.
+                    row_ord = int(element.get("r", row_ord + 2)) - 1
                     width = max(cells) + 1 if cells else 0
                     yield row_ord, [cells.get(i) for i in range(width)]
                     element.clear()
@@ -125,10 +127,9 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple[int, list[str | N
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        paths = batch.column("path").to_pylist()
+        names = batch.column("file_name").to_pylist()
         contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            name = posixpath.basename(path)
+        for name, content in zip(names, contents):
             out_rows, out_cells = [], []
             for row_ord, cells in workbook_rows(name, content):
                 out_rows.append(row_ord)
@@ -143,24 +144,43 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xls*") -> DataFrame:
-    """``file_name, row_ord, cells`` for every workbook file under ``path``."""
+    """``file_name, row_ord, cells`` for every workbook file under the folder ``path``.
+
+    ``file_name`` is the file's path below that folder, so files of one name
+    in different subfolders stay apart.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/") + "/"
+    below = F.when(F.col("path").startswith(root), F.col("path").substr(len(root) + 1, 1 << 20))
+    name = F.coalesce(below, F.substring_index("path", "/", -1))
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(path)
-        .select("path", "content")
+        .select(name.alias("file_name"), "content")
     )
     return files.mapInArrow(_decode, GRID_SCHEMA)
 
 
+def _listed(exports: DataFrame) -> DataFrame:
+    """Each file name of the delivery log with its export, null if several exports share the name."""
+    only = F.when(F.min("export_id") == F.max("export_id"), F.min("export_id"))
+    return exports.groupBy("file_name").agg(only.alias("export_id"))
+
+
 def workbook_sheet_rows(workbooks: DataFrame, exports: DataFrame) -> DataFrame:
-    """Workbook grids as ``sheet_rows``: each file matched to its export by file name.
+    """Workbook grids as ``sheet_rows``: each file matched to its export by its delivered path.
 
-    The delivery log has one row per file; a file delivered twice keeps its
-    first export id. Files listed nowhere are left out.
+    A file delivered twice matches once. Files that match no single export
+    are left out here and listed by :func:`unmatched_workbooks`.
     """
-    named = exports.groupBy("file_name").agg(
-        F.min(F.struct("received_at", "export_id"))["export_id"].alias("export_id")
-    )
+    named = _listed(exports).where(F.col("export_id").isNotNull())
     return workbooks.join(named, "file_name").select("export_id", "row_ord", "cells")
+
+
+def unmatched_workbooks(workbooks: DataFrame, exports: DataFrame) -> DataFrame:
+    """``file_name, reason`` of workbooks that are ``unlisted`` in the delivery log or ``ambiguous`` there."""
+    listed = _listed(exports).withColumn("reason", F.when(F.col("export_id").isNull(), "ambiguous").otherwise("matched"))
+    files = workbooks.select("file_name").distinct().join(listed, "file_name", "left")
+    return files.select("file_name", F.coalesce("reason", F.lit("unlisted")).alias("reason")).where("reason != 'matched'")

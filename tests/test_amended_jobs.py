@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from holdwise.operators import allocation, estimates, quality
-from holdwise.plans import portfolio
+from holdwise.plans import portfolio, reporting
 from holdwise.schema import CLASS_COLUMNS, POSITIONS_SCHEMA
 from holdwise.session import fresh_dir
 from holdwise.sources.settings import load_cash_lists
@@ -71,3 +71,12 @@ def test_a_sheet_that_comes_back_rejected_loses_its_lines(spark):
     assert store.lines(spark).count() > 0
     store.write(sheet(["nothing", "useful"]), 1)
     assert store.lines(spark).count() == 0 and store.rejected(spark).count() == 1
+
+
+def test_full_and_household_reports_share_a_history(spark, small, tmp_path):
+    path = str(tmp_path / "history")
+    full = reporting.allocation_report_run(spark, small, history_path=path).count()
+    households = reporting.household_report_run(spark, small, history_path=path).count()
+    reporting.allocation_report_run(spark, small, history_path=path)
+    runs = {r.scope: r["count"] for r in reporting.history_of(spark, path).groupBy("scope").count().collect()}
+    assert runs == {None: full, reporting.HOUSEHOLD_SCOPE: households}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdwise.sources import sheets
 from holdwise.sources.tables import read_sheet_rows
-from holdwise.sources.workbooks import read_workbooks, workbook_sheet_rows
+from holdwise.sources.workbooks import read_workbooks, unmatched_workbooks, workbook_rows, workbook_sheet_rows
 
 
 def _col(i: int) -> str:
@@ -108,3 +108,30 @@ def test_binary_xls_fails_clearly(spark, tmp_path):
     (tmp_path / "old.xls").write_bytes(b"\xd0\xcf\x11\xe0 not a zip archive")
     with pytest.raises(Exception, match="old.xls: not an .xlsx workbook"):
         read_workbooks(spark, str(tmp_path)).collect()
+
+
+def test_files_of_one_name_stay_apart_and_unmatched_ones_are_listed(spark, tmp_path):
+    # Made-up deliveries: two households use one file name, one file is unlisted, one name has two exports.
+    for name in ("a/Holdings.xlsx", "b/Holdings.xlsx", "stray.xlsx", "twice.xlsx"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        write_xlsx(tmp_path / name, {0: [name]})
+    log = [(1, "a/Holdings.xlsx"), (1, "a/Holdings.xlsx"), (2, "b/Holdings.xlsx"), (3, "twice.xlsx"), (4, "twice.xlsx")]
+    exports = spark.createDataFrame(log, "export_id long, file_name string")
+    books = read_workbooks(spark, str(tmp_path))
+    rows = workbook_sheet_rows(books, exports).collect()
+    assert sorted((r.export_id, r.cells[0]) for r in rows) == [(1, "a/Holdings.xlsx"), (2, "b/Holdings.xlsx")]
+    assert {tuple(r) for r in unmatched_workbooks(books, exports).collect()} == {("stray.xlsx", "unlisted"), ("twice.xlsx", "ambiguous")}
+
+
+def test_rows_without_a_number_follow_the_one_before(tmp_path):
+    write_xlsx(tmp_path / "plain.xlsx", {0: ["first"], 1: ["second"], 4: ["third"], 5: ["fourth"]})
+    with zipfile.ZipFile(tmp_path / "plain.xlsx") as z:
+        parts = {n: z.read(n) for n in z.namelist()}
+    sheet = "xl/worksheets/sheet1.xml"
+    for number in (b"1", b"2", b"6"):
+        parts[sheet] = parts[sheet].replace(b'<row r="' + number + b'">', b"<row>")
+    with zipfile.ZipFile(tmp_path / "bare.xlsx", "w") as z:
+        for n, content in parts.items():
+            z.writestr(n, content)
+    rows = list(workbook_rows("bare.xlsx", (tmp_path / "bare.xlsx").read_bytes()))
+    assert rows == [(0, ["first"]), (1, ["second"]), (4, ["third"]), (5, ["fourth"])]
