@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+# Kernels hold many numbers for each byte of a block, in every Python worker of an executor.
+BLOCK_BYTES = 1 << 18
 LONG_SPAN = 512
 
 _WHITE = np.zeros(256, bool)
