@@ -1,10 +1,10 @@
 """Document quality by weak supervision: rules vote, and their accuracies are learned without labels.
 
-Each rule votes good, bad or abstains. A document's quality is a hidden class; an
-expectation-maximisation run over the corpus estimates how often each rule gives each
-vote in either class, and the posterior probability of the good class replaces the
-usual "every rule must pass". A single noisy rule can't reject a document on its own,
-while a rule that proves reliable can.
+Each rule votes good, bad or abstains. A document's class is hidden: good, or one of a few
+unrelated kinds of junk, each of which several rules look for. An expectation-maximisation run
+over the corpus estimates how often each rule gives each vote in every class, and the posterior
+probability of the good class replaces the usual "every rule must pass". A rule that misfires on
+much of the good text loses its say, while rules that agree with each other gain theirs.
 
 The run needs only how often each combination of votes occurs. There are at most
 3^rules combinations whatever the corpus size, so the counting is one distributed
@@ -13,8 +13,6 @@ aggregation and the fitting is a few vector operations on that small table.
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,53 +23,74 @@ from holdwise.session import shared_root
 GOOD, ABSTAIN, BAD = 1, 0, -1
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 KEEP_FROM = 0.5
-ITERATIONS = 100
+ITERATIONS = 200
+# Expected shares of bad votes, abstentions and good votes, and the weight of that expectation.
+USUAL, CAUGHT = (0.05, 0.1, 0.85), (0.7, 0.15, 0.15)
+EXPECTED_SHARE = 0.01
 
 
 def _share(part: str, whole: str) -> Column:
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
 
-def voting_rules() -> dict[str, tuple[Column, Column]]:
-    """Name of each rule, with its condition for a good and for a bad vote; else it abstains."""
-    symbols, repeats = _share("n_symbols", "n_words"), _share("n_repeat_words", "n_words")
-    capitals, lines = _share("n_upper", "n_chars_all"), _share("n_dup_lines", "n_lines")
-    ends, variety = _share("n_ends", "n_words"), _share("n_distinct_words", "n_words")
-    length = _share("word_chars", "n_words")
+def voting_rules() -> dict[str, dict[str, tuple[Column, Column]]]:
+    """Rules by the kind of junk they look for, with their conditions for a good and for a bad vote; else they abstain."""
+    symbols, density = _share("n_symbols", "n_words"), _share("n_symbols", "n_chars_all")
+    repeats, lines = _share("n_repeat_words", "n_words"), _share("n_dup_lines", "n_lines")
+    variety, pairs = _share("n_distinct_words", "n_words"), _share("n_distinct_pairs", "n_words")
+    capitals, shouted = _share("n_upper", "n_chars_all"), _share("n_upper", "n_words")
+    ends, digits = _share("n_ends", "n_words"), _share("n_digits", "n_chars_all")
+    length, long = _share("word_chars", "n_words"), _share("n_long_words", "n_words")
     return {
-        "symbols": (symbols < 0.02, symbols > 0.1),
-        "repeats": (repeats < 0.1, repeats > 0.3),
-        "capitals": (capitals < 0.1, capitals > 0.3),
-        "repeated_lines": (lines < 0.1, lines > 0.4),
-        "sentence_ends": (ends.between(0.01, 0.4), ends > 0.8),
-        "variety": (variety > 0.3, variety < 0.1),
-        "word_length": (length.between(3.5, 8), (length < 2) | (length > 20)),
+        "markup": {
+            "symbols": (symbols < 0.02, symbols > 0.1),
+            # No abstention: text with some prices or percentages must not look half like markup.
+            "symbol_density": (density <= 0.05, density > 0.05),
+            "word_length": (length.between(4.6, 6.6), (length < 4.5) | (length > 6.8)),
+        },
+        "repetition": {
+            "repeats": (repeats < 0.1, repeats > 0.2),
+            "repeated_lines": (lines < 0.1, lines > 0.4),
+            "variety": (variety > 0.4, variety < 0.25),
+            "word_pairs": (pairs > 0.8, pairs < 0.5),
+        },
+        "no prose": {
+            "capitals": (capitals < 0.1, capitals > 0.3),
+            "shouted_words": (shouted < 0.5, shouted > 2),
+            "sentence_ends": (ends.between(0.01, 0.4), (ends > 0.8) | (ends == 0)),
+            "long_words": (long < 0.1, long > 0.3),
+            "digits": (digits < 0.1, digits > 0.3),
+        },
     }
 
 
-def fit_votes(votes: np.ndarray, counts: np.ndarray, iterations: int = ITERATIONS) -> np.ndarray:
+def fit_votes(votes: np.ndarray, counts: np.ndarray, kinds: np.ndarray | None = None, iterations: int = ITERATIONS) -> np.ndarray:
     """Posterior probability of the good class for each combination of votes (rows) by EM.
 
-    ``counts`` weighs the combinations. The prior belief is that a document with a bad vote
-    is bad nine times in ten, and one without is good as often. It keeps half of the weight in
-    every step: junk comes in unrelated kinds, each caught by its own rule, and a free run
-    would give one kind a class of its own and call the others good. Vote shares are smoothed
-    with one pseudo-count, so no vote is ever impossible in a class.
+    ``counts`` weighs the combinations. ``kinds`` numbers the kind of junk that each rule looks
+    for (by default all look for one). Each kind has a class of its own, in which its rules are
+    expected to vote bad and the others as on good text. The expectation tells the classes apart
+    and counts as much as a hundredth of the corpus; beyond that, all shares follow the votes.
     """
     if not len(votes):
         return np.zeros(0)
+    kinds = np.zeros(votes.shape[1], int) if kinds is None else kinds
+    caught = np.arange(-1, kinds.max() + 1)[:, None] == kinds
+    expected = share = np.where(caught[:, :, None], CAUGHT, USUAL)
+    prior = np.array([0.9, *[0.1 / (len(caught) - 1)] * (len(caught) - 1)])
     seen = np.stack([votes == v for v in (BAD, ABSTAIN, GOOD)], axis=2).astype(float)
-    belief = good = np.where((votes == BAD).any(axis=1), 0.1, 0.9)
+    good = np.zeros(len(votes))
     for _ in range(iterations):
-        weight = counts * np.stack([2 - good - belief, good + belief]) / 2
-        prior = (weight.sum(axis=1) + 1) / (counts.sum() + 2)
-        share = np.einsum("ck,krv->crv", weight, seen) + 1
-        share /= share.sum(axis=2, keepdims=True)
         score = np.einsum("krv,crv->ck", seen, np.log(share)) + np.log(prior)[:, None]
-        now = 1 / (1 + np.exp(np.clip(score[0] - score[1], -700, 700)))
-        if np.abs(now - good).max() < 1e-9:
+        belongs = np.exp(score - score.max(axis=0))
+        belongs /= belongs.sum(axis=0)
+        before, good = good, belongs[0]
+        if np.abs(good - before).max() < 1e-9:
             break
-        good = now
+        weight = counts * belongs
+        prior = (weight.sum(axis=1) + 1) / (counts.sum() + len(prior))
+        share = np.einsum("ck,krv->crv", weight, seen) + (1 + EXPECTED_SHARE * counts.sum()) * expected
+        share /= share.sum(axis=2, keepdims=True)
     return good
 
 
@@ -85,21 +104,22 @@ def quality_verdicts(documents: DataFrame, keep_from: float = KEEP_FROM) -> Data
     """
     # Statistics are small beside the texts and needed twice: once to fit, once to apply.
     counted = text_statistics(documents).checkpoint()
-    rules = voting_rules()
-    vote = [F.when(good, GOOD).when(bad, BAD).otherwise(ABSTAIN) for good, bad in rules.values()]
+    rules = [(kind, *rule) for kind, group in enumerate(voting_rules().values()) for rule in group.values()]
+    vote = [F.when(good, GOOD).when(bad, BAD).otherwise(ABSTAIN) for _, good, bad in rules]
     code = sum(((v + 1) * 3**i for i, v in enumerate(vote)), F.lit(0)).cast("int")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    voted = counted.withColumn("votes", code)
+    voted = counted.withColumn("votes", code).withColumn("base_failed", failed)
     # Documents that fail by the base rule are settled; they would only blur the rules' shares.
-    table = dict(voted.filter(~failed).groupBy("votes").count().collect())
-    combinations = np.array(list(itertools.product((BAD, ABSTAIN, GOOD), repeat=len(rules))))[:, ::-1]
-    counts = np.array([table.get(i, 0) for i in range(len(combinations))], float)
-    posterior = fit_votes(combinations, counts)
-    quality = F.array(*(F.lit(round(float(p), 6)) for p in posterior))[F.col("votes")]
+    table = sorted(voted.groupBy("votes").agg(F.count_if(~F.col("base_failed"))).collect())
+    codes, counts = np.array(table, int).reshape(-1, 2).T
+    combinations = codes[:, None] // 3 ** np.arange(len(rules)) % 3 - 1
+    posterior = fit_votes(combinations, counts, np.array([kind for kind, *_ in rules]))
+    found = [(c, round(p, 6)) for c, p in zip(codes.tolist(), posterior.tolist(), strict=True)]
+    quality = documents.sparkSession.createDataFrame(found, "votes int, quality double")
     return (
-        voted.withColumn("base_failed", failed)
-        .withColumn("quality", quality)
-        .withColumn("kept", ~failed & (F.col("quality") >= keep_from))
+        voted.join(F.broadcast(quality), "votes")
+        .select(*voted.columns, "quality")
+        .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= keep_from))
     )
 
 

@@ -6,8 +6,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from holdwise.llm import discriminant, statistics, weak_supervision
 from holdwise.llm import words as w
@@ -54,6 +56,30 @@ def test_rules_reject_junk_and_keep_prose(spark, data_root):
     assert sum(junk) <= 0.2 * len(junk)
 
 
+@pytest.mark.parametrize("rule", range(7))
+def test_a_rule_that_misfires_on_a_third_of_clean_rows_rejects_none(rule):
+    # Made-up votes: clean rows, a third of them with one bad vote, and two kinds of junk.
+    clean, junk, other = np.ones(7, int), np.array([-1, -1, -1, 1, 1, 1, 1]), np.array([1, 1, 1, -1, -1, -1, 1])
+    misfired = np.where(np.arange(7) == rule, -1, clean)
+    kinds = np.array([0, 0, 0, 1, 1, 1, 1])
+    good = weak_supervision.fit_votes(np.stack([clean, misfired, junk, other]), np.array([6000, 3000, 600, 100]), kinds)
+    assert (good[:2] > 0.9).all() and (good[2:] < 0.1).all()
+
+
+def test_clean_text_with_many_prices_is_kept(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").join(labels, "doc_id", "left")
+    # Made-up prices: every sixth word of a third of the clean texts gets a currency sign.
+    priced = (F.col("quality") == 1) & (F.col("doc_id") % 3 == 0)
+    text = F.when(priced, F.regexp_replace("text", r"((?:\S+\s+){5})(\S)", "$1\\$$2")).otherwise(F.col("text"))
+    found = weak_supervision.quality_verdicts(documents.select("doc_id", text.alias("text"))).filter("not base_failed")
+    rows = found.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id").select("label", "kept", "n_symbols").collect()
+    assert sum(r.label == 1 and r.n_symbols > 0 for r in rows) > 50
+    assert all(r.kept for r in rows if r.label == 1)
+    assert not any(r.kept for r in rows if r.label == 0)
+
+
 def test_votes_of_an_empty_corpus():
     votes = np.array([[1, 1], [-1, 0]])
     assert np.isfinite(weak_supervision.fit_votes(votes, np.zeros(2))).all()
