@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.llm import words as w
+from holdwise.llm.row_keys import ROW_KEY, with_row_keys
 from holdwise.session import fresh_dir, shared_root
 
 LENGTH = 100
@@ -208,14 +209,14 @@ def _settle_strings(entries: np.ndarray, done: bool) -> pa.RecordBatch:
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
+    return spans.groupBy(F.col("doc").alias(ROW_KEY)).agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
 
 
 def _with_spans(documents: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Join each document with its spans; they are broadcast only if measured to be small."""
     spans = _stored(spans, "spans")
     size = spans.agg(F.sum(F.size("starts") * 16 + 64)).first()[0] or 0
-    return documents.join(F.broadcast(spans) if size <= _BROADCAST_BYTES else spans, "doc_id", how)
+    return documents.join(F.broadcast(spans) if size <= _BROADCAST_BYTES else spans, ROW_KEY, how)
 
 
 def _runs(spans: DataFrame) -> DataFrame:
@@ -226,20 +227,21 @@ def _runs(spans: DataFrame) -> DataFrame:
             pairs = zip(batch.column("starts").to_pylist(), batch.column("sizes").to_pylist(), strict=True)
             runs = [_merged(starts, sizes) for starts, sizes in pairs]
             lists = [[[a for a, _ in r] for r in runs], [[b - a for a, b in r] for r in runs]]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], ["doc_id", "starts", "sizes"])
+            yield pa.RecordBatch.from_arrays([batch.column(ROW_KEY), *(pa.array(x, pa.list_(pa.int64())) for x in lists)], [ROW_KEY, "starts", "sizes"])
 
-    return _by_document(spans).mapInArrow(join, "doc_id long, starts array<long>, sizes array<long>")
+    return _by_document(spans).mapInArrow(join, f"{ROW_KEY} long, starts array<long>, sizes array<long>")
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """Spans (doc, start, size in bytes) that cover every 100-byte string with an earlier equal one.
 
-    Earlier means in a document of smaller doc_id, or in the same one before. Spans may overlap.
+    ``documents`` has row keys, and doc is one of them. Earlier means in a row of smaller key, or
+    in the same one before. Spans may overlap.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select(ROW_KEY, F.col("text").cast("string").alias("text"))
 
     def sample(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        ids = batch.column("doc_id").to_numpy()
+        ids = batch.column(ROW_KEY).to_numpy()
         for rows, data, offsets in w.blocks(batch):
             yield _samples(data, offsets, ids[rows])
 
@@ -247,7 +249,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     found = _stored(found, "samples")
 
     def strings(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        ids = batch.column("doc_id").to_numpy()
+        ids = batch.column(ROW_KEY).to_numpy()
         starts, sizes = batch.column("starts"), batch.column("sizes")
         for rows, data, offsets in w.blocks(batch):
             part = slice(rows.start, rows.stop)
@@ -300,11 +302,13 @@ def _whole_characters(text: bytes, runs: list[tuple[int, int]]) -> list[tuple[in
 def cut_repeats(documents: DataFrame) -> DataFrame:
     """``documents``, all columns, with every repeated string cut from the texts; whole characters only.
 
-    doc_id must be an integer and unique. Null and empty texts stay as they are; texts of under
-    100 bytes repeat nothing. Columns named starts or sizes are not allowed.
+    doc_id must be an integer. Of rows that share one, the first keeps its text; the others count as
+    later than every other row, as do rows without an id. Null and empty texts stay as they are; texts
+    of under 100 bytes repeat nothing. Columns named starts, sizes, row_key or row_place are not allowed.
     """
     shared_root(documents.sparkSession)
-    joined, names = _with_spans(documents, _runs(repeated_spans(documents)), "left"), documents.columns
+    keyed, names = with_row_keys(documents), documents.columns
+    joined = _with_spans(keyed, _runs(repeated_spans(keyed)), "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -320,9 +324,10 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:
-    """Bytes, removed bytes and runs, and the checksum of what stays, for every document."""
+    """Bytes, removed bytes and runs, and the checksum of what stays, for every row."""
     shared_root(documents.sparkSession)
-    joined = _with_spans(documents.select("doc_id", "text"), _runs(repeated_spans(documents)), "left")
+    keyed = with_row_keys(documents.select("doc_id", "text"))
+    joined = _with_spans(keyed, _runs(repeated_spans(keyed)), "left")
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

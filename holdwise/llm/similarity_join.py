@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.llm import words as w
+from holdwise.llm.row_keys import ROW_KEY, with_row_keys
 from holdwise.operators.dimensions import BROADCAST_ROW_LIMIT, checked_broadcast
 from holdwise.session import shared_root
 
@@ -284,10 +285,16 @@ def _open_pairs(index: DataFrame, labels: DataFrame, low: int, high: int, percen
 
 
 def one_of_each(documents: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``documents``, all columns, with only the smallest id of each group of near duplicates."""
-    found = similar_components(documents, n, percent)
-    dropped = found.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(checked_broadcast(dropped), "doc_id", "left_anti").select(documents.columns)
+    """``documents``, all columns, with only the smallest id of each group of near duplicates.
+
+    doc_id must be an integer. Rows that share one are compared like any others: of equal texts one
+    row stays, and a different text stays too.
+    """
+    shared_root(documents.sparkSession)
+    keyed = with_row_keys(documents)
+    found = similar_components(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), n, percent)
+    dropped = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(ROW_KEY))
+    return keyed.join(checked_broadcast(dropped), ROW_KEY, "left_anti").select(documents.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,6 +93,13 @@ def test_similarity_join_without_candidates(spark, texts):
     assert found == {i: i if not (t or "").strip() else texts.index(t) for i, t in enumerate(texts)}
 
 
+def test_one_row_stays_of_repeated_rows_and_other_texts_of_their_id(spark):
+    text, other = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(50))
+    frame = spark.createDataFrame([(1, "en", text), (1, "en", text), (1, "en", other), (2, "fr", text + " end")], "doc_id long, lang string, text string")
+    kept = similarity_join.one_of_each(frame)
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, "en", other), (1, "en", text)]
+
+
 def test_reordered_passages_are_found_and_others_not(spark):
     word = lambda i: f"w{i}"
     passage = " ".join(map(word, range(40)))

@@ -62,5 +62,16 @@ def test_cut_keeps_columns_and_whole_characters(spark):
     assert set(found[1].text) == {"é"}
 
 
+def test_the_first_of_rows_with_one_id_keeps_its_text(spark):
+    rng = random.Random(5)
+    text, other, lost = ("".join(rng.choice("abcdefgh ") for _ in range(300)) for _ in range(3))
+    rows = [(1, text), (1, text), (1, other), (2, text), (2**63 - 1, other), (None, lost), (None, lost), (3, "short")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    cut = [(r.doc_id, r.text) for r in repeated_text.cut_repeats(frame).collect()]
+    assert sorted(i or 0 for i, _ in cut) == sorted(i or 0 for i, _ in rows)
+    assert sorted(t for _, t in cut if t) == sorted([text, other, lost, "short"])
+    assert sum(r.n_removed for r in repeated_text.repeat_report(frame).collect()) == 4 * 300
+
+
 def test_empty_table(spark):
     assert repeated_text.repeat_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
