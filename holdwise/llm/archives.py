@@ -44,19 +44,20 @@ def write_archives(pages: DataFrame, path: str, date: str = UNDATED) -> None:
 
     Of equal payloads of at least 100 bytes, that of the smallest page_id is a response record and
     the others revisit it. A null html is an empty payload; a null url leaves the target out; white
-    space in a url is percent-encoded. Rows that repeat a page_id are written once each.
+    space in a url is percent-encoded. Rows that repeat a page_id are written once each, whatever
+    their payloads. Pages with a null page_id share a record id without a number and are stored whole.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
-    sized = pages.select("page_id", "url", html.alias("html"))
-    digests = sized.select("page_id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("size"))
+    sized = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
+    digests = sized.select("page_id", "digest", F.octet_length("html").alias("size"))
     large = digests.filter(F.col("size") >= SMALLEST_REVISITED)
     firsts = large.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1")
     revisits = (
         large.join(firsts, "digest").filter(F.col("page_id") != F.col("first_id"))
-        .select("page_id", "first_id").distinct().checkpoint()
+        .select("page_id", "digest", "first_id").distinct().checkpoint()
     )
-    marked = sized.join(checked_broadcast(revisits), "page_id", "left")
-    name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    marked = sized.join(checked_broadcast(revisits), ["page_id", "digest"], "left")
+    name = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("unknown")), F.lit(">"))
     revisit = F.col("first_id").isNotNull()
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -70,7 +71,7 @@ def write_archives(pages: DataFrame, path: str, date: str = UNDATED) -> None:
         _line("WARC-Date", F.lit(date)),
         F.coalesce(_line("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")), F.lit("")),
         F.when(revisit, _line("WARC-Refers-To", name(F.col("first_id")))).otherwise(""),
-        _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2("html", 256))),
+        _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
         _line("Content-Type", F.lit("application/http; msgtype=response")),
         _line("Content-Length", (F.octet_length(http) + F.octet_length(kept)).cast("string")),
         F.lit("\r\n"), http, kept,
@@ -230,7 +231,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every row of ``pages``, read the archives back and describe each page's record."""
     path = fresh_dir(spark, "archives")
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
-    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     stored = F.when(F.col("record_type") == "response", F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1))
     return read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", stored.alias("payload_digest"), "record_type",

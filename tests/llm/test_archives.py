@@ -47,6 +47,20 @@ def test_empty_table_gives_no_records(spark):
     assert archives.read_archives(spark, path).count() == 0
 
 
+def test_pages_without_an_id_and_with_several_payloads_come_back(spark):
+    # Made-up pages: null ids between others, and an id with a copy of another page and a payload of its own.
+    copied, own = "c" * 200, "o" * 300
+    rows = [(1, copied), (None, "n" * 150), (2, copied), (2, own), (None, copied), (None, None), (3, "last")]
+    folder = fresh_dir(spark, "pages-test")
+    pages = spark.createDataFrame([(i, None, t) for i, t in rows], "page_id long, url string, html string")
+    pages.coalesce(1).write.parquet(f"{folder}/pages.parquet")
+    found = archives.archived_pages(spark, folder).collect()
+    digest = lambda text: hashlib.sha256((text or "").encode()).hexdigest()
+    key = lambda row: (row[0] or 0, row[1])
+    assert sorted(((r.page_id, r.payload_digest) for r in found), key=key) == sorted(((i, digest(t)) for i, t in rows), key=key)
+    assert [(r.page_id, r.payload_digest, r.refers_to) for r in found if r.record_type == "revisit"] == [(2, digest(copied), 1)]
+
+
 def test_every_page_comes_back(spark, small):
     pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{small}/pages.parquet").collect()}
     found = archives.archived_pages(spark, small).collect()
