@@ -3,7 +3,8 @@
 Windows of 13 words are compared. Sending each on its own would move every word 13 times, so
 consecutive windows that share a minimiser, the rarest pair of words in them, travel together as
 one packed string to that pair's bucket. Equal windows have equal minimisers and so meet there,
-where sorting finds the first document of each window.
+where sorting finds the first document of each window. A string holds 64-bit fingerprints of its
+windows; as it has six or seven of them on average, its words would take twice the space.
 
 A common passage is no hot bucket: the rarest pair decides, so windows that reach into different
 surroundings go to different buckets, and windows within the passage are equal strings, of which
@@ -16,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,8 @@ from holdwise.operators.dimensions import checked_broadcast
 WINDOW = 13
 # A row without an id comes after all others.
 NO_ID = (1 << 63) - 1
-SPANS = "doc long, content long, first long, last long"
-PACKED = f"minimiser long, packed binary, {SPANS}"
+SPANS = "doc long, content long, first int, last int"
+PACKED = f"minimiser int, packed binary, {SPANS}"
 
 
 def _pairs(hashes: np.ndarray) -> np.ndarray:
@@ -57,49 +59,49 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _super_kmers(window: int, ranks: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packed strings with their minimisers; rows without a string are spans that are settled already."""
+    """Packed windows with their minimisers; rows without windows are spans that are settled already."""
     for batch in batches:
         ids, contents = (batch.column(c).to_numpy() for c in ("doc", "content"))
         for rows, data, offsets in w.blocks(batch, limit=4 * w.BLOCK_BYTES):
             starts, lengths, doc = w.words(data, offsets)
-            if len(starts) < window:
-                continue
             hashes = w.span_hash(data, starts, lengths)
-            pairs = _pairs(hashes)
-            key = (ranks[sketches.bucket_of(pairs)].astype(np.uint64) << np.uint64(56)) | (pairs >> np.uint64(8))
-            least = np.lib.stride_tricks.sliding_window_view(key, window - 1).min(axis=1)
-            at = np.flatnonzero(doc[:len(least)] == doc[window - 1:])
+            names, at = w.ngrams(hashes, doc, window)
             if not len(at):
                 continue
+            pairs = _pairs(hashes)
+            key = (ranks[sketches.bucket_of(pairs)].astype(np.uint64) << np.uint64(56)) | (pairs >> np.uint64(8))
+            least = np.lib.stride_tricks.sliding_window_view(key, window - 1).min(axis=1)[at]
             new = np.ones(len(at), bool)
-            new[1:] = (np.diff(at) > 1) | (least[at[1:]] != least[at[:-1]]) | (doc[at[1:]] != doc[at[:-1]])
+            new[1:] = (np.diff(at) > 1) | (least[1:] != least[:-1])
             begin = np.flatnonzero(new)
-            first, last = at[begin], at[np.append(begin[1:], len(at)) - 1] + window
+            end = np.append(begin[1:], len(at))
+            first, last = at[begin], at[end - 1] + window
 
-            text, where = _joined(data, starts, lengths)
-            begins, sizes = where[first], where[last] - where[first] - 1
-            name = w.span_hash(text, begins, sizes)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w.mix(names * w.SALTS[0]), dtype=np.uint64)])
+            string = w.mix((sums[end] - sums[begin]) * w.SALTS[1] + names[begin])
             own = ids[rows][doc[first]]
-            order = np.lexsort((own, name))
-            group = np.concatenate([[0], np.cumsum(name[order][1:] != name[order][:-1])])
-            earliest = own[order][np.searchsorted(group, group)]
+            order = np.lexsort((own, string))
+            group = np.concatenate([[0], np.cumsum(string[order][1:] != string[order][:-1])])
             later = np.zeros(len(first), bool)
-            later[order] = own[order] > earliest
+            later[order] = own[order] > own[order][np.searchsorted(group, group)]
 
             word = np.searchsorted(doc, np.arange(len(offsets)))
-            sent = np.flatnonzero(~later)
-            view = text.tobytes()
-            packed = [view[a:a + n] for a, n in zip(begins[sent].tolist(), sizes[sent].tolist(), strict=True)]
+            sent, view = np.flatnonzero(~later), names.tobytes()
+            packed = [view[8 * a:8 * b] for a, b in zip(begin[sent].tolist(), end[sent].tolist(), strict=True)]
             covered = _covered(first[later], last[later], len(starts))
             breaks = word[1:-1][(word[1:-1] > 0) & (word[1:-1] < len(starts))]
             a, b = _runs(covered)
             # A run may go on into the next document.
             a, b = np.union1d(a, breaks[covered[breaks]]), np.union1d(b, breaks[covered[breaks - 1]])
-            for minimiser, strings, x, y in ((least[first[sent]], packed, first[sent], last[sent]), (w.mix(hashes[a]), None, a, b)):
+            for bucket, strings, x, y in (
+                (w.mix(least[begin[sent]]), pa.array(packed, pa.binary()), first[sent], last[sent]),
+                (w.mix(hashes[a]), pa.nulls(len(a), pa.binary()), a, b),
+            ):
                 owner = doc[x]
                 yield pa.RecordBatch.from_pydict({
-                    "minimiser": minimiser.view(np.int64), "packed": pa.array(strings, pa.binary()) if strings is not None else pa.nulls(len(x), pa.binary()),
-                    "doc": ids[rows][owner], "content": contents[rows][owner], "first": x - word[owner], "last": y - word[owner],
+                    "minimiser": bucket.astype(np.uint32).view(np.int32), "packed": strings,
+                    "doc": ids[rows][owner], "content": contents[rows][owner],
+                    "first": (x - word[owner]).astype(np.int32), "last": (y - word[owner]).astype(np.int32),
                 })
 
 
@@ -121,29 +123,30 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _later_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of each bucket's windows that a smaller document has as well, and the settled ones."""
-    spans = ["doc", "content", "first", "last"]
     for batch in _whole_buckets(batches):
         settled = batch.column("packed").is_null()
-        yield batch.filter(settled).select(spans)
-        batch = batch.filter(settled.to_numpy(zero_copy_only=False) == 0) if len(batch) else batch
+        yield batch.filter(settled).select(["doc", "content", "first", "last"])
+        batch = batch.filter(pc.invert(settled))
         if not len(batch):
             continue
-        ids = batch.column("doc").to_numpy()
-        rows, data, offsets = next(w.blocks(batch, "packed", limit=1 << 62))
-        starts, lengths, row = w.words(data, offsets)
-        names, at = w.ngrams(w.span_hash(data, starts, lengths), row, window)
-        own = ids[row[at]]
+        ids, packed = batch.column("doc").to_numpy(), batch.column("packed")
+        names = np.frombuffer(b"".join(packed.to_pylist()), np.uint64)
+        row = np.repeat(np.arange(len(ids)), pc.binary_length(packed).to_numpy() // 8)
+        own = ids[row]
         order = np.lexsort((own, names))
         group = np.concatenate([[0], np.cumsum(names[order][1:] != names[order][:-1])])
-        later = np.zeros(len(starts), bool)
-        later[at[order]] = own[order] > own[order][np.searchsorted(group, group)]
-        a, b = _runs(later)
-        # Windows end twelve words before their string does, so a run stays in its string.
-        owner, first = row[a], np.searchsorted(row, row[a])
-        begin = batch.column("first").to_numpy()[owner]
+        later = np.zeros(len(names), bool)
+        later[order] = own[order] > own[order][np.searchsorted(group, group)]
+        # Runs of later windows, each within its string.
+        new = np.ones(len(names), bool)
+        new[1:] = row[1:] != row[:-1]
+        a = np.flatnonzero(later & (new | ~np.append(False, later[:-1])))
+        b = np.flatnonzero(later & (np.append(new[1:], True) | ~np.append(later[1:], False)))
+        owner = row[a]
+        begin = batch.column("first").to_numpy()[owner] - np.flatnonzero(new)[owner]
         yield pa.RecordBatch.from_pydict({
             "doc": ids[owner], "content": batch.column("content").to_numpy()[owner],
-            "first": begin + a - first, "last": begin + b - first + window - 1,
+            "first": (begin + a).astype(np.int32), "last": (begin + b + window).astype(np.int32),
         })
 
 
