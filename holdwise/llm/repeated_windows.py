@@ -150,6 +150,22 @@ def _later_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         })
 
 
+def _merged_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's spans with those that touch or overlap made one, as neighbouring strings leave many."""
+    for batch in batches:
+        lists = batch.column("spans")
+        flat = lists.flatten()
+        above = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()) << 32
+        first, last = (np.sort(flat.field(c).to_numpy() + above) for c in ("first", "last"))
+        new = np.ones(len(first), bool)
+        new[1:] = (first[1:] > last[:-1]) | (first[1:] >> 32 != first[:-1] >> 32)
+        first, last = first[new], last[np.append(new[1:], True)[:len(last)]]
+        ends = [pa.array((x & 0xFFFFFFFF).astype(np.int32)) for x in (first, last)]
+        offsets = pa.array(np.searchsorted(first >> 32, np.arange(len(lists) + 1)).astype(np.int32))
+        merged = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(ends, ["first", "last"]))
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("content"), merged], ["doc", "content", "spans"])
+
+
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """Spans of words that lie in a window which also starts in a document with a smaller id.
 
@@ -168,7 +184,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     packed = keyed.mapInArrow(lambda batches: _super_kmers(window, ranks.value, batches), PACKED)
     dealt = packed.repartition("minimiser").sortWithinPartitions("minimiser")
     found = dealt.mapInArrow(lambda batches: _later_windows(window, batches), SPANS)
-    return found.groupBy("doc", "content").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    lists = found.groupBy("doc", "content").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return lists.mapInArrow(_merged_spans, "doc long, content long, spans array<struct<first: int, last: int>>")
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
