@@ -14,7 +14,7 @@ joining the kept paths with each other.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass, fields
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ PART_OF_LONGER = 50
 BLOCK_BYTES = 4 << 20
 RANGES_PER_PARTITION = 4
 NO_LANGUAGE = "und"
+SHARES = 64
 
 _LOWER = w.lower_ascii(np.arange(256, dtype=np.uint8))
 _LOWER[list(b".,;:!?")] = 0x0A
@@ -98,7 +99,8 @@ class PhraseCounts:
         part = _range(_step(self.first, self.second), count)
         after = np.concatenate([[0], np.cumsum(self.tails)])
         for i, a, b in _groups(part):
-            yield i, PhraseCounts(*(x[a:b] for x in astuple(self)[:4]), *(x[after[a]:after[b]] for x in astuple(self)[4:]))
+            c, d = after[a], after[b]
+            yield i, PhraseCounts(self.first[a:b], self.second[a:b], self.pairs[a:b], self.tails[a:b], self.third[c:d], self.triples[c:d])
 
 
 def _range(state: np.ndarray, count: int) -> np.ndarray:
@@ -140,7 +142,7 @@ def _packed(count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
                     texts = [lower[s:s + n].tobytes() for s, n in zip(starts[own[at[a:b]]].tolist(), lengths[own[at[a:b]]].tolist(), strict=True)]
                     out.setdefault(i, {}).update(words=b" ".join(texts), counts=counts[a:b])
                 for i, phrases in PhraseCounts.build(hashes[own], piece[own]).ranges(count):
-                    out.setdefault(i, {}).update(zip(PARTS, astuple(phrases), strict=True))
+                    out.setdefault(i, {}).update(vars(phrases))
                 columns: dict[str, list] = {name: [] for name in names}
                 for i, values in out.items():
                     columns["lang"].append(lang)
@@ -257,8 +259,13 @@ def collocations(documents: DataFrame, least: int = LEAST, shown: int = SHOWN) -
     three = three.withColumn("cut", F.least(*cuts)).select(
         "lang", F.concat_ws(" ", "word_a", "word_b", "word_c").alias("phrase"), F.col("count").alias("a"), "cut.l", "cut.r", "cut.score"
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = two.unionByName(three).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= shown)
+
+    def first(frame: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        return frame.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= shown)
+
+    # Each share of a language sends no more than its own first phrases to the last ranking.
+    ranked = first(first(two.unionByName(three).withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))), "lang", "share"), "lang")
     return ranked.join(F.broadcast(n), "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
