@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 
 
 def first_deliveries(exports: DataFrame) -> DataFrame:
-    """One row per ``export_id`` with the values of its earliest delivery."""
+    """One row per ``export_id`` with the values of its earliest delivery.
+
+    Deliveries received at the same moment are told apart by the least
+    ``exported_at``, then household, layout and file name.
+    """
     first = F.min(
-        F.struct("received_at", "household_id", "exported_at", "file_name", "layout")
+        F.struct("received_at", "exported_at", "household_id", "layout", "file_name")
     ).alias("d")
     return exports.groupBy("export_id").agg(first).select(
         "export_id",

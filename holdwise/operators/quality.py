@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdwise.functions import line_total, normal_form, sum0
 from holdwise.operators.dimensions import cash_symbols, checked_broadcast
+from holdwise.operators.history import first_deliveries
 from holdwise.operators.lines import LINE_KEY
 from holdwise.schema import CLASS_COLUMNS, POSITIONS_SCHEMA
 
@@ -108,18 +109,9 @@ def symbol_description_conflicts(positions: DataFrame) -> DataFrame:
 
 def late_exports(exports: DataFrame, threshold_seconds: int = 86_400) -> DataFrame:
     """Exports whose first arrival came more than ``threshold_seconds`` after the snapshot."""
-    first = exports.groupBy("export_id").agg(
-        F.min(F.struct("received_at", "household_id", "exported_at")).alias("d")
-    )
-    delay = F.floor(
-        (F.unix_micros(F.col("d.received_at")) - F.unix_micros(F.col("d.exported_at"))) / 1_000_000
-    ).cast("bigint")
-    return first.select(
-        "export_id",
-        F.col("d.household_id").alias("household_id"),
-        F.col("d.exported_at").alias("exported_at"),
-        F.col("d.received_at").alias("received_at"),
-        delay.alias("delay_seconds"),
+    delay = F.floor((F.unix_micros("received_at") - F.unix_micros("exported_at")) / 1_000_000).cast("bigint")
+    return first_deliveries(exports).select(
+        "export_id", "household_id", "exported_at", "received_at", delay.alias("delay_seconds")
     ).where(
         F.unix_micros("received_at") - F.unix_micros("exported_at") > threshold_seconds * 1_000_000
     )
@@ -138,9 +130,7 @@ def export_redeliveries(exports: DataFrame) -> DataFrame:
 def empty_exports(exports: DataFrame, positions: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Delivered exports with nothing to analyse: ``no_lines`` or ``no_holdings``."""
     # An id delivered twice is judged by the layout of its first delivery.
-    delivered = exports.groupBy("export_id").agg(
-        F.min(F.struct("received_at", "layout"))["layout"].alias("layout")
-    )
+    delivered = first_deliveries(exports).select("export_id", "layout")
     table_stats = positions.groupBy("export_id").agg(
         F.count_if(F.col("symbol").isNotNull()).alias("holding_rows")
     )

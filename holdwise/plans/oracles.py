@@ -10,6 +10,8 @@ join with the eight-row class list.
 
 from __future__ import annotations
 
+from holdwise.schema import NULL_TOKENS
+
 # --- shared fragments --------------------------------------------------------
 
 _LINES = "lines AS (SELECT DISTINCT * FROM positions WHERE symbol IS NOT NULL)"
@@ -38,9 +40,9 @@ _TOTAL = (
 _WS = r"[\s\x0B\x{85}\p{Z}]"
 _KEY = "replace(regexp_replace(account, '^" + _WS + "+|" + _WS + "+$', '', 'g'), '*', '')"
 _DELIVERIES = (
-    "deliveries AS (SELECT export_id, arg_min(household_id, received_at) AS household_id, "
-    "arg_min(exported_at, received_at) AS exported_at, min(received_at) AS received_at "
-    "FROM exports GROUP BY export_id)"
+    "deliveries AS (SELECT export_id, household_id, file_name, layout, exported_at, received_at FROM exports "
+    "QUALIFY row_number() OVER (PARTITION BY export_id "
+    "ORDER BY received_at, exported_at, household_id, layout, file_name) = 1)"
 )
 _LATEST = (
     "latest AS (SELECT household_id, arg_max(export_id, (exported_at, export_id)) AS export_id, "
@@ -295,8 +297,7 @@ EXPORT_REDELIVERIES_SQL = """SELECT export_id, count(*) AS deliveries,
        count(DISTINCT (household_id, file_name, layout, exported_at, received_at)) = 1 AS identical
 FROM exports GROUP BY export_id HAVING count(*) > 1"""
 
-EMPTY_EXPORTS_SQL = """WITH e AS (SELECT export_id, arg_min(layout, (received_at, layout)) AS layout
-           FROM exports GROUP BY export_id),
+EMPTY_EXPORTS_SQL = f"""WITH {_DELIVERIES}, e AS (SELECT export_id, layout FROM deliveries),
 p AS (SELECT export_id, count(*) FILTER (WHERE symbol IS NOT NULL) AS holding FROM positions GROUP BY export_id),
 s AS (SELECT DISTINCT export_id FROM sheet_rows WHERE row_ord >= 2)
 SELECT e.export_id, e.layout,
@@ -318,10 +319,7 @@ LATEST_SNAPSHOT_UPSERT_SQL = f"""WITH {_DELIVERIES}, {_LATEST}
 SELECT l.household_id, l.export_id, l.exported_at, d.received_at, l.exports_seen
 FROM latest l JOIN deliveries d USING (export_id)"""
 
-STREAMING_EXPORT_DEDUP_SQL = """SELECT export_id, arg_min(household_id, received_at) AS household_id,
-       arg_min(file_name, received_at) AS file_name, arg_min(layout, received_at) AS layout,
-       arg_min(exported_at, received_at) AS exported_at, min(received_at) AS received_at
-FROM exports GROUP BY export_id"""
+STREAMING_EXPORT_DEDUP_SQL = f"WITH {_DELIVERIES} SELECT * FROM deliveries"
 
 STREAMING_DAILY_ARRIVALS_SQL = """WITH first AS (SELECT export_id, min(received_at) AS r FROM exports GROUP BY export_id),
 days AS (SELECT CAST(received_at AS DATE) AS day, count(*) AS files,
@@ -501,6 +499,66 @@ SELECT s.export_id,
 FROM sheets s LEFT JOIN hdr h USING (export_id)"""
 
 
+# --- the book of all households, sheets and tables alike --------------------------
+
+_NULL_TOKENS = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+_SHEET_LINES = f"""headers AS (SELECT export_id, list_transform(cells, lambda c: regexp_replace(c, '^{_WS}+|{_WS}+$', '', 'g')) AS names
+  FROM sheet_rows WHERE row_ord = 1),
+usable_headers AS (SELECT export_id, names FROM headers
+  WHERE list_has_all(names, ['Symbol', 'Description', 'Account']) AND len(list_distinct(names)) = len(names)
+    AND len(list_filter(names, lambda n: n IS NULL OR n = '')) = 0),
+cells AS (SELECT s.export_id, s.row_ord, s.cells[list_position(names, 'Symbol')] AS symbol, s.cells[list_position(names, 'Account')] AS account,
+    unnest(names) AS asset_class, unnest(list_transform(range(1, len(names) + 1), lambda i: s.cells[i])) AS cell
+  FROM sheet_rows s JOIN usable_headers USING (export_id) WHERE s.row_ord >= 2),
+sheet_lines AS (SELECT export_id, row_ord, symbol, CASE WHEN account NOT IN ({_NULL_TOKENS}) THEN account END AS account, asset_class, cell,
+    regexp_replace(cell, '^{_WS}+|{_WS}+$', '', 'g') AS plain,
+    CASE WHEN cell NOT IN ({_NULL_TOKENS}) AND regexp_full_match(plain, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+      THEN TRY_CAST(plain AS DECIMAL(24, 6)) END AS amount
+  FROM cells WHERE symbol NOT IN ({_NULL_TOKENS}) AND asset_class NOT IN ('Symbol', 'Description', 'Account'))"""
+_BOOK = f"""{_DELIVERIES}, {_LINES}, {_CLASSES}, {_SHEET_LINES},
+amounts AS (SELECT d.*, account, symbol, asset_class, amount FROM deliveries d JOIN (
+    SELECT export_id, 'table' AS layout, account, symbol, asset_class, {_AMOUNT} AS amount FROM lines CROSS JOIN cls
+    UNION ALL SELECT export_id, 'sheet', account, symbol, asset_class, amount FROM sheet_lines) USING (export_id, layout)
+  WHERE amount IS NOT NULL),
+usable AS (SELECT export_id, household_id, exported_at, received_at, CAST(sum(amount) AS DECIMAL(38, 6)) AS dollars FROM amounts GROUP BY ALL)"""
+
+HOUSEHOLD_BOOK_SQL = f"""WITH {_BOOK}, {_CASH},
+shown AS (SELECT household_id, arg_max(export_id, (exported_at, export_id)) AS export_id FROM usable GROUP BY household_id)
+SELECT a.household_id, export_id, {_KEY} AS account_key, symbol, asset_class, symbol IN (SELECT cash_symbol FROM cash) AS is_cash,
+  CAST(sum(amount) AS DECIMAL(38, 6)) AS dollars
+FROM amounts a JOIN shown USING (export_id) GROUP BY ALL"""
+
+LATE_FILE_RESTATEMENTS_SQL = f"""WITH {_BOOK},
+cutoffs AS (SELECT unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2029-01-01', INTERVAL 1 MONTH)) AS cutoff),
+seen AS (SELECT household_id, cutoff, arg_max(export_id, (exported_at, export_id)) AS export_id,
+    arg_max(export_id, (exported_at, export_id)) FILTER (WHERE received_at < cutoff) AS reported_export_id
+  FROM usable JOIN cutoffs ON exported_at < cutoff GROUP BY ALL)
+SELECT s.household_id, cutoff, s.export_id, reported_export_id, t.dollars, r.dollars AS reported_dollars,
+  CAST(t.dollars - coalesce(r.dollars, 0) AS DECIMAL(38, 6)) AS correction
+FROM seen s JOIN usable t USING (export_id) LEFT JOIN usable r ON r.export_id = reported_export_id
+WHERE s.export_id IS DISTINCT FROM reported_export_id"""
+
+MONTHLY_BOOK_VALUE_SQL = f"""WITH {_BOOK},
+months AS (SELECT unnest(generate_series(min(date_trunc('month', exported_at)), max(date_trunc('month', exported_at)), INTERVAL 1 MONTH)) AS m FROM usable),
+counted AS (SELECT m, household_id, arg_max(export_id, (exported_at, export_id)) AS export_id
+  FROM usable JOIN months ON exported_at < m + INTERVAL 1 MONTH GROUP BY ALL),
+sums AS (SELECT m, asset_class, sum(amount) AS dollars FROM counted JOIN amounts USING (export_id) GROUP BY ALL),
+named AS (SELECT m, asset_class FROM months CROSS JOIN cls UNION SELECT m, asset_class FROM sums),
+totals AS (SELECT m, sum(dollars) AS total FROM sums GROUP BY m),
+heads AS (SELECT m, count(*) AS households FROM counted GROUP BY m)
+SELECT CAST(m AS DATE) AS month, asset_class, CAST(coalesce(dollars, 0) AS DECIMAL(38, 6)) AS dollars,
+  {_pct("coalesce(dollars, 0)", "total")} AS percentage, households
+FROM named LEFT JOIN sums USING (m, asset_class) LEFT JOIN totals USING (m) LEFT JOIN heads USING (m)"""
+
+REBALANCE_PLAN_SQL = f"""WITH book AS ({HOUSEHOLD_BOOK_SQL}),
+mix(category_ord, category, target) AS (VALUES (1, 'Stock', 80), (2, 'Bonds or CDs', 20), (3, 'Other', 0)),
+classed AS (SELECT household_id, CASE WHEN is_cash THEN 0 ELSE dollars END AS dollars,
+    CASE WHEN asset_class IN ('Domestic Stock', 'Foreign Stock') THEN 1 WHEN asset_class IN ('Bonds', 'Short_term') THEN 2 ELSE 3 END AS c FROM book),
+sums AS (SELECT household_id, category_ord, category, target, sum(CASE WHEN c = category_ord THEN dollars ELSE 0 END) AS dollars,
+    CAST(sum(dollars) AS DECIMAL(30, 6)) AS total FROM classed CROSS JOIN mix GROUP BY household_id, category_ord, category, target)
+SELECT household_id, category_ord, category, dollars, total * target * 0.01 AS target_dollars, total * target * 0.01 - dollars AS move FROM sums"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to its reference SQL, for every job that has one."""
     return {
@@ -542,6 +600,10 @@ def oracle_queries() -> dict[str, str]:
         "class_drift_alerts": CLASS_DRIFT_ALERTS_SQL,
         "household_concentration": HOUSEHOLD_CONCENTRATION_SQL,
         "export_completeness": EXPORT_COMPLETENESS_SQL,
+        "household_book": HOUSEHOLD_BOOK_SQL,
+        "late_file_restatements": LATE_FILE_RESTATEMENTS_SQL,
+        "monthly_book_value": MONTHLY_BOOK_VALUE_SQL,
+        "rebalance_plan": REBALANCE_PLAN_SQL,
         "export_stream_ingest": EXPORT_STREAM_INGEST_SQL,
         "latest_snapshot_upsert": LATEST_SNAPSHOT_UPSERT_SQL,
         "latest_household_allocation": LATEST_HOUSEHOLD_ALLOCATION_SQL,
