@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,3 +96,45 @@ class KeyedTable:
         if last is not None:
             compacted.upsert(self.current(spark), last)
         return compacted
+
+
+BUCKET = "_bucket"
+
+
+class BucketedLog:
+    """A per-batch log that is also partitioned by a hash bucket of one key column.
+
+    A batch that needs the history of some keys reads only their buckets, so its cost follows the
+    keys it touches and not the length of the log. ``buckets`` must stay the same for one path; at
+    least as many as the keys of a usual batch keep its reads small.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, key: str, buckets: int = 32):
+        self.path, self.schema, self.key, self.buckets = path.rstrip("/"), schema, key, buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write ``rows`` as batch ``batch_id``, replacing any earlier attempt of it."""
+        (
+            rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+            .withColumn(BUCKET, self._bucket())
+            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+            .repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET, BATCH)
+            .parquet(self.path)
+        )
+
+    def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
+        """All rows with their ``_batch``, or those whose key is in ``keys``, a table with that column."""
+        stored = T.StructType([*self.schema.fields, T.StructField(BUCKET, T.IntegerType()), T.StructField(BATCH, T.LongType())])
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], stored).drop(BUCKET)
+        log = spark.read.schema(stored).parquet(self.path)
+        if keys is not None:
+            touched = [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+            log = log.where(F.col(BUCKET).isin(touched)).join(keys.select(self.key).distinct(), self.key, "left_semi")
+        return log.drop(BUCKET)
