@@ -96,6 +96,20 @@ def with_previous(
     return d.drop(b, "_rn", "_carry")
 
 
+def with_running_max(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, bucket: Column) -> DataFrame:
+    """``df`` with ``value`` replaced by its greatest so far, within ``group`` by ``order``.
+
+    Skew-safe in the way of :func:`with_previous`, with the same demands on ``bucket``.
+    """
+    group, b = list(group), "_bucket"
+    d = df.withColumn(b, bucket)
+    earlier = Window.partitionBy(*group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carry = d.groupBy(*group, b).agg(F.max(value).alias("_most")).withColumn("_most", F.max("_most").over(earlier))
+    within = F.max(value).over(Window.partitionBy(*group, b).orderBy(*order))
+    d = d.withColumn(value, within).join(carry, [*group, b], "left")
+    return d.withColumn(value, F.greatest(value, "_most")).drop(b, "_most")
+
+
 def export_sequence(
     deliveries: DataFrame, per_export: DataFrame, values: Sequence[str]
 ) -> DataFrame:

@@ -29,6 +29,11 @@ def sheet_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.header_check(_read_sheet_rows(spark, folder))
 
 
+def unread_sheet_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Amounts that raw sheets lose on import because they are written as text, and what they stand for."""
+    return sheets.unread_amounts(_read_sheet_rows(spark, folder))
+
+
 def ingest_sheets(spark: SparkSession, sheet_rows: DataFrame, out_dir: str) -> DataFrame:
     """Type the sheets of ``sheet_rows`` into the sheet store at ``out_dir``; return its lines.
 

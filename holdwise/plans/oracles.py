@@ -559,6 +559,41 @@ sums AS (SELECT household_id, category_ord, category, target, sum(CASE WHEN c =
 SELECT household_id, category_ord, category, dollars, total * target * 0.01 AS target_dollars, total * target * 0.01 - dollars AS move FROM sums"""
 
 
+UNREAD_SHEET_AMOUNTS_SQL = f"""WITH {_SHEET_LINES},
+bare AS (SELECT *, regexp_replace(cell, '[$,]|{_WS}', '', 'g') AS text FROM sheet_lines WHERE amount IS NULL AND cell NOT IN ({_NULL_TOKENS})),
+signed AS (SELECT *, regexp_full_match(text, '[(].*[)]') AS negative, CASE WHEN negative THEN text[2:-2] ELSE text END AS number FROM bare)
+SELECT export_id, row_ord, asset_class, symbol, cell, CASE WHEN regexp_full_match(number, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+  THEN TRY_CAST(number AS DECIMAL(24, 6)) * CASE WHEN negative THEN -1 ELSE 1 END END AS meant FROM signed"""
+
+POSITIONS_BY_ACCOUNT_HISTORY_SQL = f"""WITH {_DELIVERIES}, {_LINES},
+snapshots AS (SELECT household_id, export_id, exported_at, row_number() OVER (PARTITION BY household_id ORDER BY exported_at, export_id) AS n
+  FROM deliveries WHERE export_id IN (SELECT export_id FROM lines)),
+held AS (SELECT household_id, n, {_KEY} AS account_key, symbol, sum({_TOTAL}) AS dollars
+  FROM lines JOIN snapshots USING (export_id) WHERE account IS NOT NULL GROUP BY ALL),
+runs AS (SELECT *, n - row_number() OVER (PARTITION BY household_id, account_key, symbol ORDER BY n) AS run FROM held),
+since AS (SELECT r.*, min(exported_at) OVER (PARTITION BY r.household_id, account_key, symbol, run) AS held_since
+  FROM runs r JOIN snapshots USING (household_id, n)),
+pairs AS (SELECT h.household_id, h.n, h.account_key, h.symbol, h.dollars, p.dollars AS previous_dollars, h.held_since FROM since h LEFT JOIN held p
+    ON (h.household_id, h.n, h.account_key, h.symbol) = (p.household_id, p.n + 1, p.account_key, p.symbol)
+  UNION ALL SELECT p.household_id, p.n + 1, p.account_key, p.symbol, NULL, p.dollars, NULL FROM held p
+    WHERE (p.household_id, p.n + 1, p.account_key, p.symbol) NOT IN (SELECT (household_id, n, account_key, symbol) FROM held))
+SELECT household_id, export_id, account_key, symbol, exported_at, dollars, previous_dollars,
+  CASE WHEN n > 1 THEN coalesce(dollars, 0) - coalesce(previous_dollars, 0) END AS change, held_since
+FROM pairs JOIN snapshots USING (household_id, n)"""
+
+_CLASS_COLUMNS = ("domestic_stock", "foreign_stock", "bonds", "short_term", "unknown_class", "other_class", "convertibles", "preferred")
+_CLASS_SHARES = ", ".join(f"{_pct(f'coalesce(sum({c}), 0)', f'sum({_TOTAL})')} AS {c}" for c in _CLASS_COLUMNS)
+SECURITY_MASTER_SQL = f"""WITH {_DELIVERIES}, {_LINES},
+names AS (SELECT symbol, description FROM lines WHERE description IS NOT NULL GROUP BY symbol, description
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY count(*) DESC, encode(description)) = 1),
+seen AS (SELECT symbol, count(DISTINCT household_id) AS households, min(exported_at) AS first_seen, max(exported_at) AS last_seen
+  FROM lines JOIN deliveries USING (export_id) GROUP BY symbol),
+shares AS (SELECT symbol, {_CLASS_SHARES}, count(*) AS lines
+  FROM lines GROUP BY symbol HAVING count(coalesce({", ".join(_CLASS_COLUMNS)})) > 0)
+SELECT symbol, description, {", ".join(_CLASS_COLUMNS)}, lines, coalesce(households, 0) AS households, first_seen, last_seen
+FROM shares LEFT JOIN names USING (symbol) LEFT JOIN seen USING (symbol)"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to its reference SQL, for every job that has one."""
     return {
@@ -600,6 +635,9 @@ def oracle_queries() -> dict[str, str]:
         "class_drift_alerts": CLASS_DRIFT_ALERTS_SQL,
         "household_concentration": HOUSEHOLD_CONCENTRATION_SQL,
         "export_completeness": EXPORT_COMPLETENESS_SQL,
+        "unread_sheet_amounts": UNREAD_SHEET_AMOUNTS_SQL,
+        "positions_by_account_history": POSITIONS_BY_ACCOUNT_HISTORY_SQL,
+        "security_master": SECURITY_MASTER_SQL,
         "household_book": HOUSEHOLD_BOOK_SQL,
         "late_file_restatements": LATE_FILE_RESTATEMENTS_SQL,
         "monthly_book_value": MONTHLY_BOOK_VALUE_SQL,

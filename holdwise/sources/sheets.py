@@ -116,9 +116,33 @@ def sheet_lines(sheet_rows: DataFrame, headers: DataFrame | None = None) -> Data
     """Typed long lines of the usable sheets: one row per data row and class column.
 
     Returns ``export_id, row_ord, symbol, description, account, class_ord,
-    asset_class, amount``. Cells equal to a missing-value token are null;
-    rows with a null symbol are dropped, disclaimer rows are kept. Missing
-    trailing cells read as null. Identity cells are kept as read, untrimmed.
+    asset_class, amount``.
+    """
+    cells = _class_cells(sheet_rows, headers)
+    return cells.withColumn("amount", parse_amount(F.col("cell"))).drop("cell")
+
+
+def unread_amounts(sheet_rows: DataFrame) -> DataFrame:
+    """Cells of class columns that hold text but give no amount, with the amount they stand for.
+
+    ``meant`` reads the text without white space, dollar signs and commas, and takes an amount in
+    round brackets as negative. It is null where that gives no number either.
+    """
+    text = F.regexp_replace("cell", r"(?U)[\s$,]", "")
+    negative = text.rlike(r"^\(.*\)$")
+    number = parse_amount(F.when(negative, F.substring(text, F.lit(2), F.length(text) - 2)).otherwise(text))
+    rows = _class_cells(sheet_rows).where(_null_token(F.col("cell")).isNotNull() & parse_amount(F.col("cell")).isNull())
+    return rows.select(
+        "export_id", "row_ord", "asset_class", "symbol", "cell", F.when(negative, -number).otherwise(number).cast(SHEET_AMOUNT).alias("meant")
+    )
+
+
+def _class_cells(sheet_rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The text ``cell`` of every data row and class column of the usable sheets.
+
+    Identity cells are kept as read, untrimmed, but are null where equal to a
+    missing-value token. Rows with a null symbol are dropped, disclaimer rows
+    are kept. Missing trailing cells read as null.
     """
     if headers is None:
         headers = _with_status(header_rows(sheet_rows))
@@ -157,7 +181,7 @@ def sheet_lines(sheet_rows: DataFrame, headers: DataFrame | None = None) -> Data
         "account",
         "class_ord",
         "asset_class",
-        parse_amount(F.try_element_at(F.col("cells"), F.col("pos"))).alias("amount"),
+        F.try_element_at(F.col("cells"), F.col("pos")).alias("cell"),
     )
 
 
