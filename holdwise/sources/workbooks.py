@@ -17,9 +17,11 @@ binary ``.xls`` workbook) fails the job with a message naming the file.
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -37,6 +39,7 @@ _ARROW_SCHEMA = pa.schema(
 )
 # Rows emitted per Arrow batch, so a large workbook streams out in pieces.
 ROWS_PER_BATCH = 10_000
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
@@ -52,8 +55,12 @@ def _column_index(letters: str) -> int:
 
 
 def _text_of(element: ElementTree.Element) -> str:
-    """All ``<t>`` texts under an element, joined (plain and rich text runs)."""
-    return "".join(t.text or "" for t in element.iter(f"{MAIN_NS}t"))
+    """All ``<t>`` texts under an element, joined (plain and rich text runs).
+
+    Characters that XML can't hold are written as ``_x000D_`` and the like.
+    """
+    text = "".join(t.text or "" for t in element.iter(f"{MAIN_NS}t"))
+    return _ESCAPED.sub(lambda m: chr(int(m[1], 16)), text)
 
 
 def _first_sheet_part(archive: zipfile.ZipFile) -> str:
@@ -121,7 +128,7 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple[int, list[str | N
                     width = max(cells) + 1 if cells else 0
                     yield row_ord, [cells.get(i) for i in range(width)]
                     element.clear()
-        except (KeyError, ElementTree.ParseError) as exc:
+        except (KeyError, IndexError, ValueError, zipfile.BadZipFile, zlib.error, ElementTree.ParseError) as exc:
             raise UnreadableWorkbook(f"{name}: unreadable workbook ({exc})") from exc
 
 
@@ -130,21 +137,31 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = batch.column("file_name").to_pylist()
         contents = batch.column("content").to_pylist()
         for name, content in zip(names, contents):
-            out_rows, out_cells = [], []
-            for row_ord, cells in workbook_rows(name, content):
-                out_rows.append(row_ord)
-                out_cells.append(cells)
-                if len(out_rows) >= ROWS_PER_BATCH:
-                    yield pa.record_batch([pa.array([name] * len(out_rows)), pa.array(out_rows, pa.int64()),
-                                           pa.array(out_cells, pa.list_(pa.string()))], schema=_ARROW_SCHEMA)
-                    out_rows, out_cells = [], []
-            if out_rows:
-                yield pa.record_batch([pa.array([name] * len(out_rows)), pa.array(out_rows, pa.int64()),
-                                       pa.array(out_cells, pa.list_(pa.string()))], schema=_ARROW_SCHEMA)
+            yield from _grid_batches(name, workbook_rows(name, content))
 
 
-def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xls*") -> DataFrame:
-    """``file_name, row_ord, cells`` for every workbook file under the folder ``path``.
+def _grid_batches(name: str, rows: Iterator[tuple[int, list[str | None]]]) -> Iterator[pa.RecordBatch]:
+    while part := list(itertools.islice(rows, ROWS_PER_BATCH)):
+        row_ords, cells = zip(*part)
+        yield pa.record_batch([pa.array([name] * len(part)), pa.array(row_ords, pa.int64()), pa.array(cells, pa.list_(pa.string()))], schema=_ARROW_SCHEMA)
+
+
+def _decode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The grids of all files, and at the end of each a row without a number that says what was wrong with it."""
+    schema = _ARROW_SCHEMA.append(pa.field("problem", pa.string()))
+    for batch in batches:
+        for name, content in zip(batch.column("file_name").to_pylist(), batch.column("content").to_pylist()):
+            problem = None
+            try:
+                for rows in _grid_batches(name, workbook_rows(name, content)):
+                    yield rows.append_column("problem", pa.nulls(len(rows), pa.string()))
+            except UnreadableWorkbook as exc:
+                problem = str(exc)
+            yield pa.record_batch([[name], pa.array([None], pa.int64()), pa.array([None], pa.list_(pa.string())), pa.array([problem], pa.string())], schema=schema)
+
+
+def _workbook_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """``file_name, content`` of every workbook file under the folder ``path``.
 
     ``file_name`` is the file's path below that folder, so files of one name
     in different subfolders stay apart.
@@ -153,14 +170,27 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xls*") -> Data
     root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/") + "/"
     below = F.when(F.col("path").startswith(root), F.col("path").substr(len(root) + 1, 1 << 20))
     name = F.coalesce(below, F.substring_index("path", "/", -1))
-    files = (
+    return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(path)
         .select(name.alias("file_name"), "content")
     )
-    return files.mapInArrow(_decode, GRID_SCHEMA)
+
+
+def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xls*") -> DataFrame:
+    """``file_name, row_ord, cells`` for every workbook under ``path``; an unreadable file fails the job by name."""
+    return _workbook_files(spark, path, glob).mapInArrow(_decode, GRID_SCHEMA)
+
+
+def scan_workbooks(spark: SparkSession, path: str, glob: str = "*.xls*") -> DataFrame:
+    """As :func:`read_workbooks`, but an unreadable file is reported instead.
+
+    Every file has one more row without ``row_ord``; its ``problem`` tells why the file can't be
+    read, in which case its other rows, if any, are incomplete.
+    """
+    return _workbook_files(spark, path, glob).mapInArrow(_decode_each, f"{GRID_SCHEMA}, problem string")
 
 
 def _listed(exports: DataFrame) -> DataFrame:

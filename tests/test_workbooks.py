@@ -8,7 +8,9 @@ from xml.sax.saxutils import escape
 import pytest
 from pyspark.sql import functions as F
 
+from holdwise.plans import ingest
 from holdwise.sources import sheets
+from holdwise.sources.sheet_store import SheetStore
 from holdwise.sources.tables import read_sheet_rows
 from holdwise.sources.workbooks import read_workbooks, unmatched_workbooks, workbook_rows, workbook_sheet_rows
 
@@ -135,3 +137,28 @@ def test_rows_without_a_number_follow_the_one_before(tmp_path):
             z.writestr(n, content)
     rows = list(workbook_rows("bare.xlsx", (tmp_path / "bare.xlsx").read_bytes()))
     assert rows == [(0, ["first"]), (1, ["second"]), (4, ["third"]), (5, ["fourth"])]
+
+
+def test_a_folder_loads_around_its_bad_files_and_only_once(spark, tmp_path):
+    # Made-up deliveries; export 3 is unreadable, 4 isn't in the log, 5 has two files and 6 a bad header.
+    good = {0: ["Report"], 1: ["Symbol", "Description", "Account", "Bonds"], 2: ["A", "a", "1", "2.5"], 3: ["B", "é\r_x000D_", "1", "x"]}
+    books = {"1/h.xlsx": good, "deep/2/h.xlsx": {**good, 2: ["A", "a", "1", "4"]}, "4/h.xlsx": good, "5/h.xlsx": good, "5/i.xlsx": good, "6/h.xlsx": {0: ["x"]}, "plain/h.xlsx": good}
+    for name, rows in books.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        write_xlsx(tmp_path / "in" / name, rows)
+    (tmp_path / "in/3").mkdir()
+    (tmp_path / "in/3/h.xlsx").write_bytes((tmp_path / "in/1/h.xlsx").read_bytes()[:300])
+    exports = spark.createDataFrame([(i, "sheet") for i in (1, 1, 2, 3, 5, 6)] + [(4, "table")], "export_id long, layout string")
+    out = str(tmp_path / "out")
+    expected = {("1/h.xlsx", "ok", 2, 2.5), ("deep/2/h.xlsx", "ok", 2, 4.0), ("3/h.xlsx", "unreadable", 0, 0), ("4/h.xlsx", "unlisted", 0, 0), ("plain/h.xlsx", "unlisted", 0, 0),
+                ("5/h.xlsx", "ambiguous", 0, 0), ("5/i.xlsx", "ambiguous", 0, 0), ("6/h.xlsx", "no_header", 0, 0)}
+    for _ in range(2):
+        found = ingest.load_workbook_folder(spark, str(tmp_path / "in"), exports, out).collect()
+        assert {(r.file_name, r.status, r.lines, float(r.dollars)) for r in found} == expected
+        assert SheetStore(out).lines(spark).count() == 4
+    reasons = {r.file_name: r.reason for r in ingest.workbook_quarantine(spark, out).collect()}
+    assert reasons.keys() == {name for name, status, *_ in expected if status != "ok"}
+    assert reasons["3/h.xlsx"].startswith("unreadable: 3/h.xlsx: not an .xlsx workbook")
+    write_xlsx(tmp_path / "in/3/h.xlsx", good)
+    ingest.load_workbook_folder(spark, str(tmp_path / "in"), exports, out)
+    assert SheetStore(out).lines(spark).count() == 6 and "3/h.xlsx" not in {r.file_name for r in ingest.workbook_quarantine(spark, out).collect()}
