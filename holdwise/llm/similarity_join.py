@@ -14,6 +14,7 @@ pivots grows eightfold each round, and a list is done when one component is left
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -180,7 +181,8 @@ def _linked(pairs: DataFrame, count: int, documents: DataFrame, n: int, percent:
     kind = pairs.schema["id"].dataType.simpleString()
     # Few sets are in doubt; only those are built and moved.
     asked = pairs.select(F.col("id").alias("doc_id")).union(pairs.select("pivot")).distinct()
-    sets = _sets(documents.join(_small(asked, 2 * count), "doc_id", "left_semi"), n)
+    # They are stored, so that no task runs two Python steps at once.
+    sets = _sets(documents.join(_small(asked, 2 * count), "doc_id", "left_semi"), n).checkpoint()
     full = sets.join(_small(pairs, count), "id").join(sets.select(F.col("id").alias("pivot"), F.col("items").alias("others")), "pivot")
     return full.select("id", "pivot", "items", "others").mapInArrow(compare, f"id {kind}, pivot {kind}")
 
@@ -268,15 +270,19 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
 def _open_pairs(index: DataFrame, labels: DataFrame, low: int, high: int, percent: int) -> DataFrame:
     """Pairs of a set and a pivot (ranks ``low`` to ``high``) of one list but different components.
 
-    The position of a shared shingle bounds the overlap that is still possible after it.
+    Lists are cut into blocks by set size, so wide that similar sets lie in one block or in
+    neighbours, and a pivot skips all others. Within a block, the position of a shared shingle
+    bounds the overlap that is still possible after it.
     """
-    marked = index.join(labels, "id")
+    width = math.log(100 / percent) * 1.0001 if percent < 100 else 1.0
+    marked = index.join(labels, "id").withColumn("block", F.floor(F.log("size") / width))
     pivots = marked.filter((F.col("rank") >= low) & (F.col("rank") < high)).select(
-        "token", *(F.col(c).alias(f"pivot_{c}") for c in ("id", "size", "position", "rank", "component"))
+        "token", F.explode(F.array(*(F.col("block") + i for i in (-1, 0, 1)))).alias("block"),
+        *(F.col(c).alias(f"pivot_{c}") for c in ("id", "size", "position", "rank", "component")),
     )
     left = F.least(F.col("size") - F.col("position"), F.col("pivot_size") - F.col("pivot_position"))
     return (
-        marked.join(pivots, "token")
+        marked.join(pivots, ["token", "block"])
         .filter(F.struct("rank", "id") > F.struct("pivot_rank", "pivot_id"))
         .filter(F.col("component") != F.col("pivot_component"))
         .filter((100 + percent) * left >= percent * (F.col("size") + F.col("pivot_size")))
