@@ -28,13 +28,16 @@ SEED_WORDS = 5
 COVERED = 0.6
 BLOCK_CHARACTERS = 8 << 20
 
+_NO_SPACES = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _PLAIN = w.lower_ascii(np.arange(256, dtype=np.uint8))
 _PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 0x20
 
 
 def _word_hashes(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Word fingerprints without case and ASCII punctuation: rows, hashes and each word's row in the block."""
-    lower = pa.RecordBatch.from_arrays([pc.utf8_lower(batch.column("text"))], ["text"])
+    # Scripts without spaces between words are compared by character.
+    apart = pc.replace_substring_regex(pc.utf8_lower(batch.column("text")), _NO_SPACES, r" \0 ")
+    lower = pa.RecordBatch.from_arrays([apart], ["text"])
     for rows, data, offsets in w.blocks(lower):
         data = _PLAIN[data]
         starts, lengths, doc = w.words(data, offsets)
@@ -87,6 +90,15 @@ class PassageIndex:
 
     def leaks(self, hashes: np.ndarray, doc: np.ndarray, covered: float) -> Iterator[tuple[int, int, float, int]]:
         """Row, passage number, covered share and number of tiles of every contaminated document."""
+        sizes = np.array([len(p) for p in self.passages])
+        # A passage shorter than a seed is one itself; a single word is too little to tell.
+        for size in set(sizes[(sizes > 1) & (sizes < SEED_WORDS)].tolist()):
+            grams, at = w.ngrams(hashes, doc, size)
+            numbers = np.flatnonzero(sizes == size)
+            names = np.concatenate([w.ngrams(self.passages[i], np.zeros(size, np.int8), size)[0] for i in numbers])
+            found = np.isin(grams, names)
+            for row, name in set(zip(doc[at[found]].tolist(), grams[found].tolist(), strict=True)):
+                yield from ((row, number, 1.0, 1) for number in numbers[names == np.uint64(name)].tolist())
         grams, at = w.ngrams(hashes, doc, SEED_WORDS)
         if not len(grams) or not len(self.seeds):
             return
@@ -126,9 +138,10 @@ def benchmark_blocks(benchmark: DataFrame, limit: int = BLOCK_CHARACTERS) -> Ite
 def find_leaks(documents: DataFrame, benchmark: DataFrame, covered: float = COVERED) -> DataFrame:
     """Every document and benchmark passage of which the document's tiles cover at least ``covered``.
 
-    Returns doc_id, item_id, coverage and tiles. Null and empty texts leak nothing, and passages
-    of fewer than five words are too short to tell; repeated rows are each reported; an empty
-    table on either side gives an empty result. Other columns are ignored.
+    Returns doc_id, item_id, coverage and tiles. Null and empty texts leak nothing. Passages of two
+    to four words must be there as they are, and single words are too short to tell. Repeated rows
+    are each reported, and an empty table on either side gives an empty result. Other columns are
+    ignored.
     """
     spark = documents.sparkSession
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((documents, "doc_id"), (benchmark, "item_id"))]

@@ -90,10 +90,16 @@ class TierPacker:
         self.tokens -= size
         return window
 
-    def flush(self, last: bool = False) -> Iterator[list[Piece]]:
-        """Pack what waits, longest tier first; at the ``last`` call, leave nothing."""
+    def flush(self, last: bool = False, cut: bool = False) -> Iterator[list[Piece]]:
+        """Pack what waits, longest tier first; at the ``last`` call, leave nothing.
+
+        With ``cut``, gaps are also filled with cut documents of the same tier, so less than a
+        window of each tier stays.
+        """
         for tier in range(len(self.contexts) - 1, -1, -1):
             size = self.contexts[tier]
+            while cut and self.waiting[tier] and sum(len(p.ids) for q in self.waiting[:tier + 1] for p in q[-size:]) >= size:
+                yield self._window(size, tier)
             while self.waiting[tier] and sum(len(p.ids) for q in self.waiting[:tier] for p in q[-size:]) + len(self.waiting[tier][-1].ids) >= size:
                 yield self._window(size, tier)
         top = len(self.contexts) - 1
@@ -149,6 +155,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, contexts: tuple[int, ..
                     windows += packer.add(Piece(document, 0, own, len(own)))
                     if packer.tokens >= BUFFER_WINDOWS * contexts[-1] or len(windows) >= BUFFER_WINDOWS:
                         windows += packer.flush()
+                        if packer.tokens >= BUFFER_WINDOWS * contexts[-1] // 2:
+                            windows += packer.flush(cut=True)
                         yield rows(windows)
                         windows = []
         windows += packer.flush(last=True)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.llm import words as w
-from holdwise.llm.row_keys import ROW_KEY, with_row_keys
+from holdwise.llm.row_keys import ROW_KEY, packed, unpacked, with_row_keys
 from holdwise.session import fresh_dir, shared_root
 
 LENGTH = 100
@@ -153,8 +153,9 @@ def _exchange(source: DataFrame, make: Callable[[pa.RecordBatch], Iterator[np.nd
         order = np.argsort(bucket, kind="stable")
         cuts = np.searchsorted(bucket[order], np.arange(1, buckets))
         rows = [(i, _planes(x)) for i, x in enumerate(np.split(found[order], cuts)) if len(x)]
-        # Settled entries go anywhere; spread them.
-        rows += [(-1 - i, _planes(x)) for i, x in enumerate(np.array_split(settled, 1 + len(settled) // 50_000)) if len(x)]
+        # Settled entries go anywhere; spread them, from another bucket on each time.
+        begin = int(settled["doc"][0]) + int(settled["start"][0]) if len(settled) else 0
+        rows += [(-1 - (begin + i) % buckets, _planes(x)) for i, x in enumerate(np.array_split(settled, 1 + len(settled) // 50_000)) if len(x)]
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["bucket", "entries"])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,10 +305,11 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
 
     doc_id must be an integer. Of rows that share one, the first keeps its text; the others count as
     later than every other row, as do rows without an id. Null and empty texts stay as they are; texts
-    of under 100 bytes repeat nothing. Columns named starts, sizes, row_key or row_place are not allowed.
+    of under 100 bytes repeat nothing, and an empty table stays empty. Other columns may have any names.
     """
     shared_root(documents.sparkSession)
-    keyed, names = with_row_keys(documents), documents.columns
+    rows = packed(documents)
+    keyed, names = with_row_keys(rows), rows.columns
     joined = _with_spans(keyed, _runs(repeated_spans(keyed)), "left")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -320,7 +322,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    return joined.select(*names, "starts", "sizes").mapInArrow(cut, documents.schema)
+    return unpacked(joined.select(*names, "starts", "sizes").mapInArrow(cut, rows.schema), documents.columns)
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:

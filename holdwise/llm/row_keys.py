@@ -12,6 +12,17 @@ ROW_KEY = "row_key"
 _GIVEN = (1 << 63) - (1 << 50)
 
 
+def packed(documents: DataFrame) -> DataFrame:
+    """doc_id and text, with all other columns in one, so that their names can't clash with an operator's own."""
+    others = [F.col(f"`{c}`") for c in documents.columns if c not in ("doc_id", "text")]
+    return documents.select("doc_id", "text", *([F.struct(*others).alias("others")] if others else []))
+
+
+def unpacked(documents: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that :func:`packed` put together, as they were."""
+    return documents.select([F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`") for c in columns])
+
+
 def with_row_keys(documents: DataFrame) -> DataFrame:
     """``documents`` with a unique integer ``row_key``, the same however often the result is read.
 

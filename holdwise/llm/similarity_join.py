@@ -24,14 +24,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.llm import words as w
-from holdwise.llm.row_keys import ROW_KEY, with_row_keys
-from holdwise.operators.dimensions import BROADCAST_ROW_LIMIT, checked_broadcast
+from holdwise.llm.row_keys import ROW_KEY, packed, unpacked, with_row_keys
+from holdwise.operators.dimensions import checked_broadcast
 from holdwise.session import shared_root
 
 WORDS, PERCENT = 5, 80
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
 PIVOT_GROWTH = 8
+# Tables of two or three numbers a row are broadcast up to this length, about 50 MB in an executor.
+SLIM_ROWS = 1_000_000
 
 
 def _saved(df: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
@@ -44,7 +46,7 @@ def _saved(df: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int
 
 def _small(df: DataFrame, bound: int) -> DataFrame:
     """``df`` broadcast if ``bound``, a number of rows it can't exceed, or else a count, proves it small."""
-    return F.broadcast(df) if bound <= BROADCAST_ROW_LIMIT else checked_broadcast(df)
+    return F.broadcast(df) if bound <= SLIM_ROWS else checked_broadcast(df, SLIM_ROWS)
 
 
 def _shingle_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -234,19 +236,21 @@ def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERC
     copies = named.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(F.col("doc_id").alias("id"))
     entries = _index(documents, n, percent, _frequency_sketch(documents, n))
     index, left = _saved(_shared_entries(entries.join(_small(copies, total - different), "id", "left_anti")))
-    labels, members = _saved(index.select("id").distinct().withColumn("component", F.col("id")))
+    index = index.withColumn("component", F.col("id"))
+    labels, members = _saved(index.select("id", "component").distinct())
 
     low, high, found = 0, 1, []
     while left:
-        pairs, count = _saved(_open_pairs(index, _small(labels, members), low, high, percent))
+        pairs, count = _saved(_open_pairs(index, low, high, percent))
         if count:
             links, linked = _saved(_linked(pairs, count, documents, n, percent))
             if linked:
                 found.append(links)
                 labels = _merged_labels(labels, members, links)
+                index = index.drop("component").join(_small(labels, members), "id")
         low, high = high, PIVOT_GROWTH * high + 1
         # Lists with one label, or without sets that have yet to act as pivots, are done.
-        state = index.join(_small(labels, members), "id").groupBy("token").agg(
+        state = index.groupBy("token").agg(
             F.min("component").alias("first"), F.max("component").alias("last"), F.max("rank").alias("most")
         )
         live = state.filter((F.col("first") != F.col("last")) & (F.col("most") >= low)).select("token")
@@ -267,7 +271,7 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
     return entries.join(counts, "token").withColumn("rank", (share * F.col("count")).cast("long")).drop("count")
 
 
-def _open_pairs(index: DataFrame, labels: DataFrame, low: int, high: int, percent: int) -> DataFrame:
+def _open_pairs(index: DataFrame, low: int, high: int, percent: int) -> DataFrame:
     """Pairs of a set and a pivot (ranks ``low`` to ``high``) of one list but different components.
 
     Lists are cut into blocks by set size, so wide that similar sets lie in one block or in
@@ -275,7 +279,7 @@ def _open_pairs(index: DataFrame, labels: DataFrame, low: int, high: int, percen
     bounds the overlap that is still possible after it.
     """
     width = math.log(100 / percent) * 1.0001 if percent < 100 else 1.0
-    marked = index.join(labels, "id").withColumn("block", F.floor(F.log("size") / width))
+    marked = index.withColumn("block", F.floor(F.log("size") / width))
     pivots = marked.filter((F.col("rank") >= low) & (F.col("rank") < high)).select(
         "token", F.explode(F.array(*(F.col("block") + i for i in (-1, 0, 1)))).alias("block"),
         *(F.col(c).alias(f"pivot_{c}") for c in ("id", "size", "position", "rank", "component")),
@@ -294,13 +298,14 @@ def one_of_each(documents: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     """``documents``, all columns, with only the smallest id of each group of near duplicates.
 
     doc_id must be an integer. Rows that share one are compared like any others: of equal texts one
-    row stays, and a different text stays too.
+    row stays, and a different text stays too. Null, empty and wordless texts all stay, and an
+    empty table stays empty. Other columns may have any names.
     """
     shared_root(documents.sparkSession)
-    keyed = with_row_keys(documents)
+    keyed = with_row_keys(packed(documents))
     found = similar_components(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), n, percent)
     dropped = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(ROW_KEY))
-    return keyed.join(checked_broadcast(dropped), ROW_KEY, "left_anti").select(documents.columns)
+    return unpacked(keyed.join(checked_broadcast(dropped), ROW_KEY, "left_anti"), documents.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

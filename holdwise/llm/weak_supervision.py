@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise.llm.statistics import text_statistics
+from holdwise.operators.dimensions import checked_broadcast
 from holdwise.session import shared_root
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
@@ -123,6 +124,17 @@ def quality_verdicts(documents: DataFrame, keep_from: float = KEEP_FROM) -> Data
     )
 
 
+def drop_rejected(documents: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
+    """``documents``, all columns, without the rows that :func:`quality_verdicts` doesn't keep.
+
+    A verdict depends on the text alone, so rows are matched by their text, whatever their ids are.
+    """
+    shared_root(documents.sparkSession)
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    rejected = quality_verdicts(texts, keep_from).filter("not kept").select(F.col("doc_id").alias("rejected_text")).distinct()
+    return documents.join(checked_broadcast(rejected), F.xxhash64(documents["text"]) == F.col("rejected_text"), "left_anti")
+
+
 def corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality verdict of every row of ``documents``."""
     shared_root(spark)

@@ -176,3 +176,39 @@ def test_blocks_hold_whole_documents():
     batch = pa.RecordBatch.from_pydict({"text": ["abc", None, "", "defgh", "i"]})
     found = [(rows.start, rows.stop, data.tobytes(), offsets.tolist()) for rows, data, offsets in w.blocks(batch, limit=4)]
     assert found == [(0, 3, b"abc", [0, 3, 3, 3]), (3, 4, b"defgh", [0, 5]), (4, 5, b"i", [0, 1])]
+
+
+def test_short_passages_and_scripts_without_spaces_are_found(spark):
+    chinese = "今天的天气非常好我们一起去公园散步吧"
+    texts = ["So: what is dark matter? Nobody knows", "dark matter is what", f"前言{chinese}。后记", chinese[::-1], "yes"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is dark matter?"), (2, chinese), (3, "Yes")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()} == {(0, 1), (2, 2)}
+
+
+def test_documents_of_one_tier_do_not_pile_up():
+    packer, most, windows = packing.TierPacker(), 0, []
+    limit = packing.BUFFER_WINDOWS * packing.CONTEXTS[-1]
+    for i in range(2000):
+        size = 2100 + i * 37 % 1900
+        windows += packer.add(packing.Piece(i, 0, np.full(size, i, np.uint32), size))
+        most = max(most, packer.tokens)
+        if packer.tokens >= limit:
+            windows += packer.flush()
+            windows += packer.flush(cut=True)
+            assert packer.tokens < 2 * packing.CONTEXTS[-1]
+    windows += packer.flush(last=True)
+    assert most < limit + packing.CONTEXTS[-1]
+    assert sum(len(p.ids) for x in windows for p in x) == sum(2100 + i * 37 % 1900 for i in range(2000))
+
+
+def test_stages_keep_rows_apart_that_share_an_id_and_allow_any_column_names(spark):
+    word = lambda i, k: f"{'abcdefghij'[k % 10]}lpine{i}" + (". And" if k % 9 == 0 else "")
+    good = [" ".join(word(i, k) for k in range(60)) for i in range(4)]
+    # Made-up junk that fails the base rule.
+    rows = [(1, good[0], 1, 5), (1, "#", 2, 5), (None, "# # #", 3, 5), (None, good[1], 4, 5), (2, good[2], 5, 5), (3, None, 6, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key long, starts long")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "").checkpoint()
+        assert sorted((r.row_key, r.text) for r in docs.collect()) == [(1, good[0]), (4, good[1]), (5, good[2])]
+        assert docs.columns == ["doc_id", "text", "row_key", "starts"]
