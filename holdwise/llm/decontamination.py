@@ -27,6 +27,7 @@ from holdwise.llm import words as w
 SEED_WORDS = 5
 COVERED = 0.6
 BLOCK_CHARACTERS = 8 << 20
+ROWS_AT_ONCE = 500
 
 _NO_SPACES = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _PLAIN = w.lower_ascii(np.arange(256, dtype=np.uint8))
@@ -35,13 +36,14 @@ _PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 0x20
 
 def _word_hashes(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Word fingerprints without case and ASCII punctuation: rows, hashes and each word's row in the block."""
-    # Scripts without spaces between words are compared by character.
-    apart = pc.replace_substring_regex(pc.utf8_lower(batch.column("text")), _NO_SPACES, r" \0 ")
-    lower = pa.RecordBatch.from_arrays([apart], ["text"])
-    for rows, data, offsets in w.blocks(lower):
-        data = _PLAIN[data]
-        starts, lengths, doc = w.words(data, offsets)
-        yield rows, w.span_hash(data, starts, lengths), doc
+    for begin in range(0, len(batch), ROWS_AT_ONCE):
+        text = pc.utf8_lower(batch.column("text").slice(begin, ROWS_AT_ONCE))
+        # Scripts without spaces between words are compared by character.
+        text = pc.replace_substring_regex(text, _NO_SPACES, r" \0 ")
+        for rows, data, offsets in w.blocks(pa.RecordBatch.from_arrays([text], ["text"])):
+            data = _PLAIN[data]
+            starts, lengths, doc = w.words(data, offsets)
+            yield slice(begin + rows.start, begin + rows.stop), w.span_hash(data, starts, lengths), doc
 
 
 def tile(text: np.ndarray, passage: np.ndarray, shared: list[tuple[int, int]], least: int = SEED_WORDS) -> list[tuple[int, int, int]]:

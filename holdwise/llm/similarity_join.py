@@ -49,13 +49,25 @@ def _small(df: DataFrame, bound: int) -> DataFrame:
     return F.broadcast(df) if bound <= SLIM_ROWS else checked_broadcast(df, SLIM_ROWS)
 
 
-def _shingle_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Distinct shingle fingerprints of each document: rows, fingerprints (ascending per row), offsets."""
+def _words(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray, int]]:
+    """Lower-cased words of a block of documents: rows, fingerprints, document of each, number of documents."""
     for rows, data, offsets in w.blocks(batch):
-        count = len(offsets) - 1
         data = w.lower_ascii(data)
         starts, lengths, doc = w.words(data, offsets)
-        hashes = w.span_hash(data, starts, lengths)
+        yield rows, w.span_hash(data, starts, lengths), doc, len(offsets) - 1
+
+
+def _bucket(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+
+
+def _shingle_sets(batch: pa.RecordBatch, n: int, common: np.ndarray | None = None) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Distinct shingle fingerprints of each document: rows, fingerprints (ascending per row), offsets.
+
+    With ``common``, how common words are, fingerprints carry that of their rarest word in their top
+    byte, so they come rarest first.
+    """
+    for rows, hashes, doc, count in _words(batch):
         grams, at = w.ngrams(hashes, doc, n)
         owner = doc[at]
         # A text of fewer words is one shingle: its whole word sequence.
@@ -63,7 +75,13 @@ def _shingle_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.nda
         short = np.flatnonzero((size > 0) & (size < n))
         first = np.searchsorted(doc, short)
         whole = [w.ngrams(hashes[f:f + k], np.zeros(k, np.int8), k)[0] ^ np.uint64(k) for f, k in zip(first, size[short], strict=True)]
+        if common is not None:
+            rank = common[_bucket(hashes)]
+            least = [np.minimum.reduce([rank[at + i] for i in range(n)]), *(rank[f:f + k].min(keepdims=True) for f, k in zip(first, size[short], strict=True))]
+            tops = np.concatenate(least).astype(np.uint64) << np.uint64(56)
         grams, owner = np.concatenate([grams, *whole]), np.concatenate([owner, short])
+        if common is not None:
+            grams = tops | (grams >> np.uint64(8))
         order = np.argsort(owner, kind="stable")
         grams, owner = grams[order], owner[order]
         at = np.searchsorted(owner, np.arange(count + 1))
@@ -75,15 +93,19 @@ def _shingle_sets(batch: pa.RecordBatch, n: int) -> Iterator[tuple[slice, np.nda
         yield rows, grams, np.searchsorted(owner, np.arange(count + 1))
 
 
-def _frequency_sketch(documents: DataFrame, n: int) -> np.ndarray:
-    """How many documents hold a shingle of each bucket: a table of fixed size over the whole corpus."""
+def _frequency_sketch(documents: DataFrame) -> np.ndarray:
+    """How often the words of each bucket occur: a table of fixed size over the whole corpus.
+
+    There are far fewer words than shingles, so this tells rare shingles from common ones long after
+    a table of shingles would be full.
+    """
     part = (1 << SKETCH_BITS) // SKETCH_PARTS
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SKETCH_BITS, np.int32)
         for batch in batches:
-            for _, grams, _ in _shingle_sets(batch, n):
-                total += np.bincount((grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total)).astype(np.int32)
+            for _, hashes, _, _ in _words(batch):
+                total += np.bincount(_bucket(hashes), minlength=len(total)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(SKETCH_PARTS), pa.int32()), pa.array([x.tobytes() for x in total.reshape(-1, part)], pa.binary())],
             ["part", "counts"],
@@ -133,16 +155,13 @@ def _index(documents: DataFrame, n: int, percent: int, order: np.ndarray) -> Dat
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, grams, at in _shingle_sets(batch, n):
+            for rows, grams, at in _shingle_sets(batch, n, shared.value):
                 size = np.diff(at)
-                rank = shared.value[(grams >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)].astype(np.uint64)
-                key = (rank << np.uint64(56)) | (grams >> np.uint64(8))
                 # With too few shingles, one more already is too much, and copies are one class.
                 count = np.where(100 * size >= percent * (size + 1), _prefix(size, percent), 0)
-                first = [a + np.argsort(key[a:a + n], kind="stable")[:k] for a, n, k in zip(at[:-1], size, count, strict=True) if k]
-                chosen = np.concatenate([np.zeros(0, np.int64), *first])
                 owner = np.repeat(np.arange(len(size)), count)
                 position = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+                chosen = at[owner] + position
                 ids = batch.column("doc_id")[rows.start:rows.stop].take(pa.array(owner))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(grams[chosen].view(np.int64)), ids, pa.array(size[owner].astype(np.int32)), pa.array(position.astype(np.int32))],
@@ -234,7 +253,7 @@ def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERC
     classes, different = _saved(classes)
 
     copies = named.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(F.col("doc_id").alias("id"))
-    entries = _index(documents, n, percent, _frequency_sketch(documents, n))
+    entries = _index(documents, n, percent, _frequency_sketch(documents))
     index, left = _saved(_shared_entries(entries.join(_small(copies, total - different), "id", "left_anti")))
     index = index.withColumn("component", F.col("id"))
     labels, members = _saved(index.select("id", "component").distinct())

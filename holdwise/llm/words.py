@@ -41,6 +41,8 @@ def blocks(batch: pa.RecordBatch, text: str = "text", limit: int = BLOCK_BYTES)
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
         yield slice(at, end), data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]
         at = end
+    # Workers wait for further tasks with all the memory that they keep.
+    pa.default_memory_pool().release_unused()
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
