@@ -33,7 +33,7 @@ LENGTH = 100
 _SAMPLE = 50
 _REACH = LENGTH - _SAMPLE + 1
 _MOST = _REACH
-_FLUSH_ENTRIES = 1 << 19
+_FLUSH_ENTRIES = 1 << 18
 _BROADCAST_BYTES = 48 << 20
 _SAMPLES = np.dtype([("name", "u8"), ("around", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "u1"), ("twice", "?")])
 _STRINGS = np.dtype([("name", "u8"), ("check", "u4"), ("doc", "i8"), ("start", "i4")])
