@@ -13,33 +13,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdwise.session import shared_root
+
 BLOCK_TURNS = 256
 _SUM = "decimal(38,0)"
 
 
 def _clean(conversations: DataFrame) -> DataFrame:
-    """The four columns with nulls replaced and repeated rows dropped."""
-    return (
-        conversations.filter(F.col("conv_id").isNotNull())
-        .select(
-            "conv_id",
-            F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
-            F.coalesce("role", F.lit("user")).alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
-        .distinct()
+    """The four columns with nulls replaced."""
+    return conversations.filter(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
+        F.coalesce("role", F.lit("user")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
 
 
 def _fingerprints(turns: DataFrame) -> DataFrame:
-    """Sum of fingerprints per conversation and turn number, as two independent halves."""
-    mark = lambda *salt: F.xxhash64("turn", "role", "text", *map(F.lit, salt)).cast(_SUM)
-    return turns.groupBy("conv_id", "turn").agg(F.sum(mark()).cast(_SUM).alias("a"), F.sum(mark(1)).cast(_SUM).alias("b"))
+    """Sum of fingerprints per conversation and turn number, as two independent halves.
+
+    Repeated rows count once. Texts are reduced to fingerprints before any row is exchanged.
+    """
+    marks = turns.select("conv_id", "turn", F.xxhash64("turn", "role", "text").alias("a"), F.xxhash64("turn", "role", "text", F.lit(1)).alias("b"))
+    total = lambda name: F.sum(F.col(name).cast(_SUM)).cast(_SUM).alias(name)
+    return marks.distinct().groupBy("conv_id", "turn").agg(total("a"), total("b"))
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """Ids of conversations that are neither a proper prefix nor a later copy of another."""
-    marks = _fingerprints(turns).withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
+def maximal_conversations(marks: DataFrame) -> DataFrame:
+    """Ids of conversations that are neither a proper prefix nor a later copy of another.
+
+    ``marks`` has the fingerprints a and b of each turn number.
+    """
+    marks = marks.withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
     blocks = marks.groupBy("conv_id", "block").agg(F.sum("a").alias("block_a"), F.sum("b").alias("block_b"))
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = lambda name: F.coalesce(F.sum(name).over(earlier), F.lit(0))
@@ -72,14 +77,18 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
     Returns conv_id, part, n_turns and text; parts cover 256 turn numbers each, in order, and
     nearly all conversations have one. Rows without conv_id belong to no conversation and are
     left out; a null turn comes first, a null role is the user's, a null text is empty; repeated
-    rows count once; different rows of one turn number are rendered in order of role and text.
+    rows count once; different rows of one turn number are rendered in order of role and text. An
+    empty table gives an empty result.
     """
+    part = F.floor(F.col("turn") / BLOCK_TURNS).alias("part")
     turns = _clean(conversations)
-    kept = turns.join(maximal_conversations(turns), "conv_id", "left_semi")
-    line = F.struct("turn", "role", "text")
+    marks = _fingerprints(turns).checkpoint()
+    # Parts are chosen by their own keys, so that texts move once, straight to where they are rendered.
+    parts = marks.select("conv_id", part).distinct().join(maximal_conversations(marks), "conv_id", "left_semi")
+    kept = turns.select("*", part).join(parts, ["conv_id", "part"], "left_semi")
     return (
-        kept.groupBy("conv_id", F.floor(F.col("turn") / BLOCK_TURNS).alias("part"))
-        .agg(F.sort_array(F.collect_list(line)).alias("turns"))
+        kept.groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
         .select(
             "conv_id", "part", F.size("turns").alias("n_turns"),
             F.array_join(F.transform("turns", lambda t: chat_markup(t["role"], t["text"])), "").alias("text"),
@@ -89,4 +98,5 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
 
 def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Training text of the maximal conversations of ``conversations``."""
+    shared_root(spark)
     return render_conversations(spark.read.parquet(f"{folder}/conversations.parquet"))

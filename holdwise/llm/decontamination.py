@@ -28,6 +28,7 @@ SEED_WORDS = 5
 COVERED = 0.6
 BLOCK_CHARACTERS = 8 << 20
 ROWS_AT_ONCE = 500
+PAIRS_AT_ONCE = 1 << 18
 
 _NO_SPACES = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _PLAIN = w.lower_ascii(np.arange(256, dtype=np.uint8))
@@ -46,83 +47,122 @@ def _word_hashes(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.
             yield slice(begin + rows.start, begin + rows.stop), w.span_hash(data, starts, lengths), doc
 
 
-def tile(text: np.ndarray, passage: np.ndarray, shared: list[tuple[int, int]], least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
-    """Greedy tiles (text start, passage start, words) from ``shared`` seed positions in both."""
-    runs: dict[tuple[int, int], int] = {}
-    for t, p in sorted(shared, reverse=True):
-        runs[t, p] = runs.pop((t + 1, p + 1), least - 1) + 1
-    heap = [(-size, p, t) for (t, p), size in runs.items()]
-    heapq.heapify(heap)
-    free_text, free_passage, tiles = np.ones(len(text), bool), np.ones(len(passage), bool), []
-    while heap:
-        size, p, t = heapq.heappop(heap)
-        free = free_text[t:t - size] & free_passage[p:p - size]
+def tile(text: np.ndarray, passage: np.ndarray, size: np.ndarray, words: int, least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
+    """Greedy tiles (text start, passage start, words) from all longest runs that both share.
+
+    ``words`` is the length of the passage. Each tile is the longest run left of which no word is taken.
+    """
+    text = text - text.min()
+    free_text, free_passage = np.ones((text + size).max(), bool), np.ones(words, bool)
+    order = np.lexsort((text, passage, -size))
+    parts: list[tuple[int, int, int]] = []
+    tiles = []
+    while len(order) or parts:
+        run = (-int(size[order[0]]), int(passage[order[0]]), int(text[order[0]])) if len(order) else None
+        if parts and (run is None or parts[0] < run):
+            run = heapq.heappop(parts)
+        else:
+            order = order[1:]
+        length, p, t = -run[0], run[1], run[2]
+        free = free_text[t:t + length] & free_passage[p:p + length]
         if free.all():
-            tiles.append((t, p, -size))
-            free_text[t:t - size] = free_passage[p:p - size] = False
+            tiles.append((t, p, length))
+            free_text[t:t + length] = free_passage[p:p + length] = False
+            # Runs without room in the passage are dropped together, as a repeated word has very many.
+            room = np.convolve(free_passage, np.ones(least, int), "valid") == least
+            before = np.concatenate([[0], np.cumsum(room)])
+            order = order[before[passage[order] + size[order] - least + 1] > before[passage[order]]]
             continue
         edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]]).astype(np.int8)))
         for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
             if b - a >= least:
-                heapq.heappush(heap, (a - b, p + a, t + a))
+                heapq.heappush(parts, (a - b, p + a, t + a))
     return tiles
 
 
 @dataclass
 class PassageIndex:
-    """Seeds of a block of benchmark passages, sorted, with the passage and position of each."""
+    """A block of benchmark passages: their words one after another, each word's passage, and the sorted seeds."""
 
     items: list
-    passages: list[np.ndarray]
-    seeds: np.ndarray
+    words: np.ndarray
     owner: np.ndarray
-    position: np.ndarray
+    seeds: np.ndarray
+    place: np.ndarray
 
     @classmethod
     def build(cls, items: list, texts: list[str | None]) -> PassageIndex:
-        hashes: list[np.ndarray] = []
+        words, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for rows, found, doc in _word_hashes(pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])):
-            hashes += np.split(found, np.searchsorted(doc, np.arange(1, rows.stop - rows.start)))
-        grams = [w.ngrams(h, np.zeros(len(h), np.int8), SEED_WORDS) for h in hashes]
-        seeds = np.concatenate([np.zeros(0, np.uint64), *(g for g, _ in grams)])
-        owner = np.repeat(np.arange(len(grams)), [len(g) for g, _ in grams])
-        position = np.concatenate([np.zeros(0, np.int64), *(at for _, at in grams)])
+            words.append(found)
+            owner.append(doc + rows.start)
+        words, owner = np.concatenate(words), np.concatenate(owner)
+        seeds, place = w.ngrams(words, owner, SEED_WORDS)
         order = np.argsort(seeds, kind="stable")
-        return cls(items, hashes, seeds[order], owner[order], position[order])
+        return cls(items, words, owner, seeds[order], place[order])
+
+    def shared_runs(self, hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text place, passage place and words of all longest runs, of a seed's words or more, that both hold.
+
+        A word repeated in both makes a pair of places for each two of its seeds. Pairs are made in
+        parts, and only those that begin or end a run are kept.
+        """
+
+        def same(t: np.ndarray, p: np.ndarray, step: int) -> np.ndarray:
+            a, b = t + step, p + step
+            inside = (a >= 0) & (a < len(hashes)) & (b >= 0) & (b < len(self.words))
+            a, b = np.where(inside, a, 0), np.where(inside, b, 0)
+            return inside & (hashes[a] == self.words[b]) & (doc[a] == doc[t]) & (self.owner[b] == self.owner[p])
+
+        grams, at = w.ngrams(hashes, doc, SEED_WORDS)
+        low = np.searchsorted(self.seeds, grams)
+        hit = np.flatnonzero(np.append(self.seeds, np.uint64(0))[low] == grams) if len(self.seeds) else low[:0]
+        hit = hit[low[hit] < len(self.seeds)]
+        low, at = low[hit], at[hit]
+        count = np.searchsorted(self.seeds, grams[hit], "right") - low
+        ends = np.cumsum(count)
+        first, last, begin = [np.zeros((2, 0), np.int64)], [np.zeros((2, 0), np.int64)], 0
+        while begin < len(at):
+            done = ends[begin] - count[begin]
+            stop = max(begin + 1, int(np.searchsorted(ends, done + PAIRS_AT_ONCE, "right")))
+            n = count[begin:stop]
+            t = np.repeat(at[begin:stop], n)
+            p = self.place[np.arange(len(t)) + np.repeat(low[begin:stop] - (ends[begin:stop] - n - done), n)]
+            true = np.logical_and.reduce([same(t, p, i) for i in range(SEED_WORDS)])
+            t, p = t[true], p[true]
+            for kept, step in ((first, -1), (last, SEED_WORDS)):
+                edge = ~same(t, p, step)
+                kept.append(np.stack([t[edge], p[edge]]))
+            begin = stop
+        # Runs at one distance between text and passage follow each other, so beginnings and ends pair up in order.
+        first, last = (x[:, np.lexsort((x[0], x[0] - x[1]))] for x in (np.concatenate(first, 1), np.concatenate(last, 1)))
+        return first[0], first[1], last[0] - first[0] + SEED_WORDS
 
     def leaks(self, hashes: np.ndarray, doc: np.ndarray, covered: float) -> Iterator[tuple[int, int, float, int]]:
         """Row, passage number, covered share and number of tiles of every contaminated document."""
-        sizes = np.array([len(p) for p in self.passages])
+        bounds = np.searchsorted(self.owner, np.arange(len(self.items) + 1))
+        sizes = np.diff(bounds)
         # A passage shorter than a seed is one itself; a single word is too little to tell.
         for size in set(sizes[(sizes > 1) & (sizes < SEED_WORDS)].tolist()):
             grams, at = w.ngrams(hashes, doc, size)
             numbers = np.flatnonzero(sizes == size)
-            names = np.concatenate([w.ngrams(self.passages[i], np.zeros(size, np.int8), size)[0] for i in numbers])
+            names = np.concatenate([w.ngrams(self.words[bounds[i]:bounds[i + 1]], np.zeros(size, np.int8), size)[0] for i in numbers])
             found = np.isin(grams, names)
             for row, name in set(zip(doc[at[found]].tolist(), grams[found].tolist(), strict=True)):
                 yield from ((row, number, 1.0, 1) for number in numbers[names == np.uint64(name)].tolist())
-        grams, at = w.ngrams(hashes, doc, SEED_WORDS)
-        if not len(grams) or not len(self.seeds):
-            return
-        low = np.searchsorted(self.seeds, grams)
-        hit = self.seeds[np.minimum(low, len(self.seeds) - 1)] == grams
-        low, at = low[hit], at[hit]
-        count = np.searchsorted(self.seeds, grams[hit], "right") - low
-        seed = np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)
-        place = np.repeat(at, count)
-        key = doc[place] * len(self.passages) + self.owner[seed]
+        text, place, length = self.shared_runs(hashes, doc)
+        key = doc[text] * len(self.items) + self.owner[place]
         order = np.argsort(key, kind="stable")
         cuts = np.flatnonzero(np.diff(key[order])) + 1
         for group in np.split(order, cuts) if len(order) else []:
-            row, number = divmod(int(key[group[0]]), len(self.passages))
-            passage, positions = self.passages[number], self.position[seed[group]]
-            # Tiles can't cover more than the seeds do.
-            if len(np.unique(positions[:, None] + np.arange(SEED_WORDS))) < covered * len(passage):
+            row, number = divmod(int(key[group[0]]), len(self.items))
+            size, starts = int(sizes[number]), place[group] - bounds[number]
+            # Tiles can't cover more than the runs do.
+            cover = np.bincount(starts, minlength=size + 1) - np.bincount(starts + length[group], minlength=size + 1)
+            if np.count_nonzero(np.cumsum(cover)) < covered * size:
                 continue
-            first, last = np.searchsorted(doc, [row, row + 1])
-            pairs = list(zip((place[group] - first).tolist(), positions.tolist(), strict=True))
-            tiles = tile(hashes[first:last], passage, pairs)
-            share = sum(size for *_, size in tiles) / len(passage)
+            tiles = tile(text[group], starts, length[group], size)
+            share = sum(words for *_, words in tiles) / size
             if share >= covered:
                 yield row, number, share, len(tiles)
 

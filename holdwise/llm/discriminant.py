@@ -9,6 +9,7 @@ Cholesky factors computed once and cached in the model.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from holdwise.llm.statistics import text_statistics
 from holdwise.session import shared_root
 
+log = logging.getLogger(__name__)
+
 POOLED_SHARE, DIAGONAL_SHARE, FLOOR = 0.2, 0.1, 1e-3
 PREDICT_FROM = 0.3
 
@@ -53,9 +56,13 @@ class QuadraticDiscriminant:
 
     @classmethod
     def from_moments(cls, counts: np.ndarray, sums: np.ndarray, products: np.ndarray) -> QuadraticDiscriminant:
-        """Fit from each class's row count, feature sums and sums of feature products."""
+        """Fit from each class's row count, feature sums and sums of feature products.
+
+        If a class has fewer than two rows there is nothing to tell apart, and every score is 0.5.
+        """
         if (counts < 2).any():
-            raise ValueError(f"both classes need at least two labelled documents; found {counts.astype(int).tolist()}")
+            log.warning("both classes need two labelled documents; found %s", counts.astype(int).tolist())
+            return cls(np.zeros_like(sums), np.stack([np.eye(sums.shape[1])] * 2), np.zeros(2))
         means = sums / counts[:, None]
         scatter = products - counts[:, None, None] * np.einsum("ci,cj->cij", means, means)
         own, pooled = scatter / counts[:, None, None], scatter.sum(axis=0) / counts.sum()
@@ -67,11 +74,11 @@ class QuadraticDiscriminant:
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Probability of class 1 for each row of features."""
-        log = [
+        density = [
             weight - 0.5 * (np.linalg.solve(factor, (rows - mean).T) ** 2).sum(axis=0)
             for mean, factor, weight in zip(self.means, self.factors, self.weights, strict=True)
         ]
-        return 1 / (1 + np.exp(np.clip(log[0] - log[1], -700, 700)))
+        return 1 / (1 + np.exp(np.clip(density[0] - density[1], -700, 700)))
 
 
 def fit(labelled: DataFrame, names: list[str], label: str) -> QuadraticDiscriminant:
@@ -96,7 +103,8 @@ def quality_scores(documents: DataFrame, labels: DataFrame, held_out: Column) ->
 
     ``labels`` has doc_id and quality (0 or 1; other values and nulls teach nothing). Null and
     empty texts are scored by their zero statistics. Repeated document rows are each scored,
-    and each counts in training. Returns doc_id, held_out, score and predicted.
+    and each counts in training. An empty table of documents gives an empty result; without two labelled
+    documents of each class every score is 0.5. Returns doc_id, held_out, score and predicted.
     """
     made = features()
     names = list(made)

@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from holdwise.llm import tokens
 from holdwise.llm import words as w
 from holdwise.session import fresh_dir
+from holdwise.streaming.sinks import path_exists
 
 KEYS = ("source", "lang", "tokenizer")
+TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
+# Bytes of text that make about one token: the count of a document until it has been tokenized.
+BYTES_PER_TOKEN = 4
 
 
 def token_counts(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -58,30 +62,41 @@ class TokenRollup:
             F.sum(new.isNotNull().cast("long") - old.isNotNull().cast("long")).alias("documents"),
             F.sum(F.coalesce(new, F.lit(0)) - F.coalesce(old, F.lit(0))).cast("long").alias("tokens"),
         )
-        delta.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch={quote(batch_id, safe='')}")
+        delta.repartition(1).write.mode("overwrite").parquet(f"{self.path}/batch={quote(batch_id, safe='')}")
 
     def totals(self) -> DataFrame:
-        """Documents and tokens of every group that still has documents, over all batches."""
+        """Documents and tokens of every group that still has documents, over all batches; none before the first."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], TOTALS)
         stored = self.spark.read.parquet(self.path)
         sums = stored.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return sums.filter((F.col("documents") != 0) | (F.col("tokens") != 0))
 
 
 def corpus_token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of ``documents`` after loading them all and then deleting later exact copies."""
+    """Token totals of ``documents`` with one document of each text.
+
+    Documents come in with an estimate from their size, each is revised once its tokens are counted,
+    and then exact copies are deleted, all but that with the smallest doc_id. An empty table has no totals.
+    """
     path = os.path.join(tokens.default_folder(), tokens.VOCABULARY)
     documents = spark.read.parquet(f"{folder}/documents.parquet")
+    text = F.coalesce("text", F.lit(""))
     named = documents.select(
         "doc_id", "source", "lang", F.lit(tokens.VOCABULARY.removesuffix(".json")).alias("tokenizer"),
-        F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "text",
+        F.floor(F.octet_length(text) / BYTES_PER_TOKEN).alias("estimate"), F.sha2(text, 256).alias("digest"), "text",
     )
     ledger = fresh_dir(spark, "token-ledger")
     token_counts(named, path).write.parquet(ledger)
     counted = spark.read.parquet(ledger)
 
-    rollup = TokenRollup(spark, fresh_dir(spark, "token-rollup"))
-    rollup.commit("load", counted.select(*KEYS, F.lit(None).cast("long").alias("old_tokens"), F.col("n_tokens").alias("new_tokens")))
-    firsts = counted.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = counted.join(firsts, "digest").filter(F.col("doc_id") != F.col("first_id"))
-    rollup.commit("drop-copies", copies.select(*KEYS, F.col("n_tokens").alias("old_tokens"), F.lit(None).cast("long").alias("new_tokens")))
+    rollup, none = TokenRollup(spark, fresh_dir(spark, "token-rollup")), F.lit(None).cast("long")
+    change = lambda rows, old, new: rows.select(*KEYS, old.alias("old_tokens"), new.alias("new_tokens"))
+    estimate, exact = F.col("estimate"), F.col("n_tokens")
+    rollup.commit("load", change(counted, none, estimate))
+    rollup.commit("count", change(counted, estimate, exact))
+    # All rows of a text go and its first comes back, so that copies need not meet in a join.
+    first = F.min(F.struct("doc_id", *KEYS, "n_tokens")).alias("first")
+    firsts = counted.groupBy("digest").agg(first).select("first.*")
+    rollup.commit("drop-copies", change(counted, exact, none).unionByName(change(firsts, none, exact)))
     return rollup.totals()

@@ -8,10 +8,11 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from holdwise.llm import conversations, decontamination, packing, sharding, similarity_join, token_rollups, tokens
+from holdwise.llm import conversations, decontamination, discriminant, packing, sharding, similarity_join, token_rollups, tokens
 from holdwise.llm import words as w
 from holdwise.session import fresh_dir
 
@@ -212,3 +213,72 @@ def test_stages_keep_rows_apart_that_share_an_id_and_allow_any_column_names(spar
         docs = stage(spark, docs, "").checkpoint()
         assert sorted((r.row_key, r.text) for r in docs.collect()) == [(1, good[0]), (4, good[1]), (5, good[2])]
         assert docs.columns == ["doc_id", "text", "row_key", "starts"]
+
+
+def test_tiles_equal_those_found_word_by_word():
+    def brute(text: list, passage: list, least: int) -> int:
+        """Words covered when the longest common free run is marked again and again."""
+        used_text, used_passage, covered = set(), set(), 0
+        while True:
+            best = (0, 0, 0)
+            for p in range(len(passage)):
+                for t in range(len(text)):
+                    n = 0
+                    while p + n < len(passage) and t + n < len(text) and text[t + n] == passage[p + n] and t + n not in used_text and p + n not in used_passage:
+                        n += 1
+                    best = max(best, (n, -p, -t))
+            n, p, t = best[0], -best[1], -best[2]
+            if n < least:
+                return covered
+            used_text |= set(range(t, t + n))
+            used_passage |= set(range(p, p + n))
+            covered += n
+
+    rng = np.random.default_rng(5)
+    for _ in range(150):
+        passages = [rng.choice(list("aab"), rng.integers(5, 25)).tolist() for _ in range(2)]
+        texts = [rng.choice(list("aab"), rng.integers(0, 40)).tolist() for _ in range(3)]
+        index = decontamination.PassageIndex.build([0, 1], [" ".join(p) for p in passages])
+        data = [" ".join(t).encode() for t in texts]
+        offsets = np.cumsum([0, *map(len, data)])
+        flat = np.frombuffer(b"".join(data), np.uint8)
+        starts, lengths, doc = w.words(flat, offsets)
+        found = {(r, i): round(share * len(passages[i])) for r, i, share, _ in index.leaks(w.span_hash(flat, starts, lengths), doc, 0.01)}
+        expected = {(r, i): brute(t, p, decontamination.SEED_WORDS) for r, t in enumerate(texts) for i, p in enumerate(passages)}
+        assert found == {k: n for k, n in expected.items() if n}
+
+
+def test_a_word_repeated_a_million_times_is_handled_in_little_memory():
+    import tracemalloc
+
+    index = decontamination.PassageIndex.build([1], [" ".join(["0"] * 60)])
+    hashes = np.repeat(index.words[:1], 1_000_000)
+    tracemalloc.start()
+    assert list(index.leaks(hashes, np.zeros(len(hashes), np.int64), 0.6)) == [(0, 0, 1.0, 1)]
+    assert tracemalloc.get_traced_memory()[1] < 400 << 20
+    tracemalloc.stop()
+
+
+def test_empty_tables_have_empty_results(spark):
+    documents = spark.createDataFrame([], "doc_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    chats = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert discriminant.quality_scores(documents, labels, F.lit(False)).isEmpty()
+    assert conversations.render_conversations(chats).isEmpty()
+    assert sharding.place(documents, ("a", "b"), 101).isEmpty()
+    assert token_rollups.TokenRollup(spark, fresh_dir(spark, "unused-rollup")).totals().isEmpty()
+    one = spark.createDataFrame([(1, "some text")], documents.schema)
+    assert [r.score for r in discriminant.quality_scores(one, labels, F.lit(False)).collect()] == [0.5]
+
+
+def test_token_totals_count_each_text_once(spark, data_root, exact):
+    for name in ("sf0.001", "odd"):
+        folder = str(data_root / name)
+        firsts: dict = {}
+        for r in sorted(spark.read.parquet(f"{folder}/documents.parquet").collect(), key=lambda r: r.doc_id):
+            firsts.setdefault(r.text or "", r)
+        expected: dict = {}
+        for text, r in firsts.items():
+            n, total = expected.get((r.source, r.lang), (0, 0))
+            expected[r.source, r.lang] = n + 1, total + len(exact(text))
+        assert {(r.source, r.lang): (r.documents, r.tokens) for r in token_rollups.corpus_token_totals(spark, folder).collect()} == expected
