@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdwise.operators import book
+from holdwise.operators import book, comparison
+from holdwise.operators.history import first_deliveries
 from holdwise.plans.common import deliveries_of
 from holdwise.session import fresh_dir, shared_root
+from holdwise.sources.sheets import header_check
 from holdwise.sources.tables import read_cash_list, read_positions, read_sheet_rows
 
 TARGET_MIX = {"Stock": 80, "Bonds or CDs": 20, "Other": 0}
@@ -59,3 +61,21 @@ def late_file_restatements(spark: SparkSession, folder: str) -> DataFrame:
     reported = outdated.select(F.col("reported_export_id").alias("export_id"), F.col("reported_layout").alias("layout"))
     exports = outdated.select("export_id", "layout").unionByName(reported.where(F.col("export_id").isNotNull())).distinct()
     return book.restatements(outdated, amounts_of(spark, folder, exports))
+
+
+def peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Every household's mix, uninvested cash aside, next to that of households with about as much money."""
+    return comparison.peer_comparison(book.category_dollars(household_book(spark, folder)).checkpoint())
+
+
+def delivery_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether and when each delivered export was the one that its household's figures rested on."""
+    shared_root(spark)
+    return comparison.delivery_outcomes(deliveries_of(spark, folder), usable_of(spark, folder).checkpoint(), header_check(read_sheet_rows(spark, folder)))
+
+
+def copied_exports(exports: DataFrame, positions: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Exports with the same holdings as another one, such as files uploaded twice or for the wrong household."""
+    shared_root(exports.sparkSession)
+    usable = book.usable_exports(first_deliveries(exports), positions, sheet_rows).checkpoint()
+    return comparison.copied_exports(usable, book.export_amounts(usable, positions, sheet_rows))
