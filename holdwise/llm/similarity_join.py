@@ -34,6 +34,8 @@ SKETCH_PARTS = 64
 PIVOT_GROWTH = 8
 # Tables of two or three numbers a row are broadcast up to this length, about 50 MB in an executor.
 SLIM_ROWS = 1_000_000
+# Texts compared with one pivot in one go.
+SHARE_ROWS = 1_000
 
 
 def _saved(df: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
@@ -153,40 +155,37 @@ def _index(documents: DataFrame, n: int, percent: int, order: np.ndarray) -> Dat
     return documents.select("doc_id", "text").mapInArrow(entries, f"token long, id {kind}, size int, position int")
 
 
-def _sets(documents: DataFrame, n: int) -> DataFrame:
-    """The shingle set of every document as sorted 64-bit fingerprints."""
-    kind = documents.schema["doc_id"].dataType.simpleString()
-
-    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, grams, at in _shingle_sets(batch, n):
-                sets = [grams[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[rows.start:rows.stop], pa.array(sets, pa.binary())], ["id", "items"])
-
-    return documents.select("doc_id", "text").mapInArrow(build, f"id {kind}, items binary")
-
-
 def _linked(pairs: DataFrame, count: int, documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """Those of the ``count`` ``pairs`` (id, pivot) whose sets are similar enough, compared exactly."""
+    """Those of the ``count`` ``pairs`` (id, pivot) whose sets are similar enough, compared exactly.
+
+    Texts travel, not sets: they are shorter, and compress. Those to be compared with one pivot
+    follow its text, in several shares if they are many, so only a pivot's set is ever kept.
+    """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivot = np.zeros(0, np.uint64)
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("items"), batch.column("others"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
+            leads = batch.column("leads").to_pylist()
+            keep = [False] * len(leads)
+            for rows, grams, at in _shingle_sets(batch, n):
+                for i, a, b in zip(range(rows.start, rows.stop), at[:-1], at[1:], strict=True):
+                    if leads[i]:
+                        pivot = grams[a:b].copy()
+                    else:
+                        common = len(np.intersect1d(grams[a:b], pivot, assume_unique=True))
+                        keep[i] = bool(100 * common >= percent * (len(pivot) + b - a - common))
             yield batch.select(["id", "pivot"]).filter(pa.array(keep, pa.bool_()))
 
     kind = pairs.schema["id"].dataType.simpleString()
-    # Few sets are in doubt; only those are built and moved.
-    asked = pairs.select(F.col("id").alias("doc_id")).union(pairs.select("pivot")).distinct()
-    # They are stored, so that no task runs two Python steps at once.
-    sets = _sets(documents.join(_small(asked, 2 * count), "doc_id", "left_semi"), n).checkpoint()
-    full = sets.join(_small(pairs, count), "id").join(sets.select(F.col("id").alias("pivot"), F.col("items").alias("others")), "pivot")
-    return full.select("id", "pivot", "items", "others").mapInArrow(compare, f"id {kind}, pivot {kind}")
+    shares = pairs.groupBy("pivot").agg(F.ceil(F.count("id") / SHARE_ROWS).cast("int").alias("shares"))
+    share = F.pmod(F.xxhash64("id"), F.col("shares")).cast("int").alias("share")
+    asked = pairs.join(_small(shares, count), "pivot").select("id", "pivot", share, F.lit(False).alias("leads"))
+    heads = shares.select(
+        F.col("pivot").alias("id"), "pivot", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.lit(True).alias("leads")
+    )
+    rows = documents.withColumnRenamed("doc_id", "id").join(_small(asked.unionByName(heads), 2 * count), "id")
+    rows = rows.repartition("pivot", "share").sortWithinPartitions("pivot", "share", F.desc("leads"))
+    return rows.select("id", "pivot", "leads", "text").mapInArrow(compare, f"id {kind}, pivot {kind}")
 
 
 def _merged_labels(labels: DataFrame, members: int, links: DataFrame) -> DataFrame:
