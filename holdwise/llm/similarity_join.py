@@ -32,8 +32,9 @@ WORDS, PERCENT = 5, 80
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
 PIVOT_GROWTH = 8
-# Tables of two or three numbers a row are broadcast up to this length, about 50 MB in an executor.
-SLIM_ROWS = 1_000_000
+# Tables of two or three numbers a row are broadcast up to this length. Each passes through the driver,
+# which holds several at a time, at about ten times their size while it builds them.
+SLIM_ROWS = 100_000
 # Texts compared with one pivot in one go.
 SHARE_ROWS = 1_000
 
@@ -304,7 +305,7 @@ def one_of_each(documents: DataFrame, n: int = WORDS, percent: int = PERCENT) ->
     keyed = with_row_keys(packed(documents))
     found = similar_components(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), n, percent)
     dropped = found.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(ROW_KEY))
-    return unpacked(keyed.join(checked_broadcast(dropped), ROW_KEY, "left_anti"), documents.columns)
+    return unpacked(keyed.join(checked_broadcast(dropped, SLIM_ROWS), ROW_KEY, "left_anti"), documents.columns)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -282,3 +282,8 @@ def test_token_totals_count_each_text_once(spark, data_root, exact):
             n, total = expected.get((r.source, r.lang), (0, 0))
             expected[r.source, r.lang] = n + 1, total + len(exact(text))
         assert {(r.source, r.lang): (r.documents, r.tokens) for r in token_rollups.corpus_token_totals(spark, folder).collect()} == expected
+
+
+def test_similarity_join_broadcasts_only_short_tables(spark):
+    hinted = lambda rows: "ResolvedHint" in similarity_join._small(spark.range(rows), rows)._jdf.queryExecution().analyzed().toString()
+    assert hinted(1_000) and not hinted(300_000)
