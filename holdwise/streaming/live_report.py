@@ -62,7 +62,7 @@ class LiveReports:
             arrived = rows.where(F.col("delivery").isNotNull()).select("delivery.*")
             lines = holding_lines(rows.where(F.col("line").isNotNull()).select("line.*"))
             self.deliveries.write(arrived, batch_id)
-            self.lines.write(lines, batch_id)
+            self.lines.write(lines, batch_id, expected=rows.count())
 
             new = arrived.select("export_id").distinct().withColumn("delivered", F.lit(True))
             exports = lines.select("export_id").distinct().join(new, "export_id", "full_outer").checkpoint()

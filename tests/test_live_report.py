@@ -47,3 +47,13 @@ def test_a_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path):
     read = log.read(spark, spark.range(5, 6))
     assert [r.id for r in read.collect()] == [5]
     assert re.search(r"PartitionFilters: \[[^\]]*_bucket", read._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_large_batch_shares_its_buckets_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdwise.streaming.sinks.FILE_ROWS", 100)
+    log = BucketedLog(str(tmp_path / "log"), spark.range(0).schema, "id", buckets=2)
+    for _ in range(2):
+        log.write(spark.range(2_000), 0, expected=2_000)
+    assert sorted(r.id for r in log.read(spark).collect()) == list(range(2_000))
+    sizes = [spark.read.parquet(str(p)).count() for p in (tmp_path / "log").rglob("*.parquet")]
+    assert len(sizes) > 4 and max(sizes) < 1_000
