@@ -2,39 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdwise.functions import account_key, line_total, percent_of, sum0, utc_date
-from holdwise.operators.history import export_sequence, with_running_max
+from holdwise.functions import account_key, line_total, percent_of, sum0
+from holdwise.operators.history import export_neighbours, with_unbroken
 from holdwise.schema import CLASS_COLUMNS, DOLLARS
 
 
-def position_history(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+def position_history(lines: DataFrame, deliveries: DataFrame, taking_part: DataFrame) -> DataFrame:
     """Every position (household, account key, symbol) in each export that holds it, and where it went.
 
     Exports are full snapshots. A position has a row in each export with a line of it and in the
     one after, with its dollars here and in the household's previous export, and the time since
-    when it has been held without a break.
+    when it has been held without a break. ``taking_part`` has the ``export_id`` of every export with lines.
     """
-    sequence = export_sequence(deliveries, lines.select("export_id").distinct(), [])
+    exports = export_neighbours(deliveries, taking_part)
     held = lines.where(F.col("account").isNotNull()).groupBy("export_id", account_key("account").alias("account_key"), "symbol")
-    held = held.agg(sum0(line_total()).alias("held"))
-    position = ["household_id", "exported_at", "account_key", "symbol"]
-    first = F.col("previous_export_id").isNull().alias("first")
-    here = held.join(sequence, "export_id").select("export_id", *position, first, F.col("held").alias("dollars"))
-    gone = held.withColumnRenamed("export_id", "previous_export_id").join(sequence, "previous_export_id")
-    gone = gone.select("export_id", *position, first, F.col("held").alias("previous_dollars"))
-    rows = here.unionByName(gone, allowMissingColumns=True).groupBy("export_id", *position, "first").agg(
-        F.max("dollars").alias("dollars"), F.max("previous_dollars").alias("previous_dollars")
-    )
-    is_held = F.col("dollars").isNotNull()
-    begun = rows.withColumn("held_since", F.when(is_held & F.col("previous_dollars").isNull(), F.col("exported_at")))
-    begun = with_running_max(begun, ["household_id", "account_key", "symbol"], ["exported_at", "export_id"], "held_since", utc_date("exported_at"))
-    change = F.coalesce("dollars", F.lit(0)) - F.coalesce("previous_dollars", F.lit(0))
-    return begun.select(
-        "household_id", "export_id", "account_key", "symbol", "exported_at", "dollars", "previous_dollars",
-        F.when(~F.col("first"), change).cast(DOLLARS).alias("change"), F.when(is_held, F.col("held_since")).alias("held_since"),
+    held = held.agg(sum0(line_total()).alias("dollars")).join(exports, "export_id")
+    position = ["household_id", "account_key", "symbol"]
+    held = with_unbroken(held, position, "dollars")
+    so_far = Window.partitionBy(*position).orderBy("exported_at", "export_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = held.withColumn("held_since", F.max(F.when(~F.col("held_before"), F.col("exported_at"))).over(so_far))
+
+    def row(export_id: str, exported_at: str, dollars: Column, previous: Column, change: Column, since: Column) -> Column:
+        return F.struct(
+            F.col(export_id).alias("export_id"), F.col(exported_at).alias("exported_at"), dollars.cast(DOLLARS).alias("dollars"),
+            previous.cast(DOLLARS).alias("previous_dollars"), change.cast(DOLLARS).alias("change"), since.cast("timestamp").alias("held_since"),
+        )
+
+    dollars, previous, none = F.col("dollars"), F.col("previous_dollars"), F.lit(None)
+    change = F.when(F.col("previous_export_id").isNotNull(), dollars - F.coalesce(previous, F.lit(0)))
+    here = row("export_id", "exported_at", dollars, previous, change, F.col("held_since"))
+    gone = row("next_export_id", "next_exported_at", none, dollars, -dollars, none)
+    went = F.col("next_export_id").isNotNull() & ~F.col("held_after")
+    rows = held.select(*position, F.explode(F.when(went, F.array(here, gone)).otherwise(F.array(here))).alias("row"))
+    return rows.select(
+        "household_id", "row.export_id", "account_key", "symbol", "row.exported_at", "row.dollars", "row.previous_dollars", "row.change", "row.held_since"
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from holdwise.plans import checks, models, portfolio, timeline
+from holdwise.plans import checks, models, portfolio, securities, timeline
 
 LAZY_JOBS = {
     "class_totals": portfolio.class_totals,
@@ -52,3 +52,9 @@ def test_per_export_allocation_scans_once_with_two_exchanges(spark, small):
     plan = physical_plan(portfolio.allocation_by_export(spark, small))
     assert plan.count("Exchange hashpartitioning(export_id") == 2
     assert plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize("job", [securities.positions_by_account_history])
+def test_histories_move_the_amounts_once(spark, small, job):
+    plan = physical_plan(job(spark, small))
+    assert len([line for line in plan.split("\n") if "FileScan" in line and "domestic_stock" in line]) == 1
