@@ -58,3 +58,7 @@ def test_per_export_allocation_scans_once_with_two_exchanges(spark, small):
 def test_histories_move_the_amounts_once(spark, small, job):
     plan = physical_plan(job(spark, small))
     assert len([line for line in plan.split("\n") if "FileScan" in line and "domestic_stock" in line]) == 1
+
+
+def test_unusual_lines_are_cleaned_once(spark, small):
+    assert not [f for f in models.unusual_line_values(spark, small).inputFiles() if "positions.parquet" in f]
