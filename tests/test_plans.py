@@ -64,7 +64,7 @@ def test_unusual_lines_are_cleaned_once(spark, small):
     assert not [f for f in models.unusual_line_values(spark, small).inputFiles() if "positions.parquet" in f]
 
 
-@pytest.mark.parametrize("job", [portfolio.allocation_summary])
+@pytest.mark.parametrize("job", [portfolio.allocation_summary, checks.approx_line_value_quantiles])
 def test_lines_are_distributed_before_copies_are_looked_for(spark, small, job):
     scan_side = physical_plan(job(spark, small)).split("Exchange hashpartitioning(export_id")[-1]
     assert "Aggregate" not in scan_side and "FileScan" in scan_side
