@@ -54,7 +54,7 @@ def test_per_export_allocation_scans_once_with_two_exchanges(spark, small):
     assert plan.count("FileScan parquet") == 1
 
 
-@pytest.mark.parametrize("job", [securities.positions_by_account_history])
+@pytest.mark.parametrize("job", [securities.positions_by_account_history, timeline.symbol_turnover])
 def test_histories_move_the_amounts_once(spark, small, job):
     plan = physical_plan(job(spark, small))
     assert len([line for line in plan.split("\n") if "FileScan" in line and "domestic_stock" in line]) == 1
