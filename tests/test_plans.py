@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from holdwise.operators.lines import LINES_PER_TASK, holding_lines
 from holdwise.plans import checks, models, portfolio, securities, timeline
+from holdwise.sources.tables import read_positions
 
 LAZY_JOBS = {
     "class_totals": portfolio.class_totals,
@@ -68,3 +70,8 @@ def test_unusual_lines_are_cleaned_once(spark, small):
 def test_lines_are_distributed_before_copies_are_looked_for(spark, small, job):
     scan_side = physical_plan(job(spark, small)).split("Exchange hashpartitioning(export_id")[-1]
     assert "Aggregate" not in scan_side and "FileScan" in scan_side
+
+
+def test_a_longer_table_is_searched_for_copies_in_more_tasks(spark, small):
+    positions = read_positions(spark, small)
+    assert holding_lines(positions, 40 * LINES_PER_TASK).rdd.getNumPartitions() == 40
