@@ -21,6 +21,8 @@ from holdwise.schema import CATEGORY_LABELS, CATEGORY_MEMBERS, CLASS_COLUMNS, CL
 from holdwise.sources.sheets import sheet_lines
 
 MONEY = "decimal(38,6)"
+# Tasks that the holdings of one export are spread over when they are summed.
+HOLDING_SHARES = 8
 
 
 def _long_amounts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,6 +52,30 @@ def export_amounts(exports: DataFrame, positions: DataFrame, sheet_rows: DataFra
     return tables.unionByName(sheets.select(*keys, "asset_class", "amount").where(F.col("amount").isNotNull()))
 
 
+def export_holdings(positions: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Dollars of each export and layout per account key, symbol and class: ``export_id, layout, ..., dollars``.
+
+    Lines move once: copies of a line and all lines of a holding meet in the same task, which is
+    one of ``HOLDING_SHARES`` for each export.
+    """
+    holding = ["account_key", "symbol"]
+    place = ["export_id", "share"]
+
+    def placed(lines: DataFrame) -> DataFrame:
+        keyed = lines.where(F.col("symbol").isNotNull()).withColumn("account_key", account_key("account"))
+        return keyed.withColumn("share", F.pmod(F.xxhash64(*holding), F.lit(HOLDING_SHARES)).cast("int"))
+
+    def summed(amounts: DataFrame, layout: str) -> DataFrame:
+        sums = amounts.groupBy(*place, *holding, "asset_class").agg(F.sum("amount").cast(MONEY).alias("dollars"))
+        return sums.select("export_id", F.lit(layout).alias("layout"), *holding, "asset_class", "dollars")
+
+    lines = placed(positions).select(*place, "row_ord", *holding, *CLASS_COLUMNS).repartition(*place)
+    lines = lines.dropDuplicates([*place, "row_ord", *holding])
+    cells = placed(sheet_lines(sheet_rows).where(F.col("amount").isNotNull()))
+    cells = cells.select(*place, *holding, "asset_class", "amount").repartition(*place)
+    return summed(_long_amounts(lines, [*place, *holding]), "table").unionByName(summed(cells, "sheet"))
+
+
 def latest_usable(usable: DataFrame) -> DataFrame:
     """Per household the usable export taken last (ties: greater id): ``household_id, export_id, layout``."""
     best = F.max(F.struct("exported_at", "export_id", "layout")).alias("b")

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdwise.functions import account_key, percent_of
-from holdwise.operators.book import MONEY
+from holdwise.functions import percent_of
 from holdwise.operators.dimensions import checked_broadcast
 from holdwise.operators.history import with_previous, with_running_max
 from holdwise.schema import CATEGORY_LABELS
@@ -49,24 +48,20 @@ def delivery_outcomes(deliveries: DataFrame, usable: DataFrame, headers: DataFra
     )
 
 
-def copied_exports(usable: DataFrame, amounts: DataFrame) -> DataFrame:
+def copied_exports(usable: DataFrame, holdings: DataFrame) -> DataFrame:
     """Exports that carry the same holdings as another one, under whatever id, household or layout.
 
-    Holdings are compared as dollars per account key, symbol and class. They are reduced to two
+    ``holdings`` are dollars per account key, symbol and class (:func:`~holdwise.operators.book.export_holdings`);
+    those in another layout than the export's first delivery don't count. They are reduced to two
     64-bit sums per export before exports meet, so neither a large export nor a holding that
     many of them share is gathered anywhere.
     """
-    holdings = (
-        amounts.groupBy("export_id", account_key("account").alias("account_key"), "symbol", "asset_class")
-        .agg(F.sum("amount").cast(MONEY).alias("dollars"))
-        .where(F.col("dollars") != 0)
-    )
     mark = lambda salt: F.sum(
         F.xxhash64(F.lit(salt), F.col("account_key").isNull(), "account_key", "symbol", "asset_class", "dollars").cast("decimal(20,0)")
     ).cast("decimal(38,0)")
     content = ["mark_a", "mark_b", "holdings"]
-    contents = holdings.groupBy("export_id").agg(mark(0).alias("mark_a"), mark(1).alias("mark_b"), F.count("*").alias("holdings"))
-    named = usable.select("export_id", "household_id", "received_at").join(contents, "export_id").checkpoint()
+    contents = holdings.where(F.col("dollars") != 0).groupBy("export_id", "layout").agg(mark(0).alias("mark_a"), mark(1).alias("mark_b"), F.count("*").alias("holdings"))
+    named = usable.select("export_id", "layout", "household_id", "received_at").join(contents, ["export_id", "layout"]).checkpoint()
     first = F.min(F.struct("received_at", (-F.col("export_id")).alias("id_order"))).alias("first")
     groups = named.groupBy(*content).agg(first, F.count("*").alias("copies")).where(F.col("copies") > 1)
     households = named.select(*content, "household_id").distinct().groupBy(*content).agg(F.count("*").alias("households"))

@@ -78,4 +78,4 @@ def copied_exports(exports: DataFrame, positions: DataFrame, sheet_rows: DataFra
     """Exports with the same holdings as another one, such as files uploaded twice or for the wrong household."""
     shared_root(exports.sparkSession)
     usable = book.usable_exports(first_deliveries(exports), positions, sheet_rows).checkpoint()
-    return comparison.copied_exports(usable, book.export_amounts(usable, positions, sheet_rows))
+    return comparison.copied_exports(usable, book.export_holdings(positions, sheet_rows))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from holdwise.operators.book import export_holdings
 from holdwise.operators.lines import LINES_PER_TASK, holding_lines
 from holdwise.plans import checks, models, portfolio, securities, timeline
-from holdwise.sources.tables import read_positions
+from holdwise.sources.tables import read_positions, read_sheet_rows
 
 LAZY_JOBS = {
     "class_totals": portfolio.class_totals,
@@ -75,3 +76,11 @@ def test_lines_are_distributed_before_copies_are_looked_for(spark, small, job):
 def test_a_longer_table_is_searched_for_copies_in_more_tasks(spark, small):
     positions = read_positions(spark, small)
     assert holding_lines(positions, 40 * LINES_PER_TASK).rdd.getNumPartitions() == 40
+
+
+def test_lines_move_once_on_their_way_to_holdings(spark, small):
+    plan = physical_plan(export_holdings(read_positions(spark, small), read_sheet_rows(spark, small)))
+    exchanges = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert len([line for line in exchanges if "share#" in line]) == 2
+    # The only other one finds the sheets' headers.
+    assert len(exchanges) == 3
