@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdwise.llm import words as w
@@ -37,6 +37,8 @@ PIVOT_GROWTH = 8
 SLIM_ROWS = 100_000
 # Texts compared with one pivot in one go.
 SHARE_ROWS = 1_000
+# Width of a block of set sizes, in steps from a size to the largest that can be similar to it.
+BLOCK_STEPS = 4
 
 
 def _saved(df: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
@@ -147,8 +149,9 @@ def _index(documents: DataFrame, n: int, percent: int, order: np.ndarray) -> Dat
                 owner = np.repeat(np.arange(len(size)), count)
                 position = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
                 ids = batch.column("doc_id")[rows.start:rows.stop].take(pa.array(owner))
+                # Tokens lose their last bytes to save traffic; a chance match costs a comparison, no more.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[chosen].view(np.int64)), ids, pa.array(size[owner].astype(np.int32)), pa.array(position.astype(np.int32))],
+                    [pa.array((grams[chosen] & ~np.uint64(0xFFFF)).view(np.int64)), ids, pa.array(size[owner].astype(np.int32)), pa.array(position.astype(np.int32))],
                     ["token", "id", "size", "position"],
                 )
 
@@ -265,23 +268,28 @@ def similar_components(documents: DataFrame, n: int = WORDS, percent: int = PERC
 
 
 def _shared_entries(entries: DataFrame) -> DataFrame:
-    """Entries of lists with at least two sets, each with a random rank below the list's length."""
-    counts = entries.groupBy("token").count().filter("count > 1")
+    """Entries of lists with at least two sets, each with a random rank below the list's length.
+
+    Lists are counted where they meet, so entries are made and moved once.
+    """
+    counted = entries.withColumn("count", F.count("*").over(Window.partitionBy("token"))).filter("count > 1")
     share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
-    return entries.join(counts, "token").withColumn("rank", (share * F.col("count")).cast("long")).drop("count")
+    return counted.withColumn("rank", (share * F.col("count")).cast("long")).drop("count")
 
 
 def _open_pairs(index: DataFrame, low: int, high: int, percent: int) -> DataFrame:
     """Pairs of a set and a pivot (ranks ``low`` to ``high``) of one list but different components.
 
-    Lists are cut into blocks by set size, so wide that similar sets lie in one block or in
-    neighbours, and a pivot skips all others. Within a block, the position of a shared shingle
+    Lists are cut into blocks by set size. A pivot goes to those that can hold a similar set, mostly
+    one and never more than two, and skips all others. Within a block, the position of a shared shingle
     bounds the overlap that is still possible after it.
     """
-    width = math.log(100 / percent) * 1.0001 if percent < 100 else 1.0
-    marked = index.withColumn("block", F.floor(F.log("size") / width))
-    pivots = marked.filter((F.col("rank") >= low) & (F.col("rank") < high)).select(
-        "token", F.explode(F.array(*(F.col("block") + i for i in (-1, 0, 1)))).alias("block"),
+    step = math.log(100 / percent) * 1.0001 if percent < 100 else 1.0
+    block = lambda shift: F.floor((F.log("size") + shift) / (BLOCK_STEPS * step))
+    # Ranks below were pivots before, and met all others of their lists then.
+    marked = index.filter(F.col("rank") >= low).withColumn("block", block(0))
+    pivots = marked.filter(F.col("rank") < high).select(
+        "token", F.explode(F.sequence(block(-step), block(step))).alias("block"),
         *(F.col(c).alias(f"pivot_{c}") for c in ("id", "size", "position", "rank", "component")),
     )
     left = F.least(F.col("size") - F.col("position"), F.col("pivot_size") - F.col("pivot_position"))

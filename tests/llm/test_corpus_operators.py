@@ -287,3 +287,10 @@ def test_token_totals_count_each_text_once(spark, data_root, exact):
 def test_similarity_join_broadcasts_only_short_tables(spark):
     hinted = lambda rows: "ResolvedHint" in similarity_join._small(spark.range(rows), rows)._jdf.queryExecution().analyzed().toString()
     assert hinted(1_000) and not hinted(300_000)
+
+
+def test_index_entries_move_once(spark):
+    entries = spark.createDataFrame([(7, 1, 9, 0), (7, 2, 9, 1), (8, 1, 9, 1)], "token long, id long, size int, position int")
+    shared = similarity_join._shared_entries(entries)
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.token, r.id) for r in shared.collect()} == {(7, 1), (7, 2)}
