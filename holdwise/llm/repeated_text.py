@@ -287,6 +287,12 @@ def _rest(text: bytes, runs: list[tuple[int, int]]) -> bytes:
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows with little text, so that few texts at a time are held as Python strings."""
+    for rows, _, _ in w.blocks(batch):
+        yield batch.slice(rows.start, rows.stop - rows.start)
+
+
 def _whole_characters(text: bytes, runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """``runs`` without the characters that they cover only in part."""
     inner = []
@@ -314,13 +320,14 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for i, (starts, sizes) in enumerate(zip(batch.column("starts").to_pylist(), batch.column("sizes").to_pylist(), strict=True)):
-                if starts:
-                    text = texts[i].encode()
-                    texts[i] = _rest(text, _whole_characters(text, _merged(starts, sizes))).decode()
-            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            for part in _parts(batch):
+                texts = part.column("text").to_pylist()
+                for i, (starts, sizes) in enumerate(zip(part.column("starts").to_pylist(), part.column("sizes").to_pylist(), strict=True)):
+                    if starts:
+                        text = texts[i].encode()
+                        texts[i] = _rest(text, _whole_characters(text, _merged(starts, sizes))).decode()
+                columns = [pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in names]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     return unpacked(joined.select(*names, "starts", "sizes").mapInArrow(cut, rows.schema), documents.columns)
 
@@ -332,7 +339,7 @@ def repeat_report(documents: DataFrame) -> DataFrame:
     joined = _with_spans(keyed, _runs(repeated_spans(keyed)), "left")
 
     def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             rows = []
             for text, starts, sizes in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "sizes")), strict=True):
                 full, runs = (text or "").encode(), _merged(starts or [], sizes or [])

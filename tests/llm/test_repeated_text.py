@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from holdwise.llm import repeated_text
+from holdwise.llm import words as w
 
 
 def brute_force(texts: dict[int, str | None]) -> dict[int, tuple]:
@@ -75,3 +77,10 @@ def test_the_first_of_rows_with_one_id_keeps_its_text(spark):
 
 def test_empty_table(spark):
     assert repeated_text.repeat_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_few_texts_are_held_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1_000), "text": [None] + ["x" * 2_000] * 999})
+    parts = list(repeated_text._parts(batch))
+    assert pa.Table.from_batches(parts).combine_chunks().equals(pa.Table.from_batches([batch]))
+    assert max(part.num_rows for part in parts) <= w.BLOCK_BYTES // 2_000 + 1
